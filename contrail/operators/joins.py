@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# A dimension side is broadcast only when it holds at most this many rows.
+DEFAULT_BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast of ``dim`` only after checking that its size is bounded.
+
+    The check is one small job (a dimension derived from a reference log).
+    Above the limit the hint is withheld and the planner shuffles both sides,
+    where adaptive execution can still split a skewed key.
+    """
+    if dim.limit(row_limit + 1).count() <= row_limit:
+        return F.broadcast(dim)
+    return dim

@@ -1,0 +1,57 @@
+"""Each job agrees with its reference SQL, on a regular and on an irregular table set."""
+
+from __future__ import annotations
+
+import pytest
+
+from contrail.operators import dashboard, delays, routes, status
+from contrail.plans import jobs
+from contrail.sources import topics
+from tests.compare import check_against_sql
+
+# job, reference SQL, whether row order is part of the result, columns with no fixed value
+CASES = {
+    "flight_delay_flags": (jobs.flight_delay_flags, status.FLIGHT_DELAY_FLAGS_SQL, False, ()),
+    "flight_status_board": (jobs.flight_status_board, status.FLIGHT_STATUS_BOARD_SQL, False,
+                            ("processing_time",)),
+    "status_event_counts": (jobs.status_event_counts, status.STATUS_EVENT_COUNTS_SQL, False, ()),
+    "delay_alerts": (jobs.delay_alerts, status.DELAY_ALERTS_SQL, False, ()),
+    "flight_current_state": (jobs.flight_current_state, status.FLIGHT_CURRENT_STATE_SQL, False, ()),
+    "airline_delay_performance": (jobs.airline_delay_performance,
+                                  delays.AIRLINE_DELAY_PERFORMANCE_SQL, False, ()),
+    "airline_on_time_report": (jobs.airline_on_time_report, delays.AIRLINE_ON_TIME_REPORT_SQL,
+                               False, ()),
+    "hourly_delay_report": (jobs.hourly_delay_report, delays.HOURLY_DELAY_REPORT_SQL, False, ()),
+    "airline_daily_trend": (jobs.airline_daily_trend, delays.AIRLINE_DAILY_TREND_SQL, False, ()),
+    "airline_delays_table": (jobs.airline_delays_table, delays.AIRLINE_DELAYS_TABLE_SQL, False, ()),
+    "airlines_by_delay_share": (jobs.airlines_by_delay_share, delays.AIRLINES_BY_DELAY_SHARE_SQL,
+                                True, ()),
+    "worst_airlines": (jobs.worst_airlines, delays.WORST_AIRLINES_SQL, True, ()),
+    "most_reliable_airlines": (jobs.most_reliable_airlines, delays.MOST_RELIABLE_AIRLINES_SQL,
+                               True, ()),
+    "route_popularity": (jobs.route_popularity, routes.ROUTE_POPULARITY_SQL, False, ()),
+    "top_routes_report": (jobs.top_routes_report, routes.TOP_ROUTES_REPORT_SQL, True, ()),
+    "route_analytics_table": (jobs.route_analytics_table, routes.ROUTE_ANALYTICS_TABLE_SQL,
+                              False, ()),
+    "hub_min_legs": (jobs.hub_min_legs, routes.HUB_MIN_LEGS_SQL, False, ()),
+    "upcoming_departures": (jobs.upcoming_departures, dashboard.UPCOMING_DEPARTURES_SQL, True, ()),
+    "delayed_flights": (jobs.delayed_flights, dashboard.DELAYED_FLIGHTS_SQL, True, ()),
+    "current_status_counts": (jobs.current_status_counts, dashboard.CURRENT_STATUS_COUNTS_SQL,
+                              False, ()),
+    "airport_delay_summary": (jobs.airport_delay_summary, dashboard.AIRPORT_DELAY_SUMMARY_SQL,
+                              True, ()),
+    "flight_geography": (jobs.flight_geography, dashboard.FLIGHT_GEOGRAPHY_SQL, False, ()),
+    "airline_dimension": (jobs.airline_dimension, topics.AIRLINE_DIMENSION_SQL, False, ()),
+    "airport_dimension": (jobs.airport_dimension, topics.AIRPORT_DIMENSION_SQL, False, ()),
+    "profile_current": (jobs.profile_current, topics.PROFILE_CURRENT_SQL, False, ()),
+    "profile_key_value_columns": (jobs.profile_key_value_columns,
+                                  topics.PROFILE_KEY_VALUE_COLUMNS_SQL, False, ()),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_job_matches_reference_sql(spark, request, name, which):
+    folder = request.getfixturevalue(which)
+    job, sql, ordered, drop = CASES[name]
+    check_against_sql(job(spark, folder), folder, sql, ordered=ordered, drop=drop)
