@@ -7,14 +7,23 @@ dependent jobs are pinned to ``REFERENCE_NOW`` so reruns agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from contrail.operators import dashboard, delays, routes, status
-from contrail.sources import topics
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from contrail.functions.delay import register_delay_functions
+from contrail.operators import (
+    activity, behavior, changelog, dashboard, delays, forecast, routes, status, wire)
+from contrail.plans.views import drop_views, publish_views
+from contrail.session import fresh_subdir
+from contrail.sources import avro, cdc, topics
 from contrail.sources.tables import read_table
 
 # The pinned clock of the delay and departure-board jobs.
 REFERENCE_NOW = "2025-03-15 12:00:00"
+# Records before this time form the "before" table of the delay changelog.
+CHANGELOG_CUT = "2025-03-15 00:00:00"
+# Departures planned before this time train the delay model; later ones are scored.
+FORECAST_SPLIT = "2025-03-22 00:00:00"
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,3 +161,163 @@ def profile_current(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_key_value_columns(spark: SparkSession, folder: str) -> DataFrame:
     return topics.profile_key_value_columns(read_table(spark, folder, "profile_records"))
+
+
+# -------------------------------------------------------- activity over time
+
+def airline_totals_idle_reset(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.airline_totals_idle_reset(_events(spark, folder), now=REFERENCE_NOW)
+
+
+def delay_streak_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.delay_streak_alerts(_events(spark, folder))
+
+
+def daily_airport_flights_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.daily_airport_flights_approx(_events(spark, folder))
+
+
+def delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on earlier departures, save the model, score later ones with the saved model."""
+    flights = _events(spark, folder)
+    model_path = fresh_subdir(spark, "delay_forecast_model")
+    forecast.train_delay_model(flights, FORECAST_SPLIT, model_path)
+    return forecast.score_delays(flights, FORECAST_SPLIT, model_path)
+
+
+# ---------------------------------------------------------- user behaviour
+
+def purchase_counts_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    return behavior.filtered_item_counts(read_table(spark, folder, "user_behavior"))
+
+
+def user_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return behavior.user_event_counts(read_table(spark, folder, "user_events"))
+
+
+# ------------------------------------------------- change feeds, changelogs
+
+def product_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    return cdc.product_changelog(read_table(spark, folder, "product_cdc"))
+
+
+def product_current(spark: SparkSession, folder: str) -> DataFrame:
+    return cdc.product_current(read_table(spark, folder, "product_cdc"))
+
+
+def airline_delay_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    return changelog.airline_delay_changelog(_reports(spark, folder), CHANGELOG_CUT)
+
+
+def airline_delays_upsert_records(spark: SparkSession, folder: str) -> DataFrame:
+    return changelog.airline_delays_upsert_records(_reports(spark, folder))
+
+
+# --------------------------------------------------------- the wire topic
+
+def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "flight_topic")
+
+
+def _wire(spark: SparkSession, folder: str) -> DataFrame:
+    return avro.flight_topic_ingest(_topic(spark, folder))
+
+
+def flight_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return _wire(spark, folder)
+
+
+def flight_topic_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return avro.validation_report(_topic(spark, folder))
+
+
+def flight_topic_tolerant_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return avro.tolerant_ingest(_topic(spark, folder), Observation("flight_topic_rejects"))
+
+
+def flights_as_v1(spark: SparkSession, folder: str) -> DataFrame:
+    return avro.flights_as_v1(_topic(spark, folder))
+
+
+def flights_as_v2(spark: SparkSession, folder: str) -> DataFrame:
+    return avro.flights_as_v2(_topic(spark, folder))
+
+
+def flights_to_avro(spark: SparkSession, folder: str) -> DataFrame:
+    return avro.flights_to_avro(_events(spark, folder))
+
+
+def wire_to_canonical(spark: SparkSession, folder: str) -> DataFrame:
+    return wire.wire_to_canonical(_wire(spark, folder))
+
+
+def wire_to_report(spark: SparkSession, folder: str) -> DataFrame:
+    return wire.wire_to_report(_wire(spark, folder))
+
+
+def wire_airline_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return wire.wire_airline_delay(_wire(spark, folder))
+
+
+def wire_hourly_airline_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return wire.windowed_airline_delay(_wire(spark, folder), "1 hour")
+
+
+def sliding_airline_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return wire.windowed_airline_delay(_wire(spark, folder), "1 hour", "15 minutes")
+
+
+def wire_route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return wire.wire_route_counts(_wire(spark, folder))
+
+
+def wire_airline_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return wire.wire_airline_routes(_wire(spark, folder))
+
+
+def wire_airline_delay_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return wire.wire_airline_delay_ranking(_wire(spark, folder))
+
+
+def origin_congestion_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return wire.origin_congestion(_wire(spark, folder), "1 hour", 5)
+
+
+def session_airline_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return wire.session_airline_activity(_wire(spark, folder), 30)
+
+
+# ------------------------------------------------------ SQL-facing helpers
+
+def delay_sql_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the delay rules from SQL, as a user's query over any flight table would."""
+    register_delay_functions(spark)
+    return spark.sql(
+        "SELECT flight_id, event_time, status, "
+        "status_category(status, scheduled_departure, actual_departure) AS status_category, "
+        "board_delay_minutes(status, scheduled_departure, actual_departure) AS board_delay_minutes, "
+        "signed_delay_minutes(status, scheduled_departure, actual_departure, "
+        "  TIMESTAMP'2025-03-15 12:00:00+00:00') AS delay_minutes, "
+        "is_on_time(status, scheduled_departure, actual_departure, "
+        "  TIMESTAMP'2025-03-15 12:00:00+00:00') AS is_on_time "
+        "FROM {flights}", flights=_events(spark, folder))
+
+
+def flight_sql_views(spark: SparkSession, folder: str, names: dict | None = None) -> DataFrame:
+    """Publish inputs and a result as views, then answer a question in SQL across them.
+
+    The answer sets each airline's report-based delay figures beside its
+    number of canonical events; the views are dropped-if-exists first so a
+    rerun starts clean.
+    """
+    reports = _reports(spark, folder)
+    frames = {"flight_events": _events(spark, folder), "flight_reports": reports,
+              "airline_delays": delays.airline_delays_table(reports)}
+    chosen = {**{k: f"contrail_{k}" for k in frames}, **(names or {})}
+    drop_views(spark, chosen)
+    views = publish_views(spark, frames, chosen)
+    return spark.sql(
+        f"SELECT d.airline, d.totalFlights AS report_records, d.averageDelay, "
+        f"count(e.flight_id) AS canonical_events "
+        f"FROM {views['airline_delays']} d LEFT JOIN {views['flight_events']} e "
+        f"ON e.airline_code = d.airline GROUP BY d.airline, d.totalFlights, d.averageDelay")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
-from contrail.operators import dashboard, delays, routes, status
+from contrail.operators import activity, behavior, changelog, dashboard, delays, routes, status, wire
 from contrail.plans import jobs
-from contrail.sources import topics
-from tests.compare import check_against_sql
+from contrail.sources import cdc, topics
+from tests.compare import check_against_sql, duck, rows_of, same_rows, spark_rows
 
 # job, reference SQL, whether row order is part of the result, columns with no fixed value
 CASES = {
@@ -46,6 +48,34 @@ CASES = {
     "profile_current": (jobs.profile_current, topics.PROFILE_CURRENT_SQL, False, ()),
     "profile_key_value_columns": (jobs.profile_key_value_columns,
                                   topics.PROFILE_KEY_VALUE_COLUMNS_SQL, False, ()),
+    "airline_totals_idle_reset": (jobs.airline_totals_idle_reset,
+                                  activity.AIRLINE_TOTALS_IDLE_RESET_SQL, False, ()),
+    "delay_streak_alerts": (jobs.delay_streak_alerts, activity.DELAY_STREAK_ALERTS_SQL, False, ()),
+    "purchase_counts_by_item": (jobs.purchase_counts_by_item, behavior.PURCHASE_COUNTS_BY_ITEM_SQL,
+                                False, ()),
+    "user_event_counts": (jobs.user_event_counts, behavior.USER_EVENT_COUNTS_SQL, False, ()),
+    "product_changelog": (jobs.product_changelog, cdc.PRODUCT_CHANGELOG_SQL, False, ()),
+    "product_current": (jobs.product_current, cdc.PRODUCT_CURRENT_SQL, False, ()),
+    "airline_delay_changelog": (jobs.airline_delay_changelog, changelog.AIRLINE_DELAY_CHANGELOG_SQL,
+                                False, ()),
+}
+
+# Jobs over the decoded wire topic: DuckDB reads the decoded valid records.
+WIRE_CASES = {
+    "wire_airline_delay": (jobs.wire_airline_delay, wire.WIRE_AIRLINE_DELAY_SQL, False),
+    "wire_airline_delay_ranking": (jobs.wire_airline_delay_ranking,
+                                   wire.WIRE_AIRLINE_DELAY_RANKING_SQL, True),
+    "wire_route_counts": (jobs.wire_route_counts, wire.WIRE_ROUTE_COUNTS_SQL, True),
+    "wire_airline_routes": (jobs.wire_airline_routes, wire.WIRE_AIRLINE_ROUTES_SQL, True),
+    "wire_hourly_airline_delay": (jobs.wire_hourly_airline_delay,
+                                  wire.WIRE_HOURLY_AIRLINE_DELAY_SQL, False),
+    "sliding_airline_delay": (jobs.sliding_airline_delay, wire.SLIDING_AIRLINE_DELAY_SQL, False),
+    "origin_congestion_hourly": (jobs.origin_congestion_hourly,
+                                 wire.ORIGIN_CONGESTION_HOURLY_SQL, False),
+    "session_airline_activity": (jobs.session_airline_activity,
+                                 wire.SESSION_AIRLINE_ACTIVITY_SQL, False),
+    "wire_to_canonical": (jobs.wire_to_canonical, wire.WIRE_TO_CANONICAL_SQL, False),
+    "wire_to_report": (jobs.wire_to_report, wire.WIRE_TO_REPORT_SQL, False),
 }
 
 
@@ -55,3 +85,19 @@ def test_job_matches_reference_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     job, sql, ordered, drop = CASES[name]
     check_against_sql(job(spark, folder), folder, sql, ordered=ordered, drop=drop)
+
+
+@pytest.fixture(scope="module")
+def decoded_wire(spark, medium):
+    out = tempfile.mkdtemp(prefix="contrail-wire-") + "/wire"
+    jobs.flight_topic_ingest(spark, medium).write.parquet(out)
+    return out
+
+
+@pytest.mark.parametrize("name", sorted(WIRE_CASES))
+def test_wire_job_matches_reference_sql(spark, medium, decoded_wire, name):
+    job, sql, ordered = WIRE_CASES[name]
+    con = duck(medium)
+    con.execute(f"CREATE VIEW wire_flights AS SELECT * FROM read_parquet('{decoded_wire}/*.parquet')")
+    expected = rows_of(con.execute(sql).fetchall())
+    same_rows(spark_rows(job(spark, medium)), expected, ordered=ordered)
