@@ -31,10 +31,25 @@ def top_routes(flights: DataFrame, k: int = 10) -> DataFrame:
     ``orderBy`` followed by ``limit`` plans as a take-ordered: each task keeps
     its own top ``k`` and only those rows reach the final merge.
     """
-    return (route_popularity(flights)
-            .orderBy(F.col("flight_count").desc(), F.col("origin").asc(),
-                     F.col("destination").asc())
-            .limit(k))
+    return top_k_routes(route_popularity(flights), k)
+
+
+def route_popularity_streaming(flights: DataFrame) -> DataFrame:
+    """``route_popularity`` for streams, which reject distinct aggregates.
+
+    The carrier set per route is bounded by the number of carriers, so the
+    state per route stays small.
+    """
+    return (flights
+            .where(F.col("origin").isNotNull() & F.col("destination").isNotNull())
+            .groupBy("origin", "destination")
+            .agg(F.count("flight_id").alias("flight_count"),
+                 F.size(F.collect_set("airline_code")).cast("long").alias("airline_count")))
+
+
+def top_k_routes(popularity: DataFrame, k: int = 10) -> DataFrame:
+    return (popularity.orderBy(F.col("flight_count").desc(), F.col("origin").asc(),
+                               F.col("destination").asc()).limit(k))
 
 
 def route_analytics_table(report: DataFrame) -> DataFrame:

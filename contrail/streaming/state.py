@@ -1,0 +1,59 @@
+"""Running totals that are forgotten after an idle period (processing-time expiry).
+
+The event-time form of this job is a batch operator
+(``operators.activity.airline_totals_idle_reset``).  This is the streaming
+form: totals per key live in Spark's state store and a processing-time
+timeout clears a key that received nothing for ``idle``; its next event
+starts again from zero.  The per-group function is small pandas code that
+only folds one micro-batch's rows into one state tuple.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from contrail.operators.status import flight_delay_flags
+
+TOTALS_SCHEMA = ("airline_code string, segment_start timestamp, last_event_time timestamp, "
+                 "event_count long, total_delay_minutes long")
+STATE_SCHEMA = "segment_start timestamp, last_event_time timestamp, event_count long, total long"
+
+
+def _fold(idle_ms: int):
+    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        start = last = None
+        count = total = 0
+        if state.exists:
+            start, last, count, total = state.get
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            first_t, last_t = pdf["event_time"].min(), pdf["event_time"].max()
+            start = first_t if start is None else min(start, first_t)
+            last = last_t if last is None else max(last, last_t)
+            count += int(len(pdf))
+            total += int(pdf["delay_minutes"].sum())
+        if start is None:
+            return
+        state.update((start, last, count, total))
+        state.setTimeoutDuration(idle_ms)
+        yield pd.DataFrame({"airline_code": [key[0]], "segment_start": [start],
+                            "last_event_time": [last], "event_count": [count],
+                            "total_delay_minutes": [total]})
+    return fold
+
+
+def idle_reset_totals(events: DataFrame, idle_minutes: int = 60, now=None) -> DataFrame:
+    """Streaming per-airline totals with processing-time idle expiry (update mode)."""
+    flagged = (flight_delay_flags(events.where(F.col("airline_code").isNotNull()), now)
+               .select("airline_code", "event_time", "delay_minutes"))
+    return flagged.groupBy("airline_code").applyInPandasWithState(
+        _fold(idle_minutes * 60 * 1000), TOTALS_SCHEMA, STATE_SCHEMA, "update",
+        GroupStateTimeout.ProcessingTimeTimeout)
