@@ -321,3 +321,20 @@ def flight_sql_views(spark: SparkSession, folder: str, names: dict | None = None
         f"count(e.flight_id) AS canonical_events "
         f"FROM {views['airline_delays']} d LEFT JOIN {views['flight_events']} e "
         f"ON e.airline_code = d.airline GROUP BY d.airline, d.totalFlights, d.averageDelay")
+
+
+# ------------------------------------------------------------------ streams
+
+def late_row_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the events table through the 30-second-watermark hourly count and return its output.
+
+    The job runs to the end of the available input; in append mode a window
+    is written once the watermark passes its end, so the windows returned
+    are those closed by the data seen, and rows for already-closed windows
+    were dropped.
+    """
+    from contrail.streaming.jobs import StreamSettings, run_to_end
+    run_dir = fresh_subdir(spark, "late_row_hourly_counts")
+    settings = StreamSettings(folder, f"{run_dir}/out", f"{run_dir}/checkpoint")
+    run_to_end("late_row_hourly_counts", spark, settings)
+    return spark.read.parquet(f"{run_dir}/out/late_row_hourly_counts")

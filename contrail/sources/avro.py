@@ -9,11 +9,14 @@ Avro binary record.  Two writer schemas are known:
 * ``100018`` (v2): v1 followed by aircraft (string), gate (union
   null/string) and seatCapacity (int).
 
-Framing checks are Spark expressions.  Only the record body goes through a
-vectorised pandas UDF, because the Avro module is not always on the
-classpath; the UDF is a small loop over varints and strings that also
-rejects trailing bytes, which a lenient reader would let through.  Encoding
-is written entirely with Spark expressions and never leaves the JVM.
+Framing checks are Spark expressions.  The record body itself goes through
+an Arrow-batched pandas UDF in each direction, because the Avro module is
+not always on the classpath: decoding is a small loop over varints and
+strings that also rejects trailing bytes (which a lenient reader lets
+through), and encoding is its mirror image.  A pure-expression encoder was
+measured about ten times slower: the varint of each field needs a few dozen
+shift, mask and branch expressions, and the resulting projection is too
+large for the JIT.
 """
 
 from __future__ import annotations
@@ -214,51 +217,47 @@ def flights_as_v2(records: DataFrame) -> DataFrame:
 
 
 
-def _no_bytes() -> Column:
-    return F.unhex(F.lit(""))
+def _varint(n: int) -> bytes:
+    """Zig-zag varint encoding of a signed 64-bit integer."""
+    z = ((n << 1) ^ (n >> 63)) & 0xFFFFFFFFFFFFFFFF
+    out = bytearray()
+    while z > 0x7F:
+        out.append((z & 0x7F) | 0x80)
+        z >>= 7
+    out.append(z)
+    return bytes(out)
 
 
-def _one_byte(v: Column) -> Column:
-    return F.unhex(F.lpad(F.hex(v), 2, "0"))
+def _string(text: str) -> bytes:
+    data = text.encode("utf-8")
+    return _varint(len(data)) + data
 
 
-def avro_long(n: Column) -> Column:
-    """Zig-zag varint encoding of a long, as binary (1 to 10 bytes)."""
-    n = n.cast("long")
-    z = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-    parts = []
-    for i in range(10):
-        rest = F.shiftrightunsigned(z, 7 * i)
-        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0
-        byte = rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
-        if i == 0:
-            parts.append(_one_byte(byte))
-        else:
-            parts.append(F.when(rest != 0, _one_byte(byte)).otherwise(_no_bytes()))
-    return F.concat(*parts)
+def encode_flight_body(number: str, airline: str, origin: str, destination: str,
+                       scheduled_ms: int, actual_ms: int | None, status: str) -> bytes:
+    """The Avro binary body of one v1 record."""
+    optional = b"\x00" if actual_ms is None else b"\x02" + _varint(actual_ms)
+    return b"".join((_string(number), _string(airline), _string(origin), _string(destination),
+                     _varint(scheduled_ms), optional, _string(status)))
 
 
-def avro_string(s: Column) -> Column:
-    """Avro string: varint byte length, then the UTF-8 bytes."""
-    return F.concat(avro_long(F.octet_length(s)), F.encode(s, "UTF-8"))
+_V1_HEADER = b"\x00" + SCHEMA_V1.to_bytes(4, "big")
 
 
-def avro_optional_long(n: Column) -> Column:
-    """Avro union [null, long]: branch 0 for null, else branch 1 and the value."""
-    return F.when(n.isNull(), F.unhex(F.lit("00"))).otherwise(
-        F.concat(F.unhex(F.lit("02")), avro_long(n)))
-
-
-def framed_header(schema_id: int) -> Column:
-    return F.unhex(F.lit(f"00{schema_id:08X}"))
+@F.pandas_udf(T.BinaryType())
+def _encode_v1(number: pd.Series, airline: pd.Series, origin: pd.Series, destination: pd.Series,
+               scheduled: pd.Series, actual: pd.Series, status: pd.Series) -> pd.Series:
+    out = [_V1_HEADER + encode_flight_body(n, a, o, d, int(s), None if pd.isna(x) else int(x), st)
+           for n, a, o, d, s, x, st in zip(number, airline, origin, destination, scheduled, actual,
+                                           status)]
+    return pd.Series(out, dtype=object)
 
 
 def encode_flight_v1(flight_number: Column, airline: Column, origin: Column, destination: Column,
                      scheduled_ms: Column, actual_ms: Column, status: Column) -> Column:
-    """A framed v1 record value from its seven fields."""
-    return F.concat(framed_header(SCHEMA_V1), avro_string(flight_number), avro_string(airline),
-                    avro_string(origin), avro_string(destination), avro_long(scheduled_ms),
-                    avro_optional_long(actual_ms), avro_string(status))
+    """A framed v1 record value from its seven fields (all but ``actual_ms`` non-null)."""
+    return _encode_v1(flight_number, airline, origin, destination, scheduled_ms.cast("long"),
+                      actual_ms.cast("long"), status)
 
 
 _REQUIRED = ["flight_number", "airline_code", "origin", "destination", "scheduled_departure",
@@ -283,8 +282,7 @@ def flights_to_avro(flights: DataFrame) -> DataFrame:
                              F.unix_millis("actual_departure"), F.col("status"))
     return flights.where(has_required_fields()).select(
         F.encode(F.col("flight_number"), "UTF-8").alias("record_key"),
-        value.alias("record_value"),
-        F.col("event_time").alias("record_time"))
+        value.alias("record_value"), F.col("event_time").alias("record_time"))
 
 
 def avro_rejects(flights: DataFrame) -> DataFrame:

@@ -37,6 +37,25 @@ def test_encode_fixed_body(spark):
     assert bytes(value) == _frame(avro.SCHEMA_V1, SAMPLE_BODY)
 
 
+def _reference_varint(n: int) -> bytes:
+    z = ((n << 1) ^ (n >> 63)) & ((1 << 64) - 1)
+    out = bytearray()
+    while True:
+        b, z = z & 0x7F, z >> 7
+        out.append(b | 0x80 if z else b)
+        if not z:
+            return bytes(out)
+
+
+def test_varints_of_every_size():
+    values = [0, -1, 1, 63, 64, -65, 8191, 8192, 2 ** 55, -(2 ** 55) - 1, 2 ** 62, -(2 ** 63),
+              2 ** 63 - 1, 1614556800000]
+    for v in values:
+        encoded = avro._varint(v)
+        assert encoded == _reference_varint(v)
+        assert avro._read_long(encoded, 0) == (v, len(encoded))
+
+
 def test_outcomes_of_crafted_records(spark):
     # aircraft "B738" (length 4), gate branch 1 with "A1" (length 2), seat capacity 0
     v2_body = SAMPLE_BODY + bytes.fromhex("0842373338" "02" "044131" "00")
