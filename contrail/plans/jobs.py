@@ -132,6 +132,10 @@ def delayed_flights(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.delayed_flights(_dashboard(spark, folder))
 
 
+def reported_flights_with_status(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.flights_with_status(_reports(spark, folder))
+
+
 def current_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.current_status_counts(_reports(spark, folder))
 
@@ -227,6 +231,11 @@ def flight_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _wire(spark, folder)
 
 
+def flight_topic_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the flight topic that cannot be decoded, with position and reason."""
+    return avro.quarantined(avro.decode_flight_topic(_topic(spark, folder)))
+
+
 def flight_topic_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return avro.validation_report(_topic(spark, folder))
 

@@ -137,9 +137,13 @@ def decode_flight_topic(records: DataFrame) -> DataFrame:
     sid = F.when(framed, framed_schema_id(value))
     known = sid.isin(SCHEMA_V1, SCHEMA_V2)
     body = F.when(framed & known, value.substr(F.lit(6), F.octet_length(value) - F.lit(5)))
+    # Marked nondeterministic so that Catalyst neither pushes a filter on the
+    # outcome below this projection nor inlines the call into several
+    # expressions: either would run the decoder twice per record.
+    decode = _decode_bodies.asNondeterministic()
     staged = records.select("partition_id", "record_offset", "record_time", "record_value",
                             sid.cast("int").alias("schema_id"),
-                            _decode_bodies(body, sid.cast("int")).alias("d"))
+                            decode(body, sid.cast("int")).alias("d"))
     outcome = (F.when(value.isNull(), F.lit(NULL_VALUE))
                .when(~framed, F.lit(NOT_FRAMED))
                .when(~known, F.lit(UNKNOWN_SCHEMA))

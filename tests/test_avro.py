@@ -135,3 +135,12 @@ def test_missing_required_field_is_set_aside(spark):
     events = spark.createDataFrame(rows, FLIGHT_EVENTS)
     assert avro.flights_to_avro(events).count() == 1
     assert avro.avro_rejects(events).first().flight_id == "F2"
+
+
+def test_quarantine_and_ingest_partition_the_topic(spark, odd):
+    bad = jobs.flight_topic_quarantine(spark, odd)
+    good = jobs.flight_topic_ingest(spark, odd)
+    assert bad.count() + good.count() == jobs._topic(spark, odd).count()
+    reasons = {r.reason for r in bad.select("reason").distinct().collect()}
+    assert reasons <= {"null_value", "not_framed", "unknown_schema", "bad_body"}
+    assert bad.join(good, ["partition_id", "record_offset"], "left_semi").count() == 0

@@ -38,6 +38,8 @@ CASES = {
     "hub_min_legs": (jobs.hub_min_legs, routes.HUB_MIN_LEGS_SQL, False, ()),
     "upcoming_departures": (jobs.upcoming_departures, dashboard.UPCOMING_DEPARTURES_SQL, True, ()),
     "delayed_flights": (jobs.delayed_flights, dashboard.DELAYED_FLIGHTS_SQL, True, ()),
+    "reported_flights_with_status": (jobs.reported_flights_with_status,
+                                     dashboard.REPORTED_FLIGHTS_WITH_STATUS_SQL, False, ()),
     "current_status_counts": (jobs.current_status_counts, dashboard.CURRENT_STATUS_COUNTS_SQL,
                               False, ()),
     "airport_delay_summary": (jobs.airport_delay_summary, dashboard.AIRPORT_DELAY_SUMMARY_SQL,
