@@ -21,12 +21,20 @@ large for the JIT.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from contrail.sources.schemas import WIRE_DECODED, WIRE_V1_FIELDS
 
+# The functions below run in Python workers on executors.  Pickling this
+# module by value ships its code with each task, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Schema ids of the two writer schemas of the flight topic.
 SCHEMA_V1 = 100017
 SCHEMA_V2 = 100018

@@ -10,14 +10,22 @@ only folds one micro-batch's rows into one state tuple.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from contrail.operators.status import flight_delay_flags
 
+# The functions below run in Python workers on executors.  Pickling this
+# module by value ships its code with each task, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOTALS_SCHEMA = ("airline_code string, segment_start timestamp, last_event_time timestamp, "
                  "event_count long, total_delay_minutes long")
 STATE_SCHEMA = "segment_start timestamp, last_event_time timestamp, event_count long, total long"
