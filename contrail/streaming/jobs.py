@@ -195,14 +195,18 @@ def dashboard_snapshot(spark: SparkSession, output: str, now: datetime | str | N
 
 def product_current(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
     """Keep the last change record per product id; ``cdc.product_current`` applies it on read."""
-    def reduce(records: DataFrame) -> DataFrame:
-        return latest_per_key(records.where(F.col("record_value").isNotNull()),
-                              json_key_field("id"), "_id").drop("_id")
-    return [_latest(s, s.read(spark, "product_cdc"), "product_current", reduce)]
+    return [_latest(s, s.read(spark, "product_cdc"), "product_current", _product_reduce)]
+
+
+def _product_reduce(records: DataFrame) -> DataFrame:
+    return latest_per_key(records.where(F.col("record_value").isNotNull()),
+                          json_key_field("id"), "_id").drop("_id")
 
 
 def product_snapshot(spark: SparkSession, output: str) -> DataFrame:
-    return cdc.product_current(spark.read.parquet(f"{output.rstrip('/')}/product_current").drop("batch_id"))
+    """The current product table from the stream's output."""
+    sink = LatestPerKeySink(f"{output.rstrip('/')}/product_current", _product_reduce)
+    return cdc.product_current(sink.read(spark))
 
 
 def purchase_counts_by_item(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:

@@ -9,6 +9,7 @@ in the streaming engine, so state does not grow with the number of keys.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -66,16 +67,50 @@ class LatestPerKeySink:
     ``max_by`` over offsets).  It is applied to each micro-batch before the
     write and again over all batches on read; because "latest" is
     associative, the result equals ``reduce`` over every row ever seen.
+
+    Micro-batches land under ``<path>/batches``.  ``compact`` folds them into
+    a snapshot under ``<path>/snapshots/upto=<b>``, and later reads start
+    from the newest complete snapshot plus the batches after it, so the cost
+    of a read does not grow with the job's history.
     """
 
     def __init__(self, path: str, reduce: Callable[[DataFrame], DataFrame]):
-        self.path, self.reduce = path, reduce
+        self.path, self.reduce = path.rstrip("/"), reduce
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(self.reduce(batch), self.path, batch_id)
+        write_batch(self.reduce(batch), f"{self.path}/batches", batch_id)
+
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        """Last batch id covered by a committed snapshot (only committed files are listed)."""
+        try:
+            files = spark.read.parquet(f"{self.path}/snapshots").inputFiles()
+        except AnalysisException:
+            return None
+        covered = [int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))]
+        return max(covered) if covered else None
+
+    def _rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        snapshot = self._latest_snapshot(spark)
+        batches = spark.read.parquet(f"{self.path}/batches")
+        if snapshot is not None:
+            batches = batches.where(F.col("batch_id") > snapshot)
+        if upto is not None:
+            batches = batches.where(F.col("batch_id") <= upto)
+        rows = batches.drop("batch_id")
+        if snapshot is not None:
+            base = spark.read.parquet(f"{self.path}/snapshots/upto={snapshot}")
+            rows = base.unionByName(rows)
+        return rows
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.reduce(spark.read.parquet(self.path).drop("batch_id"))
+        return self.reduce(self._rows(spark))
+
+    def compact(self, spark: SparkSession) -> int:
+        """Write a snapshot covering every batch written so far; returns its last batch id."""
+        upto = spark.read.parquet(f"{self.path}/batches").agg(F.max("batch_id")).first()[0]
+        self.reduce(self._rows(spark, upto)).write.mode("overwrite").parquet(
+            f"{self.path}/snapshots/upto={upto}")
+        return upto
 
 
 class SnapshotSink:

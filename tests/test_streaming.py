@@ -167,3 +167,14 @@ def test_idle_totals_stream_counts_every_event(spark, small, root):
                                                    F.sum("delay_minutes").alias("d"))
     same_rows(spark_rows(got.select("airline_code", "event_count", "total_delay_minutes")),
               spark_rows(expected))
+
+
+def test_compaction_keeps_the_latest_rows(spark, small, root):
+    from contrail.streaming.sinks import LatestPerKeySink
+    chunk_table(small, "flight_events", f"{root}/src", 4, range(0, 2))
+    streams.run_to_end("flight_current_state", spark, settings(root))
+    sink = LatestPerKeySink(f"{root}/out/flight_current_state", status.flight_current_state)
+    assert sink.compact(spark) == 1
+    chunk_table(small, "flight_events", f"{root}/src", 4, range(2, 4))
+    streams.run_to_end("flight_current_state", spark, settings(root))
+    same_rows(spark_rows(sink.read(spark)), spark_rows(jobs.flight_current_state(spark, small)))
