@@ -8,7 +8,6 @@ dependent jobs are pinned to ``REFERENCE_NOW`` so reruns agree.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.functions.delay import register_delay_functions
 from contrail.operators import (
