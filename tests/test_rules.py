@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
+from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from contrail.functions.delay import register_delay_functions
@@ -104,3 +105,52 @@ def test_sql_functions_agree_with_column_rules(spark, small):
     b = via_df.select("flight_id", "event_time", "status_category", "board_delay_minutes",
                       "delay_minutes", "is_on_time").distinct()
     assert a.distinct().exceptAll(b).count() == 0 and b.exceptAll(a.distinct()).count() == 0
+
+
+def _python_rules(status_value, sched, actual, now):
+    """The delay rules stated directly in Python, for comparison."""
+    cancelled = status_value == "CANCELLED"
+    if cancelled or actual is None:
+        signed, on_time = 0, 0
+    else:
+        base = sched if sched is not None else now
+        diff = int(actual.timestamp()) - int(base.timestamp())
+        signed = int(diff / 60)
+        on_time = 1 if signed <= 15 else 0
+    late = (status_value == "DEPARTED" and actual is not None and sched is not None and actual > sched)
+    whole = int((actual - sched).total_seconds() // 60) if late else 0
+    if cancelled:
+        category, board = "CANCELLED", 0
+    elif actual is None:
+        category, board = "SCHEDULED", 0
+    elif late and whole > 15:
+        category, board = "DELAYED", whole
+    else:
+        category, board = "ON TIME", whole
+    return category, board, signed, on_time
+
+
+
+_case = st.tuples(st.sampled_from(["DEPARTED", "CANCELLED", "LANDED", "departed", None, "DELAYED"]),
+                  st.one_of(st.none(), st.integers(-3000, 3000)),
+                  st.one_of(st.none(), st.integers(-3000, 3000)))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_case, min_size=1, max_size=30))
+def test_rules_match_python_statement(spark, cases):
+    now = at(12)
+    rows = []
+    for i, (st_value, sched_off, actual_off) in enumerate(cases):
+        sched = None if sched_off is None else at(10) + timedelta(seconds=sched_off)
+        actual = None if actual_off is None else at(10) + timedelta(seconds=actual_off)
+        rows.append((f"F{i}", f"N{i}", "AA", "X", "Y", sched, actual, st_value, None, at(9), 0))
+    f = flights(spark, rows)
+    board = {r.flight_number: (r.status_category, r.delay_minutes)
+             for r in status.flight_status_board(f).collect()}
+    flags = {r.flight_number: (r.delay_minutes, r.is_on_time)
+             for r in status.flight_delay_flags(f, now).collect()}
+    for i, (_, _, _, _, _, sched, actual, st_value, *_rest) in enumerate(rows):
+        category, minutes, signed, on_time = _python_rules(st_value, sched, actual, now)
+        assert board[f"N{i}"] == (category, minutes), rows[i]
+        assert flags[f"N{i}"] == (signed, on_time), rows[i]
