@@ -23,6 +23,10 @@ REFERENCE_NOW = "2025-03-15 12:00:00"
 CHANGELOG_CUT = "2025-03-15 00:00:00"
 # Departures planned before this time train the delay model; later ones are scored.
 FORECAST_SPLIT = "2025-03-22 00:00:00"
+# Schema ids under which current airlines and airports are published; a
+# deployment's schema registry assigns the real ones.
+AIRLINE_SCHEMA_ID = 100021
+AIRPORT_SCHEMA_ID = 100022
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,6 +259,20 @@ def flights_to_avro(spark: SparkSession, folder: str) -> DataFrame:
     return avro.flights_to_avro(_events(spark, folder))
 
 
+def airlines_to_avro(spark: SparkSession, folder: str) -> DataFrame:
+    """Current airlines as framed Avro records keyed by airline code."""
+    airlines = topics.airline_dimension(read_table(spark, folder, "airline_log"))
+    return avro.publish_keyed(airlines, "airlineCode", avro.AIRLINE_FIELDS,
+                              [n for n, _ in avro.AIRLINE_FIELDS], AIRLINE_SCHEMA_ID)
+
+
+def airports_to_avro(spark: SparkSession, folder: str) -> DataFrame:
+    """Current airports as framed Avro records keyed by airport code."""
+    airports = topics.airport_dimension(read_table(spark, folder, "airport_log"))
+    return avro.publish_keyed(airports, "airportCode", avro.AIRPORT_FIELDS,
+                              [n for n, _ in avro.AIRPORT_FIELDS], AIRPORT_SCHEMA_ID)
+
+
 def wire_to_canonical(spark: SparkSession, folder: str) -> DataFrame:
     return wire.wire_to_canonical(_wire(spark, folder))
 

@@ -21,6 +21,7 @@ large for the JIT.
 
 from __future__ import annotations
 
+import struct
 import sys
 
 import pandas as pd
@@ -51,6 +52,18 @@ class _BadBody(ValueError):
     pass
 
 
+# Field lists of the record schemas, in writer order.  Types: string, long,
+# int, double, and the unions null|long and null|string (branch 0 is null).
+FLIGHT_V1_FIELDS = [("flightNumber", "string"), ("airline", "string"), ("origin", "string"),
+                    ("destination", "string"), ("scheduledDeparture", "long"),
+                    ("actualDeparture", "null|long"), ("status", "string")]
+FLIGHT_V2_FIELDS = FLIGHT_V1_FIELDS + [("aircraft", "string"), ("gate", "null|string"),
+                                       ("seatCapacity", "int")]
+AIRLINE_FIELDS = [("airlineCode", "string"), ("airlineName", "string"), ("country", "string")]
+AIRPORT_FIELDS = [("airportCode", "string"), ("airportName", "string"), ("city", "string"),
+                  ("country", "string"), ("latitude", "double"), ("longitude", "double")]
+
+
 def _read_long(buf: bytes, pos: int, max_bytes: int = 10) -> tuple[int, int]:
     result = shift = 0
     for _ in range(max_bytes):
@@ -65,45 +78,49 @@ def _read_long(buf: bytes, pos: int, max_bytes: int = 10) -> tuple[int, int]:
     raise _BadBody("varint too long")
 
 
-def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
-    size, pos = _read_long(buf, pos)
-    if size < 0 or pos + size > len(buf):
-        raise _BadBody("bad string length")
-    return buf[pos:pos + size].decode("utf-8", errors="replace"), pos + size
+def _read_value(buf: bytes, pos: int, kind: str):
+    if kind.startswith("null|"):
+        branch, pos = _read_long(buf, pos)
+        if branch == 0:
+            return None, pos
+        if branch != 1:
+            raise _BadBody("bad union branch")
+        kind = kind[len("null|"):]
+    if kind == "string":
+        size, pos = _read_long(buf, pos)
+        if size < 0 or pos + size > len(buf):
+            raise _BadBody("bad string length")
+        return buf[pos:pos + size].decode("utf-8", errors="replace"), pos + size
+    if kind == "long":
+        return _read_long(buf, pos)
+    if kind == "int":
+        value, pos = _read_long(buf, pos, max_bytes=5)
+        if not -(2 ** 31) <= value < 2 ** 31:
+            raise _BadBody("int out of range")
+        return value, pos
+    if kind == "double":
+        if pos + 8 > len(buf):
+            raise _BadBody("truncated double")
+        return struct.unpack_from("<d", buf, pos)[0], pos + 8
+    raise ValueError(f"unsupported Avro type {kind}")
 
 
-def _read_branch(buf: bytes, pos: int) -> tuple[int, int]:
-    branch, pos = _read_long(buf, pos)
-    if branch not in (0, 1):
-        raise _BadBody("bad union branch")
-    return branch, pos
+def decode_record(body: bytes, fields: list[tuple[str, str]]) -> tuple:
+    """Decode one record body; raises ``ValueError`` unless it is exactly one record."""
+    pos, values = 0, []
+    for _, kind in fields:
+        value, pos = _read_value(body, pos, kind)
+        values.append(value)
+    if pos != len(body):
+        raise _BadBody("bytes left over")
+    return tuple(values)
 
 
 def decode_flight_body(body: bytes, schema_id: int) -> tuple:
-    """Decode one record body; raises ``ValueError`` unless it is exactly one record."""
-    pos = 0
-    number, pos = _read_string(body, pos)
-    airline, pos = _read_string(body, pos)
-    origin, pos = _read_string(body, pos)
-    destination, pos = _read_string(body, pos)
-    scheduled, pos = _read_long(body, pos)
-    branch, pos = _read_branch(body, pos)
-    actual = None
-    if branch == 1:
-        actual, pos = _read_long(body, pos)
-    status, pos = _read_string(body, pos)
-    aircraft = gate = seats = None
+    """Decode a flight body of either writer schema into the ten v2 fields (v1 extras null)."""
     if schema_id == SCHEMA_V2:
-        aircraft, pos = _read_string(body, pos)
-        branch, pos = _read_branch(body, pos)
-        if branch == 1:
-            gate, pos = _read_string(body, pos)
-        seats, pos = _read_long(body, pos, max_bytes=5)
-        if not -(2 ** 31) <= seats < 2 ** 31:
-            raise _BadBody("int out of range")
-    if pos != len(body):
-        raise _BadBody("bytes left over")
-    return (number, airline, origin, destination, scheduled, actual, status, aircraft, gate, seats)
+        return decode_record(body, FLIGHT_V2_FIELDS)
+    return decode_record(body, FLIGHT_V1_FIELDS) + (None, None, None)
 
 
 _EMPTY = (None,) * len(WIRE_DECODED.fields)
@@ -240,36 +257,91 @@ def _varint(n: int) -> bytes:
     return bytes(out)
 
 
-def _string(text: str) -> bytes:
-    data = text.encode("utf-8")
-    return _varint(len(data)) + data
+def _write_value(value, kind: str) -> bytes:
+    if kind.startswith("null|"):
+        if value is None:
+            return b"\x00"
+        return b"\x02" + _write_value(value, kind[len("null|"):])
+    if kind == "string":
+        data = value.encode("utf-8")
+        return _varint(len(data)) + data
+    if kind in ("long", "int"):
+        return _varint(int(value))
+    if kind == "double":
+        return struct.pack("<d", float(value))
+    raise ValueError(f"unsupported Avro type {kind}")
+
+
+def encode_record(values, fields: list[tuple[str, str]]) -> bytes:
+    """The Avro binary body of one record with the given field list."""
+    return b"".join(_write_value(v, kind) for v, (_, kind) in zip(values, fields))
 
 
 def encode_flight_body(number: str, airline: str, origin: str, destination: str,
                        scheduled_ms: int, actual_ms: int | None, status: str) -> bytes:
-    """The Avro binary body of one v1 record."""
-    optional = b"\x00" if actual_ms is None else b"\x02" + _varint(actual_ms)
-    return b"".join((_string(number), _string(airline), _string(origin), _string(destination),
-                     _varint(scheduled_ms), optional, _string(status)))
+    """The Avro binary body of one v1 flight record."""
+    return encode_record((number, airline, origin, destination, scheduled_ms, actual_ms, status),
+                         FLIGHT_V1_FIELDS)
+
 
+def _frame_header(schema_id: int) -> bytes:
+    return b"\x00" + schema_id.to_bytes(4, "big")
 
-_V1_HEADER = b"\x00" + SCHEMA_V1.to_bytes(4, "big")
 
+def _from_pandas(value, kind: str):
+    """Undo pandas' null handling: a null in a numeric column arrives as NaN."""
+    if isinstance(value, float) and value != value and kind != "double":
+        return None
+    return value
 
-@F.pandas_udf(T.BinaryType())
-def _encode_v1(number: pd.Series, airline: pd.Series, origin: pd.Series, destination: pd.Series,
-               scheduled: pd.Series, actual: pd.Series, status: pd.Series) -> pd.Series:
-    out = [_V1_HEADER + encode_flight_body(n, a, o, d, int(s), None if pd.isna(x) else int(x), st)
-           for n, a, o, d, s, x, st in zip(number, airline, origin, destination, scheduled, actual,
-                                           status)]
-    return pd.Series(out, dtype=object)
+
+def framed_encoder(fields: list[tuple[str, str]], schema_id: int):
+    """A column function: struct of the fields -> registry-framed Avro value.
+
+    Runs as an Arrow-batched pandas UDF; a row with a null in a field whose
+    type has no null branch must be filtered out first.
+    """
+    header = _frame_header(schema_id)
+    names = [n for n, _ in fields]
+
+    @F.pandas_udf(T.BinaryType())
+    def encode(rows: pd.DataFrame) -> pd.Series:
+        columns = [[_from_pandas(v, kind) for v in rows[n].tolist()] for n, kind in fields]
+        return pd.Series([header + encode_record(r, fields) for r in zip(*columns)], dtype=object)
+
+    return lambda *cols: encode(F.struct(*[c.alias(n) for c, n in zip(cols, names)]))
 
 
 def encode_flight_v1(flight_number: Column, airline: Column, origin: Column, destination: Column,
                      scheduled_ms: Column, actual_ms: Column, status: Column) -> Column:
     """A framed v1 record value from its seven fields (all but ``actual_ms`` non-null)."""
-    return _encode_v1(flight_number, airline, origin, destination, scheduled_ms.cast("long"),
-                      actual_ms.cast("long"), status)
+    return framed_encoder(FLIGHT_V1_FIELDS, SCHEMA_V1)(
+        flight_number, airline, origin, destination, scheduled_ms.cast("long"),
+        actual_ms.cast("long"), status)
+
+
+def required_present(fields: list[tuple[str, str]], columns: list[str]) -> Column:
+    """True when every column whose Avro type has no null branch is non-null."""
+    ok = F.lit(True)
+    for (_, kind), c in zip(fields, columns):
+        if not kind.startswith("null|"):
+            ok = ok & F.col(c).isNotNull()
+    return ok
+
+
+def publish_keyed(rows: DataFrame, key_column: str, fields: list[tuple[str, str]],
+                  columns: list[str], schema_id: int, time_column: str | None = None) -> DataFrame:
+    """Rows as keyed, framed Avro records; rows missing a required field are left out.
+
+    The key is ``key_column`` as UTF-8; the record time is ``time_column``,
+    else the time of publishing.
+    """
+    encode = framed_encoder(fields, schema_id)
+    record_time = F.col(time_column) if time_column else F.current_timestamp()
+    return rows.where(required_present(fields, columns)).select(
+        F.encode(F.col(key_column), "UTF-8").alias("record_key"),
+        encode(*[F.col(c) for c in columns]).alias("record_value"),
+        record_time.alias("record_time"))
 
 
 _REQUIRED = ["flight_number", "airline_code", "origin", "destination", "scheduled_departure",

@@ -144,3 +144,23 @@ def test_quarantine_and_ingest_partition_the_topic(spark, odd):
     reasons = {r.reason for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"null_value", "not_framed", "unknown_schema", "bad_body"}
     assert bad.join(good, ["partition_id", "record_offset"], "left_semi").count() == 0
+
+
+@pytest.mark.parametrize("job, dimension, fields, schema_id", [
+    (jobs.airlines_to_avro, jobs.topics.airline_dimension, avro.AIRLINE_FIELDS, jobs.AIRLINE_SCHEMA_ID),
+    (jobs.airports_to_avro, jobs.topics.airport_dimension, avro.AIRPORT_FIELDS, jobs.AIRPORT_SCHEMA_ID),
+])
+def test_dimension_records_decode_back(spark, odd, job, dimension, fields, schema_id):
+    log = "airline_log" if fields is avro.AIRLINE_FIELDS else "airport_log"
+    current = dimension(jobs.read_table(spark, odd, log))
+    names = [n for n, _ in fields]
+    complete = {tuple(r) for r in current.select(*names).dropna().collect()}
+    decoded = set()
+    for r in job(spark, odd).collect():
+        value = bytes(r.record_value)
+        assert value[:5] == b"\x00" + schema_id.to_bytes(4, "big")
+        row = avro.decode_record(value[5:], fields)
+        assert bytes(r.record_key).decode("utf-8") == row[0]
+        decoded.add(row)
+    assert decoded == complete
+    assert current.count() >= len(complete)
