@@ -176,3 +176,43 @@ def test_compaction_keeps_the_latest_rows(spark, small, root):
     chunk_table(small, "flight_events", f"{root}/src", 4, range(2, 4))
     streams.run_to_end("flight_current_state", spark, settings(root))
     same_rows(spark_rows(sink.read(spark)), spark_rows(jobs.flight_current_state(spark, small)))
+
+
+@pytest.mark.parametrize("name, table, batch_job", [
+    ("hourly_delay_report", "flight_events", jobs.hourly_delay_report),
+    ("purchase_counts_by_item", "user_behavior", jobs.purchase_counts_by_item),
+    ("wire_airline_delay", "flight_topic", jobs.wire_airline_delay),
+])
+def test_keyed_streams_equal_batch(spark, small, root, name, table, batch_job):
+    chunk_table(small, table, f"{root}/src", 3)
+    streams.run_to_end(name, spark, settings(root))
+    expected = batch_job(spark, small)
+    got = read_upsert_table(spark, f"{root}/out/{name}", expected.schema)
+    same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_board_stream_appends_every_event(spark, small, root):
+    chunk_table(small, "flight_events", f"{root}/src", 3)
+    streams.run_to_end("flight_status_board", spark, settings(root))
+    got = spark.read.parquet(f"{root}/out/flight_status_board").drop("processing_time")
+    same_rows(spark_rows(got), spark_rows(jobs.flight_status_board(spark, small).drop("processing_time")))
+
+
+@pytest.mark.parametrize("name", ["sliding_airline_delay", "origin_congestion_hourly"])
+def test_wire_window_streams_emit_closed_windows(spark, small, root, name):
+    chunk_table(small, "flight_topic", f"{root}/src", 1)
+    streams.run_to_end(name, spark, settings(root))
+    got = spark.read.parquet(f"{root}/out/{name}")
+    watermark = jobs.flight_topic_ingest(spark, small).agg(F.max("event_time")).first()[0]
+    batch = getattr(jobs, name)(spark, small)
+    closed = batch.where(F.col("window_end") <= F.lit(watermark) - F.expr("INTERVAL 5 SECONDS"))
+    same_rows(spark_rows(got.select(*batch.columns)), spark_rows(closed))
+
+
+def test_avro_publishing_stream(spark, small, root):
+    chunk_table(small, "flight_events", f"{root}/src", 2)
+    streams.run_to_end("flights_to_avro", spark, settings(root))
+    records = spark.read.parquet(f"{root}/out/flights_to_avro/records").drop("batch_id")
+    rejects = spark.read.parquet(f"{root}/out/flights_to_avro/rejects")
+    same_rows(spark_rows(records), spark_rows(jobs.flights_to_avro(spark, small)))
+    assert records.count() + rejects.count() == jobs._events(spark, small).count()
