@@ -19,6 +19,18 @@ from pyspark.sql import types as T
 from contrail.operators.changelog import result_changelog, upsert_records
 
 
+def committed_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """Values of an integer partition column among committed files below ``path``.
+
+    Only the file listing is read; files of unfinished writes are not listed.
+    """
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+    return sorted({int(m.group(1)) for f in files if (m := re.search(rf"/{column}=(\d+)/", f))})
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
@@ -43,15 +55,41 @@ class KeyedUpsertSink:
         self.path, self.keys = path, keys
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(upsert_records(batch, self.keys), self.path, batch_id)
+        write_batch(upsert_records(batch, self.keys), f"{self.path.rstrip('/')}/batches", batch_id)
+
+
+def _last_value_per_key(records: DataFrame) -> DataFrame:
+    return (records.groupBy("record_key")
+            .agg(F.max_by(F.struct("record_value", "batch_id"), "batch_id").alias("r"))
+            .select("record_key", "r.record_value", "r.batch_id"))
+
+
+def _upsert_rows(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    path = path.rstrip("/")
+    snapshots = committed_values(spark, f"{path}/snapshots", "upto")
+    rows = spark.read.parquet(f"{path}/batches")
+    if snapshots:
+        rows = rows.where(F.col("batch_id") > snapshots[-1])
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    rows = rows.select("record_key", "record_value", "batch_id")
+    if snapshots:
+        rows = spark.read.parquet(f"{path}/snapshots/upto={snapshots[-1]}").unionByName(rows)
+    return rows
 
 
 def read_upsert_records(spark: SparkSession, path: str) -> DataFrame:
     """The last record per key across all micro-batches (tombstones included)."""
-    records = spark.read.parquet(path)
-    return (records.groupBy("record_key")
-            .agg(F.max_by("record_value", "batch_id").alias("record_value"))
-            .select("record_key", "record_value"))
+    return _last_value_per_key(_upsert_rows(spark, path)).drop("batch_id")
+
+
+def compact_upserts(spark: SparkSession, path: str) -> int:
+    """Fold every micro-batch so far into a snapshot that later reads start from."""
+    path = path.rstrip("/")
+    upto = committed_values(spark, f"{path}/batches", "batch_id")[-1]
+    (_last_value_per_key(_upsert_rows(spark, path, upto))
+     .write.mode("overwrite").parquet(f"{path}/snapshots/upto={upto}"))
+    return upto
 
 
 def read_upsert_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -81,13 +119,8 @@ class LatestPerKeySink:
         write_batch(self.reduce(batch), f"{self.path}/batches", batch_id)
 
     def _latest_snapshot(self, spark: SparkSession) -> int | None:
-        """Last batch id covered by a committed snapshot (only committed files are listed)."""
-        try:
-            files = spark.read.parquet(f"{self.path}/snapshots").inputFiles()
-        except AnalysisException:
-            return None
-        covered = [int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))]
-        return max(covered) if covered else None
+        covered = committed_values(spark, f"{self.path}/snapshots", "upto")
+        return covered[-1] if covered else None
 
     def _rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         snapshot = self._latest_snapshot(spark)
@@ -107,7 +140,7 @@ class LatestPerKeySink:
 
     def compact(self, spark: SparkSession) -> int:
         """Write a snapshot covering every batch written so far; returns its last batch id."""
-        upto = spark.read.parquet(f"{self.path}/batches").agg(F.max("batch_id")).first()[0]
+        upto = committed_values(spark, f"{self.path}/batches", "batch_id")[-1]
         self.reduce(self._rows(spark, upto)).write.mode("overwrite").parquet(
             f"{self.path}/snapshots/upto={upto}")
         return upto
@@ -128,10 +161,9 @@ class SnapshotSink:
         write_batch(out, self.path, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The snapshot of the latest micro-batch."""
-        all_batches = spark.read.parquet(self.path)
-        last = all_batches.agg(F.max("batch_id")).first()[0]
-        return all_batches.where(F.col("batch_id") == last).drop("batch_id")
+        """The snapshot of the latest micro-batch (only that folder is read)."""
+        last = committed_values(spark, self.path, "batch_id")[-1]
+        return spark.read.parquet(batch_folder(self.path, last))
 
 
 class ChangelogSink:

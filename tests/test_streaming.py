@@ -48,8 +48,8 @@ def test_on_time_report_survives_restart(spark, small, root):
     expected = delays.airline_on_time_report(jobs._events(spark, small), NOW)
     got = read_upsert_table(spark, f"{root}/out/airline_on_time_report", expected.schema)
     same_rows(spark_rows(got), spark_rows(expected))
-    batches = spark.read.parquet(f"{root}/out/airline_on_time_report").select("batch_id").distinct()
-    assert batches.count() == 4
+    batches = spark.read.parquet(f"{root}/out/airline_on_time_report/batches")
+    assert batches.select("batch_id").distinct().count() == 4
 
 
 def test_replayed_batch_changes_nothing(spark, small, root):
@@ -216,3 +216,15 @@ def test_avro_publishing_stream(spark, small, root):
     rejects = spark.read.parquet(f"{root}/out/flights_to_avro/rejects")
     same_rows(spark_rows(records), spark_rows(jobs.flights_to_avro(spark, small)))
     assert records.count() + rejects.count() == jobs._events(spark, small).count()
+
+
+def test_upsert_compaction_keeps_the_table(spark, small, root):
+    from contrail.streaming.sinks import compact_upserts
+    chunk_table(small, "flight_reports", f"{root}/src", 4, range(0, 2))
+    streams.run_to_end("airline_delays_table", spark, settings(root))
+    assert compact_upserts(spark, f"{root}/out/airline_delays_table") == 1
+    chunk_table(small, "flight_reports", f"{root}/src", 4, range(2, 4))
+    streams.run_to_end("airline_delays_table", spark, settings(root))
+    expected = delays.airline_delays_table(jobs._reports(spark, small))
+    got = read_upsert_table(spark, f"{root}/out/airline_delays_table", expected.schema)
+    same_rows(spark_rows(got), spark_rows(expected))
