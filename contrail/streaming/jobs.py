@@ -23,7 +23,7 @@ from contrail.sources.tables import stream_table
 from contrail.sources.topics import json_key_field, latest_per_key
 from contrail.streaming.sinks import (
     ChangelogSink, KeyedUpsertSink, LatestPerKeySink, SnapshotSink, write_batch)
-from contrail.streaming.state import idle_reset_totals
+from contrail.streaming.state import delay_alerts_once, idle_reset_totals
 
 CANONICAL_WATERMARK = "30 seconds"
 WIRE_WATERMARK = "5 seconds"
@@ -101,17 +101,22 @@ def flight_current_state(spark: SparkSession, s: StreamSettings) -> list[Streami
 
 
 def delay_alerts(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
-    """Alert once per flight: the first DELAYED event seen; the alerted ids live in state."""
+    """Alert once per flight with its earliest DELAYED event, once no earlier one can arrive.
+
+    Only DELAYED events reach the stateful step (Catalyst pushes the filter
+    below the watermark), so the watermark follows the latest DELAYED event:
+    an alert is written when a DELAYED event more than the watermark delay
+    later has been seen.  Only DELAYED events are shuffled and kept in state.
+    """
     events = s.read(spark, "flight_events").withWatermark("event_time", CANONICAL_WATERMARK)
     delayed = (events.where(is_board_delayed(F.col("status"), F.col("scheduled_departure"),
                                              F.col("actual_departure")))
-               .dropDuplicates(["flight_id"])
                .select("flight_id", "flight_number", F.col("airline_code").alias("airline"),
                        "origin", "destination",
                        F.timestamp_diff("MINUTE", F.col("scheduled_departure"),
                                         F.col("actual_departure")).cast("long").alias("delay_minutes"),
                        F.col("event_time").alias("alert_time")))
-    return [_append_files(s, delayed, "delay_alerts")]
+    return [_append_files(s, delay_alerts_once(delayed), "delay_alerts")]
 
 
 def late_row_hourly_counts(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:

@@ -65,3 +65,51 @@ def idle_reset_totals(events: DataFrame, idle_minutes: int = 60, now=None) -> Da
     return flagged.groupBy("airline_code").applyInPandasWithState(
         _fold(idle_minutes * 60 * 1000), TOTALS_SCHEMA, STATE_SCHEMA, "update",
         GroupStateTimeout.ProcessingTimeTimeout)
+
+
+# ------------------------------------------------------------ delay alerts
+
+ALERT_SCHEMA = ("flight_id string, flight_number string, airline string, origin string, "
+                "destination string, delay_minutes long, alert_time timestamp")
+ALERT_STATE_SCHEMA = ("emitted boolean, flight_number string, airline string, origin string, "
+                      "destination string, delay_minutes long, alert_time timestamp")
+_ALERT_FIELDS = ["flight_number", "airline", "origin", "destination", "delay_minutes", "alert_time"]
+_ALERT_ORDER = ["alert_time", "airline", "origin", "destination", "flight_number", "delay_minutes"]
+
+
+def _earliest(candidates: pd.DataFrame) -> dict:
+    ordered = candidates.sort_values(_ALERT_ORDER, na_position="last", kind="mergesort")
+    return ordered.iloc[0].to_dict()
+
+
+def _hold_until_watermark(key: tuple, batches: Iterator[pd.DataFrame],
+                          state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        emitted, *held = state.get
+        state.update((True, *held))
+        yield pd.DataFrame([{"flight_id": key[0], **dict(zip(_ALERT_FIELDS, held))}])
+        return
+    if state.exists and state.get[0]:
+        return
+    frames = [pdf[_ALERT_FIELDS] for pdf in batches if not pdf.empty]
+    if state.exists:
+        frames.append(pd.DataFrame([dict(zip(_ALERT_FIELDS, state.get[1:]))]))
+    if not frames:
+        return
+    best = _earliest(pd.concat(frames, ignore_index=True))
+    state.update((False, *[best[f] for f in _ALERT_FIELDS]))
+    alert_ms = int(pd.Timestamp(best["alert_time"]).timestamp() * 1000)
+    state.setTimeoutTimestamp(max(alert_ms, state.getCurrentWatermarkMs() + 1))
+
+
+def delay_alerts_once(delayed: DataFrame) -> DataFrame:
+    """One alert per flight: its earliest DELAYED row, emitted once the watermark passes it.
+
+    ``delayed`` holds the DELAYED rows with a watermark on ``alert_time``.
+    Until the watermark passes a flight's earliest row, an earlier row may
+    still arrive, so the alert is held in state; after it is emitted the
+    flight stays marked, so neither later rows nor a restart alert it again.
+    """
+    return delayed.groupBy("flight_id").applyInPandasWithState(
+        _hold_until_watermark, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append",
+        GroupStateTimeout.EventTimeTimeout)

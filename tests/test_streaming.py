@@ -142,6 +142,30 @@ def test_topic_ingest_stream_sets_aside_invalid_records(spark, small, root):
     assert bad.where(F.col("reason").isNull()).count() == 0
 
 
+def _delayed_rows(df):
+    late = (df["status"] == "DEPARTED") & (df["actual_departure"] > df["scheduled_departure"])
+    minutes = (df["actual_departure"] - df["scheduled_departure"]).dt.total_seconds() // 60
+    return df[late & (minutes > 15)]
+
+
+def _on_time_rows(rows, table_size: int, parts: int, delay_seconds: int):
+    """Rows a stream keeps when chunk i of the table is micro-batch i: a row at or
+    before the watermark set by earlier batches (latest event time seen, minus the
+    delay) is dropped.  ``rows`` are the table's rows that reach the watermark."""
+    import pandas as pd
+    size = -(-table_size // parts)
+    kept, watermark = [], None
+    for i in range(parts):
+        chunk = rows[(rows["_pos"] >= i * size) & (rows["_pos"] < (i + 1) * size)]
+        if watermark is not None:
+            chunk = chunk[chunk["event_time"] > watermark]
+        kept.append(chunk)
+        if len(chunk):
+            latest = chunk["event_time"].max() - pd.Timedelta(seconds=delay_seconds)
+            watermark = latest if watermark is None else max(watermark, latest)
+    return pd.concat(kept).drop(columns="_pos"), watermark
+
+
 def test_delay_alerts_stream_alerts_each_flight_once(spark, small, root):
     chunk_table(small, "flight_events", f"{root}/src", 3, range(0, 2))
     streams.run_to_end("delay_alerts", spark, settings(root))
@@ -149,8 +173,15 @@ def test_delay_alerts_stream_alerts_each_flight_once(spark, small, root):
     streams.run_to_end("delay_alerts", spark, settings(root))
     got = spark.read.parquet(f"{root}/out/delay_alerts")
     assert got.count() == got.select("flight_id").distinct().count()
-    assert sorted(r.flight_id for r in got.select("flight_id").collect()) == sorted(
-        r.flight_id for r in jobs.delay_alerts(spark, small).select("flight_id").collect())
+    table = pq.read_table(os.path.join(small, "flight_events.parquet")).to_pandas()
+    table["_pos"] = range(len(table))
+    kept, watermark = _on_time_rows(_delayed_rows(table), len(table), 3, 30)
+    kept_df = spark.createDataFrame(kept, schema=jobs._events(spark, small).schema)
+    expected = status.delay_alerts(kept_df)
+    # The watermark follows DELAYED events only; an alert is written once it passes
+    # the alert's time, later ones are still held.
+    due = expected.where(F.col("alert_time") < F.lit(watermark.to_pydatetime()))
+    same_rows(spark_rows(got), spark_rows(due))
 
 
 def test_idle_totals_stream_counts_every_event(spark, small, root):
