@@ -25,7 +25,7 @@ def instant(moment: datetime | str) -> Column:
 
 
 def clock(now: datetime | str | None) -> Column:
-    """The reference time of a query: pinned when given, else the wall clock."""
+    """The clock of a query: pinned when given, else the wall clock."""
     return F.current_timestamp() if now is None else instant(now)
 
 

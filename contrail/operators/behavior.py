@@ -23,7 +23,7 @@ def user_event_counts(events: DataFrame) -> DataFrame:
             .groupBy("user_id", "event_type").agg(F.count(F.lit(1)).alias("event_count")))
 
 
-# Reference SQL (DuckDB).
+# The same results stated as DuckDB SQL; the tests compare the jobs with it.
 PURCHASE_COUNTS_BY_ITEM_SQL = """
 SELECT item_id, count(*)::BIGINT AS purchase_count FROM user_behavior
 WHERE behavior = 'purchase' AND category = 'electronics' GROUP BY item_id

@@ -162,7 +162,8 @@ def most_reliable_airlines(report: DataFrame, k: int = 5, min_flights: int = 10)
             .limit(k))
 
 
-# Reference SQL (DuckDB).  Canonical queries read a view named flight_events,
+# The same results stated as DuckDB SQL; the tests compare the jobs with it.
+# Canonical queries read a view named flight_events,
 # report queries a view named flight_reports.
 _DELAY_CTE = """
 WITH f AS (

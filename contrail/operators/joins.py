@@ -11,7 +11,7 @@ DEFAULT_BROADCAST_ROW_LIMIT = 1_000_000
 def broadcast_if_small(dim: DataFrame, row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast of ``dim`` only after checking that its size is bounded.
 
-    The check is one small job (a dimension derived from a reference log).
+    The check is one small job over a dimension built from its keyed topic.
     Above the limit the hint is withheld and the planner shuffles both sides,
     where adaptive execution can still split a skewed key.
     """

@@ -112,7 +112,8 @@ def hub_min_legs(flights: DataFrame) -> DataFrame:
     return min_legs_from(route_edges(flights), busiest_hub(flights))
 
 
-# Reference SQL (DuckDB, over a view named flight_events).
+# The same results stated as DuckDB SQL over a view named flight_events;
+# the tests compare the jobs with it.
 _ROUTES = """
 SELECT origin, destination, count(flight_id)::BIGINT AS flight_count,
   count(DISTINCT airline_code)::BIGINT AS airline_count

@@ -94,7 +94,8 @@ def flight_current_state(flights: DataFrame) -> DataFrame:
             .select("flight_id", *[f"s.{c}" for c in CANONICAL_COLUMNS if c != "flight_id"]))
 
 
-# Reference SQL (DuckDB, over a view named flight_events) for the operators above.
+# The same results stated as DuckDB SQL over a view named flight_events;
+# the tests compare the jobs with it.
 FLIGHT_DELAY_FLAGS_SQL = """
 WITH d AS (
   SELECT *, CASE WHEN status = 'CANCELLED' OR actual_departure IS NULL THEN 0
@@ -140,7 +141,7 @@ FROM (
 WHERE rn = 1
 """
 
-# The board's processing_time is the wall clock, so the reference leaves it out.
+# The board's processing_time is the wall clock, so this SQL leaves it out.
 FLIGHT_STATUS_BOARD_SQL = """
 SELECT flight_number, airline_code AS airline, origin, destination, scheduled_departure,
   actual_departure, status,

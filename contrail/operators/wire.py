@@ -127,7 +127,7 @@ def session_airline_activity(wire: DataFrame, gap_minutes: int = 30) -> DataFram
                     F.col("count").cast("long").alias("flight_count"))
 
 
-# Reference SQL (DuckDB) for the wire jobs.  DuckDB cannot decode the framed
+# The wire jobs' results stated as DuckDB SQL.  DuckDB cannot decode the framed
 # records, so these read a view named wire_flights holding decoded valid
 # records (the ingest job's output); the checks build that view.
 WIRE_AIRLINE_DELAY_SQL = """

@@ -2,7 +2,7 @@
 
 Every job is a function of ``(spark, folder)`` that reads the tables it
 needs with their declared schemas and returns a lazy DataFrame.  Clock-
-dependent jobs are pinned to ``REFERENCE_NOW`` so reruns agree.
+dependent jobs are pinned to ``PINNED_NOW`` so reruns agree.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from contrail.sources import avro, cdc, topics
 from contrail.sources.tables import read_table
 
 # The pinned clock of the delay and departure-board jobs.
-REFERENCE_NOW = "2025-03-15 12:00:00"
+PINNED_NOW = "2025-03-15 12:00:00"
 # Records before this time form the "before" table of the delay changelog.
 CHANGELOG_CUT = "2025-03-15 00:00:00"
 # Departures planned before this time train the delay model; later ones are scored.
@@ -40,7 +40,7 @@ def _reports(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------- flight status
 
 def flight_delay_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return status.flight_delay_flags(_events(spark, folder), REFERENCE_NOW)
+    return status.flight_delay_flags(_events(spark, folder), PINNED_NOW)
 
 
 def flight_status_board(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,23 +62,23 @@ def flight_current_state(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------- airline delays
 
 def airline_delay_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return delays.airline_delay_performance(_events(spark, folder), REFERENCE_NOW)
+    return delays.airline_delay_performance(_events(spark, folder), PINNED_NOW)
 
 
 def airline_on_time_report(spark: SparkSession, folder: str) -> DataFrame:
-    return delays.airline_on_time_report(_events(spark, folder), REFERENCE_NOW)
+    return delays.airline_on_time_report(_events(spark, folder), PINNED_NOW)
 
 
 def hourly_delay_report(spark: SparkSession, folder: str) -> DataFrame:
-    return delays.hourly_delay_report(_events(spark, folder), REFERENCE_NOW)
+    return delays.hourly_delay_report(_events(spark, folder), PINNED_NOW)
 
 
 def airline_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return delays.airline_daily_trend(_events(spark, folder), now=REFERENCE_NOW)
+    return delays.airline_daily_trend(_events(spark, folder), now=PINNED_NOW)
 
 
 def airline_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return delays.airline_delay_quantiles(_events(spark, folder), now=REFERENCE_NOW)
+    return delays.airline_delay_quantiles(_events(spark, folder), now=PINNED_NOW)
 
 
 def airline_delays_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +128,7 @@ def flight_status_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upcoming_departures(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.upcoming_departures(_dashboard(spark, folder), REFERENCE_NOW)
+    return dashboard.upcoming_departures(_dashboard(spark, folder), PINNED_NOW)
 
 
 def delayed_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +173,7 @@ def profile_key_value_columns(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------- activity over time
 
 def airline_totals_idle_reset(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.airline_totals_idle_reset(_events(spark, folder), now=REFERENCE_NOW)
+    return activity.airline_totals_idle_reset(_events(spark, folder), now=PINNED_NOW)
 
 
 def delay_streak_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,7 +93,8 @@ def product_current(product_cdc: DataFrame) -> DataFrame:
     return current_rows(product_cdc, PRODUCT, "id")
 
 
-# Reference SQL (DuckDB, over a view named product_cdc).
+# The same results stated as DuckDB SQL over a view named product_cdc;
+# the tests compare the jobs with it.
 _PARSED = """
 p AS (
   SELECT CAST(json_extract_string(record_key, '$.id') AS INT) AS key,

@@ -1,4 +1,4 @@
-"""Each job agrees with its reference SQL, on a regular and on an irregular table set."""
+"""Each job agrees with its DuckDB SQL statement, on a regular and on an irregular table set."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from contrail.plans import jobs
 from contrail.sources import cdc, topics
 from tests.compare import check_against_sql, duck, rows_of, same_rows, spark_rows
 
-# job, reference SQL, whether row order is part of the result, columns with no fixed value
+# job, DuckDB SQL, whether row order is part of the result, columns with no fixed value
 CASES = {
     "flight_delay_flags": (jobs.flight_delay_flags, status.FLIGHT_DELAY_FLAGS_SQL, False, ()),
     "flight_status_board": (jobs.flight_status_board, status.FLIGHT_STATUS_BOARD_SQL, False,
@@ -83,7 +83,7 @@ WIRE_CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["medium", "odd"])
-def test_job_matches_reference_sql(spark, request, name, which):
+def test_job_matches_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     job, sql, ordered, drop = CASES[name]
     check_against_sql(job(spark, folder), folder, sql, ordered=ordered, drop=drop)
@@ -97,7 +97,7 @@ def decoded_wire(spark, medium):
 
 
 @pytest.mark.parametrize("name", sorted(WIRE_CASES))
-def test_wire_job_matches_reference_sql(spark, medium, decoded_wire, name):
+def test_wire_job_matches_sql(spark, medium, decoded_wire, name):
     job, sql, ordered = WIRE_CASES[name]
     con = duck(medium)
     con.execute(f"CREATE VIEW wire_flights AS SELECT * FROM read_parquet('{decoded_wire}/*.parquet')")

@@ -37,7 +37,7 @@ def test_encode_fixed_body(spark):
     assert bytes(value) == _frame(avro.SCHEMA_V1, SAMPLE_BODY)
 
 
-def _reference_varint(n: int) -> bytes:
+def _plain_varint(n: int) -> bytes:
     z = ((n << 1) ^ (n >> 63)) & ((1 << 64) - 1)
     out = bytearray()
     while True:
@@ -52,7 +52,7 @@ def test_varints_of_every_size():
               2 ** 63 - 1, 1614556800000]
     for v in values:
         encoded = avro._varint(v)
-        assert encoded == _reference_varint(v)
+        assert encoded == _plain_varint(v)
         assert avro._read_long(encoded, 0) == (v, len(encoded))
 
 

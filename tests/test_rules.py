@@ -96,7 +96,7 @@ def test_sql_functions_agree_with_column_rules(spark, small):
     from contrail.plans import jobs
     register_delay_functions(spark)
     via_sql = jobs.delay_sql_functions(spark, small)
-    via_df = (status.flight_delay_flags(jobs._events(spark, small), jobs.REFERENCE_NOW)
+    via_df = (status.flight_delay_flags(jobs._events(spark, small), jobs.PINNED_NOW)
               .join(status.flight_status_board(jobs._events(spark, small)).select(
                   "event_time", "flight_number", "status_category",
                   F.col("delay_minutes").alias("board_delay_minutes")), ["event_time", "flight_number"]))

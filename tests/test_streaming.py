@@ -15,7 +15,7 @@ from contrail.streaming import jobs as streams
 from contrail.streaming.sinks import KeyedUpsertSink, read_upsert_table
 from tests.compare import same_rows, spark_rows
 
-NOW = jobs.REFERENCE_NOW
+NOW = jobs.PINNED_NOW
 
 
 def chunk_table(folder: str, name: str, dest: str, parts: int, only: range | None = None) -> None:
