@@ -19,11 +19,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--trigger", default="5 seconds", help="micro-batch interval")
     p.add_argument("--max-files-per-trigger", type=int, default=None)
     p.add_argument("--now", default=None, help="pin the clock of delay rules (ISO time, UTC)")
+    p.add_argument("--compact-every", type=int, default=100,
+                   help="fold keyed outputs into a snapshot after this many micro-batches")
     args = p.parse_args(argv)
     spark = build_session(f"contrail-{args.use_case}")
     settings = StreamSettings(args.source, args.output, args.checkpoint,
                               processing_time=args.trigger,
-                              max_files_per_trigger=args.max_files_per_trigger, now=args.now)
+                              max_files_per_trigger=args.max_files_per_trigger, now=args.now,
+                              compact_every=args.compact_every)
     if args.available_now:
         run_to_end(args.use_case, spark, settings)
     else:

@@ -34,10 +34,12 @@ class StreamSettings:
 
     def __init__(self, source: str, output: str, checkpoint: str, available_now: bool = False,
                  processing_time: str | None = "5 seconds", max_files_per_trigger: int | None = None,
-                 now: datetime | str | None = None):
+                 now: datetime | str | None = None, compact_every: int | None = 100):
         self.source, self.output, self.checkpoint = source, output.rstrip("/"), checkpoint.rstrip("/")
         self.available_now, self.processing_time = available_now, processing_time
         self.max_files_per_trigger, self.now = max_files_per_trigger, now
+        # Keyed outputs are folded into a snapshot after every this many micro-batches.
+        self.compact_every = compact_every
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return stream_table(spark, self.source, table, self.max_files_per_trigger)
@@ -60,13 +62,13 @@ def _append_files(s: StreamSettings, df: DataFrame, name: str) -> StreamingQuery
 
 def _upsert(s: StreamSettings, df: DataFrame, name: str, keys: list[str]) -> StreamingQuery:
     return s.writer(df, name, "update").foreachBatch(
-        KeyedUpsertSink(f"{s.output}/{name}", keys)).start()
+        KeyedUpsertSink(f"{s.output}/{name}", keys, s.compact_every)).start()
 
 
 def _latest(s: StreamSettings, df: DataFrame, name: str,
             reduce: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
     return s.writer(df, name, "append").foreachBatch(
-        LatestPerKeySink(f"{s.output}/{name}", reduce)).start()
+        LatestPerKeySink(f"{s.output}/{name}", reduce, s.compact_every)).start()
 
 
 # ------------------------------------------------------- canonical events

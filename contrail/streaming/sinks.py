@@ -48,14 +48,18 @@ class KeyedUpsertSink:
     """``foreachBatch`` sink that upserts rows as JSON key/value records.
 
     Use with ``outputMode("update")``: each micro-batch holds only the keys
-    whose result changed, and only those are written.
+    whose result changed, and only those are written.  With
+    ``compact_every=n`` the folders are folded into a snapshot after every
+    n-th micro-batch.
     """
 
-    def __init__(self, path: str, keys: list[str]):
-        self.path, self.keys = path, keys
+    def __init__(self, path: str, keys: list[str], compact_every: int | None = None):
+        self.path, self.keys, self.compact_every = path, keys, compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         write_batch(upsert_records(batch, self.keys), f"{self.path.rstrip('/')}/batches", batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            compact_upserts(batch.sparkSession, self.path)
 
 
 def _last_value_per_key(records: DataFrame) -> DataFrame:
@@ -112,11 +116,14 @@ class LatestPerKeySink:
     of a read does not grow with the job's history.
     """
 
-    def __init__(self, path: str, reduce: Callable[[DataFrame], DataFrame]):
-        self.path, self.reduce = path.rstrip("/"), reduce
+    def __init__(self, path: str, reduce: Callable[[DataFrame], DataFrame],
+                 compact_every: int | None = None):
+        self.path, self.reduce, self.compact_every = path.rstrip("/"), reduce, compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         write_batch(self.reduce(batch), f"{self.path}/batches", batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession)
 
     def _latest_snapshot(self, spark: SparkSession) -> int | None:
         covered = committed_values(spark, f"{self.path}/snapshots", "upto")

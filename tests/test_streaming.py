@@ -259,3 +259,13 @@ def test_upsert_compaction_keeps_the_table(spark, small, root):
     expected = delays.airline_delays_table(jobs._reports(spark, small))
     got = read_upsert_table(spark, f"{root}/out/airline_delays_table", expected.schema)
     same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_scheduled_compaction(spark, small, root):
+    chunk_table(small, "flight_reports", f"{root}/src", 4)
+    streams.run_to_end("route_analytics_table", spark, settings(root, compact_every=2))
+    snapshots = spark.read.parquet(f"{root}/out/route_analytics_table/snapshots").inputFiles()
+    assert any("/upto=3/" in f for f in snapshots)
+    expected = routes.route_analytics_table(jobs._reports(spark, small))
+    got = read_upsert_table(spark, f"{root}/out/route_analytics_table", expected.schema)
+    same_rows(spark_rows(got), spark_rows(expected))
