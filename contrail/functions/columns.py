@@ -63,3 +63,15 @@ def null_last_key(*cols: Column) -> list[Column]:
     for c in cols:
         parts.extend([c.isNull(), c])
     return parts
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def utc_hour_label(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:00:00`` of an instant in UTC, whatever the session time zone."""
+    hour = F.floor(F.pmod(F.unix_seconds(ts), F.lit(86400)) / F.lit(3600)).cast("int")
+    return F.when(ts.isNotNull(), F.concat(utc_day(ts).cast("string"), F.lit(" "),
+                                          F.lpad(hour.cast("string"), 2, "0"), F.lit(":00:00")))

@@ -13,7 +13,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from contrail.functions.columns import exact_sum, ratio_percent, truncated_mean
+from contrail.functions.columns import (
+    exact_sum, ratio_percent, truncated_mean, utc_day, utc_hour_label)
 from contrail.operators.status import flight_delay_flags
 
 # ---------------------------------------------------------------- canonical
@@ -58,7 +59,7 @@ def hourly_delay_report(flights: DataFrame, now: datetime | str | None = None) -
     """
     flagged = flight_delay_flags(flights, now)
     return (flagged
-            .withColumn("hour_window", F.date_format("scheduled_departure", "yyyy-MM-dd HH:00:00"))
+            .withColumn("hour_window", utc_hour_label(F.col("scheduled_departure")))
             .groupBy("hour_window")
             .agg(F.count(F.lit(1)).alias("total_flights"),
                  exact_sum(F.col("delay_minutes")).alias("_delay"),
@@ -85,7 +86,7 @@ def airline_daily_trend(flights: DataFrame, days: int = 7,
     range frame on the day number, so its cost does not grow with events.
     """
     daily = (_departure_rows(flights, now)
-             .withColumn("day", F.to_date("scheduled_departure"))
+             .withColumn("day", utc_day(F.col("scheduled_departure")))
              .groupBy("airline_code", "day")
              .agg(F.count(F.lit(1)).alias("departures"),
                   exact_sum(F.col("delay_minutes")).alias("_delay")))

@@ -1,7 +1,7 @@
 """Chance that a flight leaves more than 15 minutes late, learnt from past departures.
 
 Features are only what is known before departure: carrier, route, aircraft
-type, and the hour and weekday of the planned departure.  Categorical
+type, and the UTC hour and weekday of the planned departure.  Categorical
 columns are indexed and one-hot encoded, then a logistic regression is fit.
 Training and scoring are Spark ML jobs: the index is a distributed count
 per category and the optimiser aggregates gradients across partitions.
@@ -17,7 +17,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
-from contrail.functions.columns import instant
+from contrail.functions.columns import instant, utc_day
 
 CATEGORICAL = ["airline_code", "origin", "destination", "aircraft_type", "dep_hour", "dep_weekday"]
 
@@ -40,8 +40,9 @@ def features(df: DataFrame) -> DataFrame:
         "flight_id", *[c for c in ("label",) if c in df.columns],
         *[F.coalesce(F.col(c), F.lit("?")).alias(c)
           for c in ("airline_code", "origin", "destination", "aircraft_type")],
-        F.hour("scheduled_departure").cast("string").alias("dep_hour"),
-        F.dayofweek("scheduled_departure").cast("string").alias("dep_weekday"))
+        F.floor(F.pmod(F.unix_seconds("scheduled_departure"), F.lit(86400)) / F.lit(3600))
+        .cast("int").cast("string").alias("dep_hour"),
+        F.dayofweek(utc_day(F.col("scheduled_departure"))).cast("string").alias("dep_weekday"))
 
 
 def delay_pipeline(reg_param: float = 0.01) -> Pipeline:

@@ -154,3 +154,18 @@ def test_rules_match_python_statement(spark, cases):
         category, minutes, signed, on_time = _python_rules(st_value, sched, actual, now)
         assert board[f"N{i}"] == (category, minutes), rows[i]
         assert flags[f"N{i}"] == (signed, on_time), rows[i]
+
+
+
+def test_day_and_hour_jobs_ignore_the_session_zone(spark, small):
+    from contrail.plans import jobs
+    names = ["hourly_delay_report", "airline_daily_trend", "daily_airport_flights_approx"]
+    in_utc = {n: sorted(map(tuple, getattr(jobs, n)(spark, small).collect()), key=str) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        elsewhere = {n: sorted(map(tuple, getattr(jobs, n)(spark, small).collect()), key=str)
+                     for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for n, rows in elsewhere.items():
+        assert rows == in_utc[n], n
