@@ -14,15 +14,18 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions.delay import is_board_delayed
 from contrail.operators import activity, behavior, dashboard, delays, routes, status, wire
 from contrail.sources import avro, cdc
+from contrail.sources.schemas import TABLE_SCHEMAS
 from contrail.sources.tables import stream_table
-from contrail.sources.topics import json_key_field, latest_per_key
+from contrail.sources.topics import (
+    airline_dimension, airport_dimension, json_key_field, latest_per_key)
 from contrail.streaming.sinks import (
-    ChangelogSink, KeyedUpsertSink, LatestPerKeySink, SnapshotSink, write_batch)
+    ChangelogSink, KeyedUpsertSink, LatestPerKeySink, SnapshotSink, read_upsert_table, write_batch)
 from contrail.streaming.state import delay_alerts_once, idle_reset_totals
 
 CANONICAL_WATERMARK = "30 seconds"
@@ -170,32 +173,97 @@ def _latest_record_per_key(field: str) -> Callable[[DataFrame], DataFrame]:
     return reduce
 
 
-def flight_status_dashboard(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
-    """Three stateless streams: latest report per flight and latest record per dimension code.
+class DashboardPublisher:
+    """``foreachBatch`` step that keeps the dashboard as keyed JSON upserts by ``flightId``.
 
-    The dashboard itself is joined when read (``dashboard_snapshot``), so a
-    dimension record that arrives later also corrects flights seen earlier.
+    Each micro-batch holds report records and airline and airport records
+    (one stream, so the three inputs are applied in one order).  It updates
+    the latest report per flight and the latest record per dimension code,
+    then republishes every flight whose row may have changed: flights in the
+    batch, and flights whose airline or airport record changed, so a
+    dimension record that arrives later corrects flights already written.
+    Every write of micro-batch *b* replaces an earlier attempt at *b*.
     """
-    return [
-        _latest(s, s.read(spark, "flight_reports"), "dashboard_flights", dashboard.latest_reports),
-        _latest(s, s.read(spark, "airline_log"), "dashboard_airlines",
-                _latest_record_per_key("airlineCode")),
-        _latest(s, s.read(spark, "airport_log"), "dashboard_airports",
-                _latest_record_per_key("airportCode")),
-    ]
+
+    def __init__(self, output: str, now: datetime | str | None = None,
+                 compact_every: int | None = None):
+        out = output.rstrip("/")
+        self.flights = LatestPerKeySink(f"{out}/dashboard_flights", dashboard.latest_reports,
+                                        compact_every)
+        self.airlines = LatestPerKeySink(f"{out}/dashboard_airlines",
+                                         _latest_record_per_key("airlineCode"), compact_every)
+        self.airports = LatestPerKeySink(f"{out}/dashboard_airports",
+                                         _latest_record_per_key("airportCode"), compact_every)
+        self.table = KeyedUpsertSink(f"{out}/flight_status_dashboard", ["flightId"], compact_every)
+        self.now = now
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            reports = batch.where(F.col("_source") == "report").select(*REPORT_FIELDS)
+            airline_log = batch.where(F.col("_source") == "airline").select(*LOG_FIELDS)
+            airport_log = batch.where(F.col("_source") == "airport").select(*LOG_FIELDS)
+            self.flights(reports, batch_id)
+            self.airlines(airline_log, batch_id)
+            self.airports(airport_log, batch_id)
+            flights = self.flights.read(spark)
+            airline_codes = airline_log.select(json_key_field("airlineCode").alias("code"))
+            airport_codes = airport_log.select(json_key_field("airportCode").alias("code"))
+            touched = (reports.select("flightId")
+                       .unionByName(flights.join(airline_codes, flights.airline == airline_codes.code,
+                                                 "left_semi").select("flightId"))
+                       .unionByName(flights.join(airport_codes, flights.origin == airport_codes.code,
+                                                 "left_semi").select("flightId"))
+                       .unionByName(flights.join(airport_codes,
+                                                 flights.destination == airport_codes.code,
+                                                 "left_semi").select("flightId"))
+                       .distinct())
+            changed = flights.join(touched, "flightId", "left_semi")
+            rows = dashboard.flight_enrichment(
+                changed, airline_dimension(self.airlines.read(spark)),
+                airport_dimension(self.airports.read(spark)), self.now)
+            self.table(rows, batch_id)
+        finally:
+            batch.unpersist()
+
+
+REPORT_FIELDS = [f.name for f in TABLE_SCHEMAS["flight_reports"].fields]
+LOG_FIELDS = [f.name for f in TABLE_SCHEMAS["airline_log"].fields]
+
+
+def flight_status_dashboard(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
+    """One stream of report records and both dimension topics, kept as the dashboard table."""
+    tagged = [s.read(spark, "flight_reports").withColumn("_source", F.lit("report")),
+              s.read(spark, "airline_log").withColumn("_source", F.lit("airline")),
+              s.read(spark, "airport_log").withColumn("_source", F.lit("airport"))]
+    merged = tagged[0].unionByName(tagged[1], allowMissingColumns=True).unionByName(
+        tagged[2], allowMissingColumns=True)
+    publisher = DashboardPublisher(s.output, s.now, s.compact_every)
+    return [s.writer(merged, "flight_status_dashboard", "append").foreachBatch(publisher).start()]
+
+
+def dashboard_table(spark: SparkSession, output: str) -> DataFrame:
+    """The dashboard as published: last upsert per flight, parsed."""
+    schema = T.StructType([
+        T.StructField("flightId", T.StringType()), T.StructField("airline", T.StringType()),
+        T.StructField("airlineName", T.StringType()), T.StructField("flightNumber", T.StringType()),
+        T.StructField("origin", T.StringType()), T.StructField("originCity", T.StringType()),
+        T.StructField("destination", T.StringType()),
+        T.StructField("destinationCity", T.StringType()), T.StructField("status", T.StringType()),
+        T.StructField("departureTime", T.TimestampType()),
+        T.StructField("arrivalTime", T.TimestampType()),
+        T.StructField("delayMinutes", T.IntegerType()),
+        T.StructField("updateTime", T.TimestampType())])
+    return read_upsert_table(spark, f"{output.rstrip('/')}/flight_status_dashboard", schema)
 
 
 def dashboard_snapshot(spark: SparkSession, output: str, now: datetime | str | None = None) -> DataFrame:
-    """The current dashboard from the three streams' outputs."""
-    out = output.rstrip("/")
-    flights = LatestPerKeySink(f"{out}/dashboard_flights", dashboard.latest_reports).read(spark)
-    airlines = LatestPerKeySink(f"{out}/dashboard_airlines",
-                                _latest_record_per_key("airlineCode")).read(spark)
-    airports = LatestPerKeySink(f"{out}/dashboard_airports",
-                                _latest_record_per_key("airportCode")).read(spark)
-    from contrail.sources.topics import airline_dimension, airport_dimension
-    return dashboard.flight_enrichment(flights, airline_dimension(airlines),
-                                       airport_dimension(airports), now)
+    """The current dashboard joined afresh from the three latest-per-key stores."""
+    publisher = DashboardPublisher(output, now)
+    return dashboard.flight_enrichment(
+        publisher.flights.read(spark), airline_dimension(publisher.airlines.read(spark)),
+        airport_dimension(publisher.airports.read(spark)), now)
 
 
 # ------------------------------------------------------------ other feeds

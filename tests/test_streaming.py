@@ -95,9 +95,23 @@ def test_dashboard_stream_matches_batch(spark, small, root):
     for name in ("flight_reports", "airline_log", "airport_log"):
         chunk_table(small, name, f"{root}/src", 2)
     streams.run_to_end("flight_status_dashboard", spark, settings(root))
+    expected = spark_rows(jobs.flight_status_dashboard(spark, small).drop("updateTime"))
     got = streams.dashboard_snapshot(spark, f"{root}/out", NOW)
-    expected = jobs.flight_status_dashboard(spark, small)
-    same_rows(spark_rows(got.drop("updateTime")), spark_rows(expected.drop("updateTime")))
+    same_rows(spark_rows(got.drop("updateTime")), expected)
+    published = streams.dashboard_table(spark, f"{root}/out")
+    same_rows(spark_rows(published.drop("updateTime")), expected)
+
+
+def test_dashboard_corrects_flights_when_a_dimension_arrives_late(spark, small, root):
+    chunk_table(small, "flight_reports", f"{root}/src", 1)
+    streams.run_to_end("flight_status_dashboard", spark, settings(root))
+    before = streams.dashboard_table(spark, f"{root}/out")
+    assert before.where(F.col("airlineName").isNotNull()).count() == 0
+    for name in ("airline_log", "airport_log"):
+        chunk_table(small, name, f"{root}/src", 1)
+    streams.run_to_end("flight_status_dashboard", spark, settings(root))
+    expected = spark_rows(jobs.flight_status_dashboard(spark, small).drop("updateTime"))
+    same_rows(spark_rows(streams.dashboard_table(spark, f"{root}/out").drop("updateTime")), expected)
 
 
 def test_latest_state_streams(spark, small, root):
