@@ -1,0 +1,66 @@
+"""Invariants of the synthetic flight generator."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from contrail.sources import avro, synthetic
+
+NOW = "2025-03-01 00:00:00"
+
+
+def test_rows_do_not_depend_on_partitioning(spark):
+    a = synthetic.synthetic_flights(spark, 5000, seed=7, now=NOW, partitions=1)
+    b = synthetic.synthetic_flights(spark, 5000, seed=7, now=NOW, partitions=13)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = synthetic.synthetic_flights(spark, 5000, seed=8, now=NOW)
+    assert a.exceptAll(c).count() > 4000
+
+
+def test_value_rules(spark):
+    f = synthetic.synthetic_flights(spark, 20000, seed=3, now=NOW)
+    rows = f.agg(
+        F.count_if(F.col("origin") == F.col("destination")).alias("same_ends"),
+        F.count_if(~F.col("origin").isin(synthetic.AIRPORTS)).alias("bad_airport"),
+        F.count_if(~F.col("airline").isin(synthetic.AIRLINES)).alias("bad_airline"),
+        F.avg(F.col("actualDeparture").isNotNull().cast("double")).alias("departed"),
+        F.min((F.col("actualDeparture") - F.col("scheduledDeparture")) / 60000).alias("min_off"),
+        F.max((F.col("actualDeparture") - F.col("scheduledDeparture")) / 60000).alias("max_off"),
+        F.max((F.col("scheduledDeparture") - F.unix_millis(F.col("event_time"))) / 3600000).alias("max_h"),
+        F.count_if(F.col("actualDeparture").isNull()
+                   & ~F.col("status").isin("SCHEDULED", "CANCELLED")).alias("bad_undeparted"),
+        F.count_if(F.col("actualDeparture").isNotNull()
+                   & ~F.col("status").isin(synthetic.DEPARTED_STATUSES)).alias("bad_departed"),
+    ).first()
+    assert rows.same_ends == rows.bad_airport == rows.bad_airline == 0
+    assert rows.bad_undeparted == rows.bad_departed == 0
+    assert 0.68 < rows.departed < 0.72
+    assert (rows.min_off, rows.max_off, rows.max_h) == (-15, 44, 47)
+    assert f.limit(100).select("flightNumber").distinct().count() > 80
+
+
+def test_generated_flights_publish_and_decode(spark):
+    f = synthetic.synthetic_flights(spark, 2000, seed=11, now=NOW)
+    names = [n for n, _ in avro.FLIGHT_V1_FIELDS]
+    topic = avro.publish_keyed(f, "flightNumber", avro.FLIGHT_V1_FIELDS, names, avro.SCHEMA_V1,
+                               "event_time")
+    framed = topic.select("record_key", "record_value", F.lit("flights").alias("topic_name"),
+                          F.lit(0).alias("partition_id"),
+                          F.monotonically_increasing_id().alias("record_offset"), "record_time",
+                          F.lit(0).alias("timestamp_type"))
+    decoded = avro.flight_topic_ingest(framed).select(*names)
+    assert decoded.exceptAll(f.select(*names)).count() == 0
+    assert decoded.count() == 2000
+
+
+def test_stream_produces_flights(spark, scratch):
+    stream = synthetic.synthetic_flight_stream(spark, rows_per_second=50, seed=5)
+    q = (stream.writeStream.format("parquet").option("path", f"{scratch}/out")
+         .option("checkpointLocation", f"{scratch}/ckpt").trigger(processingTime="1 second").start())
+    try:
+        q.awaitTermination(6)
+    finally:
+        q.stop()
+    out = spark.read.parquet(f"{scratch}/out")
+    assert out.count() > 0
+    assert out.where(F.col("origin") == F.col("destination")).count() == 0
