@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from contrail.functions.columns import exact_sum, ratio_percent, truncated_mean
 from contrail.operators.activity import gap_sessions
+from contrail.sources.avro import FLIGHT_TOPIC_DECODED_CTES
 
 
 def _flight_id() -> Column:
@@ -127,17 +128,18 @@ def session_airline_activity(wire: DataFrame, gap_minutes: int = 30) -> DataFram
                     F.col("count").cast("long").alias("flight_count"))
 
 
-# The wire jobs' results stated as DuckDB SQL.  DuckDB cannot decode the framed
-# records, so these read a view named wire_flights holding decoded valid
-# records (the ingest job's output); the checks build that view.
-WIRE_AIRLINE_DELAY_SQL = """
+# The wire jobs' results stated as DuckDB SQL over a view named flight_topic;
+# the records are decoded in SQL by the CTEs beside the Spark decoder, which
+# end with a wire_flights view of valid records.  The tests compare the jobs
+# with these.
+WIRE_AIRLINE_DELAY_SQL = FLIGHT_TOPIC_DECODED_CTES + """
 SELECT airline, (sum(actualDeparture - scheduledDeparture) // count(*))::BIGINT AS avgDelay,
   max(actualDeparture - scheduledDeparture)::BIGINT AS maxDelay,
   count(airline)::BIGINT AS flightCount
 FROM wire_flights WHERE actualDeparture IS NOT NULL GROUP BY airline
 """
 
-WIRE_AIRLINE_DELAY_RANKING_SQL = """
+WIRE_AIRLINE_DELAY_RANKING_SQL = FLIGHT_TOPIC_DECODED_CTES + """
 SELECT airline, (sum(actualDeparture - scheduledDeparture) // count(*))::BIGINT AS avg_delay_millis,
   count(*)::BIGINT AS total_flights,
   count(*) FILTER (WHERE actualDeparture > scheduledDeparture)::BIGINT AS delayed_flights,
@@ -147,18 +149,18 @@ FROM wire_flights WHERE actualDeparture IS NOT NULL GROUP BY airline
 ORDER BY avg_delay_millis DESC, airline
 """
 
-WIRE_ROUTE_COUNTS_SQL = """
+WIRE_ROUTE_COUNTS_SQL = FLIGHT_TOPIC_DECODED_CTES + """
 SELECT origin, destination, count(origin)::BIGINT AS flight_count FROM wire_flights
 GROUP BY origin, destination ORDER BY flight_count DESC, origin NULLS LAST, destination NULLS LAST
 """
 
-WIRE_AIRLINE_ROUTES_SQL = """
+WIRE_AIRLINE_ROUTES_SQL = FLIGHT_TOPIC_DECODED_CTES + """
 SELECT airline, origin, destination, count(airline)::BIGINT AS flight_count FROM wire_flights
 GROUP BY airline, origin, destination
 ORDER BY airline NULLS LAST, flight_count DESC, origin NULLS LAST, destination NULLS LAST
 """
 
-WIRE_HOURLY_AIRLINE_DELAY_SQL = """
+WIRE_HOURLY_AIRLINE_DELAY_SQL = FLIGHT_TOPIC_DECODED_CTES + """
 SELECT airline, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
   time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end,
   (sum(actualDeparture - scheduledDeparture) // count(*))::BIGINT AS avg_delay,
@@ -166,8 +168,8 @@ SELECT airline, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
 FROM wire_flights WHERE actualDeparture IS NOT NULL GROUP BY 1, 2
 """
 
-SLIDING_AIRLINE_DELAY_SQL = """
-WITH w AS (
+SLIDING_AIRLINE_DELAY_SQL = FLIGHT_TOPIC_DECODED_CTES + """,
+w AS (
   SELECT f.*, time_bucket(INTERVAL 15 MINUTE, event_time) - k * INTERVAL 15 MINUTE AS window_start
   FROM wire_flights f, range(4) t(k) WHERE actualDeparture IS NOT NULL)
 SELECT airline, window_start, window_start + INTERVAL 1 HOUR AS window_end,
@@ -176,7 +178,7 @@ SELECT airline, window_start, window_start + INTERVAL 1 HOUR AS window_end,
 FROM w GROUP BY 1, 2
 """
 
-ORIGIN_CONGESTION_HOURLY_SQL = """
+ORIGIN_CONGESTION_HOURLY_SQL = FLIGHT_TOPIC_DECODED_CTES + """
 SELECT origin, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
   time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end,
   count(*)::BIGINT AS departure_count,
@@ -186,8 +188,8 @@ SELECT origin, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
 FROM wire_flights WHERE actualDeparture IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 5
 """
 
-SESSION_AIRLINE_ACTIVITY_SQL = """
-WITH o AS (
+SESSION_AIRLINE_ACTIVITY_SQL = FLIGHT_TOPIC_DECODED_CTES + """,
+o AS (
   SELECT airline, event_time,
     CASE WHEN lag(event_time) OVER (PARTITION BY airline ORDER BY event_time) IS NULL
       OR event_time - lag(event_time) OVER (PARTITION BY airline ORDER BY event_time)
@@ -201,7 +203,7 @@ SELECT airline, min(event_time) AS session_start,
 FROM n GROUP BY airline, sid
 """
 
-WIRE_TO_CANONICAL_SQL = """
+WIRE_TO_CANONICAL_SQL = FLIGHT_TOPIC_DECODED_CTES + """
 SELECT flightNumber || '-' || CAST(scheduledDeparture AS VARCHAR) AS flight_id,
   flightNumber AS flight_number, airline AS airline_code, origin, destination,
   make_timestamptz(scheduledDeparture * 1000) AS scheduled_departure,
@@ -210,7 +212,7 @@ SELECT flightNumber || '-' || CAST(scheduledDeparture AS VARCHAR) AS flight_id,
 FROM wire_flights
 """
 
-WIRE_TO_REPORT_SQL = """
+WIRE_TO_REPORT_SQL = FLIGHT_TOPIC_DECODED_CTES + """
 SELECT flightNumber || '-' || CAST(scheduledDeparture AS VARCHAR) AS flightId, origin, destination,
   make_timestamptz(scheduledDeparture * 1000) AS departureTime, NULL::TIMESTAMPTZ AS arrivalTime,
   airline, flightNumber, aircraft, status,

@@ -372,3 +372,124 @@ def flights_to_avro(flights: DataFrame) -> DataFrame:
 def avro_rejects(flights: DataFrame) -> DataFrame:
     """Events that cannot be published as v1 records because a required field is null."""
     return flights.where(~has_required_fields())
+
+
+# ------------------------------------------------------------- DuckDB statement
+# The decode of the framed flight topic stated as DuckDB SQL, so the Spark
+# decoder can be compared with an independent one.  A recursive walk reads
+# one field per step from the record's hex digits: a zig-zag varint (length
+# prefix, long, int or union branch) and, for strings, the UTF-8 bytes after
+# it.  A branch of 0 skips the step that follows.  ``FLIGHT_TOPIC_DECODED_CTES``
+# ends with a ``decoded`` view: one row per record with its outcome and fields.
+
+_DUCK_STEPS = {
+    SCHEMA_V1: ["string", "string", "string", "string", "long", "branch", "long", "string"],
+    SCHEMA_V2: ["string", "string", "string", "string", "long", "branch", "long", "string",
+                "string", "branch", "string", "int"],
+}
+_DUCK_STEP_ROWS = ", ".join(f"({sid}, {i}, '{kind}')" for sid, kinds in _DUCK_STEPS.items()
+                            for i, kind in enumerate(kinds))
+
+
+def _duck_byte(k: int) -> str:
+    return (f"(CASE WHEN w.pos + {k} < w.n "
+            f"THEN ('0x' || substr(w.h, 2 * (w.pos + {k}) + 1, 2))::INTEGER END)")
+
+
+_DUCK_VARINT_SIZE = "CASE " + " ".join(
+    f"WHEN {_duck_byte(k)} < 128 THEN {k + 1}" for k in range(10)) + " END"
+_DUCK_VARINT_BITS = " + ".join(
+    f"(CASE WHEN a.size > {k} THEN ({_duck_byte(k)} & 127)::HUGEINT << {7 * k} ELSE 0 END)"
+    for k in range(10))
+
+FLIGHT_TOPIC_DECODED_CTES = f"""
+WITH RECURSIVE steps(sid, step, kind) AS (VALUES {_DUCK_STEP_ROWS}),
+src AS (
+  SELECT partition_id, record_offset, record_time, record_value, hex(record_value) AS h,
+    octet_length(record_value) AS n,
+    CASE WHEN octet_length(record_value) >= 5
+         THEN ('0x' || substr(hex(record_value), 3, 8))::BIGINT END AS sid
+  FROM flight_topic),
+walk(partition_id, record_offset, sid, h, n, step, pos, ok, skip, sval, lval) AS (
+  SELECT DISTINCT partition_id, record_offset, sid, h, n, -1, 5, TRUE, FALSE,
+    NULL::VARCHAR, NULL::BIGINT
+  FROM src WHERE record_value IS NOT NULL AND n >= 5 AND substr(h, 1, 2) = '00'
+    AND sid IN ({SCHEMA_V1}, {SCHEMA_V2})
+  UNION ALL
+  SELECT w.partition_id, w.record_offset, w.sid, w.h, w.n, s.step,
+    CASE WHEN w.skip THEN w.pos WHEN s.kind = 'string' THEN w.pos + a.size + v.value::BIGINT
+         ELSE w.pos + a.size END,
+    CASE WHEN w.skip THEN TRUE
+         WHEN a.size IS NULL THEN FALSE
+         WHEN s.kind = 'string' THEN v.value >= 0 AND w.pos + a.size + v.value <= w.n
+         WHEN s.kind = 'branch' THEN v.value IN (0, 1)
+         WHEN s.kind = 'int' THEN a.size <= 5 AND v.value BETWEEN -2147483648 AND 2147483647
+         ELSE TRUE END,
+    NOT w.skip AND s.kind = 'branch' AND v.value = 0,
+    CASE WHEN NOT w.skip AND s.kind = 'string' AND v.value >= 0 AND w.pos + a.size + v.value <= w.n
+         THEN coalesce(try(decode(unhex(substr(w.h, 2 * (w.pos + a.size) + 1,
+                                               2 * v.value::BIGINT)))), '') END,
+    CASE WHEN NOT w.skip AND s.kind IN ('long', 'int') THEN v.value::BIGINT END
+  FROM walk w JOIN steps s ON s.sid = w.sid AND s.step = w.step + 1,
+    LATERAL (SELECT {_DUCK_VARINT_SIZE} AS size) a,
+    LATERAL (SELECT xor(z >> 1, -(z & 1)) AS value FROM (SELECT ({_DUCK_VARINT_BITS}) AS z)) v
+  WHERE w.ok),
+last_step AS (SELECT sid, max(step) AS last FROM steps GROUP BY sid),
+done AS (
+  SELECT DISTINCT w.partition_id, w.record_offset FROM walk w JOIN last_step l ON l.sid = w.sid
+  WHERE w.step = l.last AND w.ok AND w.pos = w.n),
+fields AS (
+  SELECT partition_id, record_offset,
+    max(sval) FILTER (WHERE step = 0) AS flightNumber, max(sval) FILTER (WHERE step = 1) AS airline,
+    max(sval) FILTER (WHERE step = 2) AS origin, max(sval) FILTER (WHERE step = 3) AS destination,
+    max(lval) FILTER (WHERE step = 4) AS scheduledDeparture,
+    max(lval) FILTER (WHERE step = 6) AS actualDeparture, max(sval) FILTER (WHERE step = 7) AS status,
+    max(sval) FILTER (WHERE step = 8) AS aircraft, max(sval) FILTER (WHERE step = 10) AS gate,
+    max(lval) FILTER (WHERE step = 11)::INTEGER AS seatCapacity
+  FROM walk WHERE step >= 0 GROUP BY partition_id, record_offset),
+decoded AS (
+  SELECT src.partition_id, src.record_offset, src.record_time, src.record_value,
+    CASE WHEN src.record_value IS NULL THEN 'null_value'
+         WHEN src.n < 5 OR substr(src.h, 1, 2) <> '00' THEN 'not_framed'
+         WHEN src.sid NOT IN ({SCHEMA_V1}, {SCHEMA_V2}) THEN 'unknown_schema'
+         WHEN d.record_offset IS NULL THEN 'bad_body'
+         WHEN src.sid = {SCHEMA_V1} THEN 'valid_v1' ELSE 'valid_v2' END AS outcome,
+    src.sid::INTEGER AS schema_id, f.flightNumber, f.airline, f.origin, f.destination,
+    f.scheduledDeparture, f.actualDeparture, f.status, f.aircraft, f.gate, f.seatCapacity
+  FROM src
+  LEFT JOIN done d ON d.partition_id = src.partition_id AND d.record_offset = src.record_offset
+  LEFT JOIN fields f ON f.partition_id = src.partition_id AND f.record_offset = src.record_offset
+    AND d.record_offset IS NOT NULL),
+wire_flights AS (
+  SELECT schema_id, flightNumber, airline, origin, destination, scheduledDeparture, actualDeparture,
+    status, aircraft, gate, seatCapacity, partition_id, record_offset, record_time AS event_time
+  FROM decoded WHERE outcome IN ('valid_v1', 'valid_v2'))
+"""
+
+FLIGHT_TOPIC_INGEST_SQL = FLIGHT_TOPIC_DECODED_CTES + "SELECT * FROM wire_flights"
+
+FLIGHT_TOPIC_VALIDATION_REPORT_SQL = FLIGHT_TOPIC_DECODED_CTES + """
+SELECT partition_id, outcome, count(*)::BIGINT AS records, min(record_offset) AS first_offset,
+  max(record_offset) AS last_offset
+FROM decoded GROUP BY partition_id, outcome
+"""
+
+FLIGHT_TOPIC_QUARANTINE_SQL = FLIGHT_TOPIC_DECODED_CTES + """
+SELECT partition_id, record_offset, record_time, outcome AS reason, record_value
+FROM decoded WHERE outcome NOT IN ('valid_v1', 'valid_v2')
+"""
+
+FLIGHTS_AS_V1_SQL = FLIGHT_TOPIC_DECODED_CTES + """
+SELECT flightNumber, airline, origin, destination, scheduledDeparture, actualDeparture, status,
+  partition_id, record_offset
+FROM wire_flights
+"""
+
+FLIGHTS_AS_V2_SQL = FLIGHT_TOPIC_DECODED_CTES + f"""
+SELECT flightNumber, airline, origin, destination, scheduledDeparture, actualDeparture, status,
+  CASE WHEN schema_id = {SCHEMA_V1} THEN 'Unknown' ELSE aircraft END AS aircraft,
+  CASE WHEN schema_id = {SCHEMA_V1} THEN NULL ELSE gate END AS gate,
+  CASE WHEN schema_id = {SCHEMA_V1} THEN 0 ELSE seatCapacity END AS seatCapacity,
+  partition_id, record_offset
+FROM wire_flights
+"""

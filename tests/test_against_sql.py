@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
-
 import pytest
 
 from contrail.operators import activity, behavior, changelog, dashboard, delays, routes, status, wire
 from contrail.plans import jobs
-from contrail.sources import cdc, topics
-from tests.compare import check_against_sql, duck, rows_of, same_rows, spark_rows
+from contrail.sources import avro, cdc, topics
+from tests.compare import check_against_sql
 
 # job, DuckDB SQL, whether row order is part of the result, columns with no fixed value
 CASES = {
@@ -62,8 +60,14 @@ CASES = {
                                 False, ()),
 }
 
-# Jobs over the decoded wire topic: DuckDB reads the decoded valid records.
+# Jobs over the framed wire topic; their SQL decodes the records in DuckDB.
 WIRE_CASES = {
+    "flight_topic_ingest": (jobs.flight_topic_ingest, avro.FLIGHT_TOPIC_INGEST_SQL, False),
+    "flight_topic_validation_report": (jobs.flight_topic_validation_report,
+                                       avro.FLIGHT_TOPIC_VALIDATION_REPORT_SQL, False),
+    "flight_topic_quarantine": (jobs.flight_topic_quarantine, avro.FLIGHT_TOPIC_QUARANTINE_SQL, False),
+    "flights_as_v1": (jobs.flights_as_v1, avro.FLIGHTS_AS_V1_SQL, False),
+    "flights_as_v2": (jobs.flights_as_v2, avro.FLIGHTS_AS_V2_SQL, False),
     "wire_airline_delay": (jobs.wire_airline_delay, wire.WIRE_AIRLINE_DELAY_SQL, False),
     "wire_airline_delay_ranking": (jobs.wire_airline_delay_ranking,
                                    wire.WIRE_AIRLINE_DELAY_RANKING_SQL, True),
@@ -80,7 +84,6 @@ WIRE_CASES = {
     "wire_to_report": (jobs.wire_to_report, wire.WIRE_TO_REPORT_SQL, False),
 }
 
-
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["medium", "odd"])
 def test_job_matches_sql(spark, request, name, which):
@@ -89,17 +92,9 @@ def test_job_matches_sql(spark, request, name, which):
     check_against_sql(job(spark, folder), folder, sql, ordered=ordered, drop=drop)
 
 
-@pytest.fixture(scope="module")
-def decoded_wire(spark, medium):
-    out = tempfile.mkdtemp(prefix="contrail-wire-") + "/wire"
-    jobs.flight_topic_ingest(spark, medium).write.parquet(out)
-    return out
-
-
 @pytest.mark.parametrize("name", sorted(WIRE_CASES))
-def test_wire_job_matches_sql(spark, medium, decoded_wire, name):
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_wire_job_matches_sql(spark, request, name, which):
+    folder = request.getfixturevalue(which)
     job, sql, ordered = WIRE_CASES[name]
-    con = duck(medium)
-    con.execute(f"CREATE VIEW wire_flights AS SELECT * FROM read_parquet('{decoded_wire}/*.parquet')")
-    expected = rows_of(con.execute(sql).fetchall())
-    same_rows(spark_rows(job(spark, medium)), expected, ordered=ordered)
+    check_against_sql(job(spark, folder), folder, sql, ordered=ordered)
