@@ -1,11 +1,16 @@
-"""Running totals that are forgotten after an idle period (processing-time expiry).
-
-The event-time form of this job is a batch operator
-(``operators.activity.airline_totals_idle_reset``).  This is the streaming
-form: totals per key live in Spark's state store and a processing-time
-timeout clears a key that received nothing for ``idle``; its next event
-starts again from zero.  The per-group function is small pandas code that
-only folds one micro-batch's rows into one state tuple.
+"""Stateful streaming steps written as small pandas functions over Spark's state store.
+
+* Running totals that are forgotten after an idle period: totals per key
+  live in state and a processing-time timeout clears a key that received
+  nothing for ``idle``; its next event starts again from zero.  (The
+  event-time form is the batch operator
+  ``operators.activity.airline_totals_idle_reset``.)
+* Delay alerts held until the watermark: each flight's earliest DELAYED row
+  waits in state until no earlier one can arrive, is emitted once, and the
+  flight stays marked so it is never alerted again.
+
+The per-group functions only fold one micro-batch's rows into one state
+tuple; Spark partitions the keys and keeps the state in its checkpoint.
 """
 
 from __future__ import annotations
