@@ -26,7 +26,8 @@ from contrail.sources.topics import (
     airline_dimension, airport_dimension, json_key_field, latest_per_key)
 from contrail.streaming.sinks import (
     ChangelogSink, KeyedUpsertSink, LatestPerKeySink, SnapshotSink, read_upsert_table, write_batch)
-from contrail.streaming.state import delay_alerts_once, idle_reset_totals
+from contrail.streaming.state import (
+    delay_alerts_once, idle_reset_totals, idle_reset_totals_event_time)
 
 CANONICAL_WATERMARK = "30 seconds"
 WIRE_WATERMARK = "5 seconds"
@@ -137,6 +138,13 @@ def airline_totals_idle_reset(spark: SparkSession, s: StreamSettings,
                     ["airline_code"])]
 
 
+def airline_totals_idle_reset_event_time(spark: SparkSession, s: StreamSettings,
+                                         idle_minutes: int = 60) -> list[StreamingQuery]:
+    events = s.read(spark, "flight_events")
+    return [_upsert(s, idle_reset_totals_event_time(events, idle_minutes, s.now, CANONICAL_WATERMARK),
+                    "airline_totals_idle_reset_event_time", ["airline_code"])]
+
+
 def flights_to_avro(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
     events = s.read(spark, "flight_events")
 
@@ -341,6 +349,7 @@ USE_CASES: dict[str, Callable[[SparkSession, StreamSettings], list[StreamingQuer
     "delay_alerts": delay_alerts,
     "late_row_hourly_counts": late_row_hourly_counts,
     "airline_totals_idle_reset": airline_totals_idle_reset,
+    "airline_totals_idle_reset_event_time": airline_totals_idle_reset_event_time,
     "flights_to_avro": flights_to_avro,
     "airline_delays_table": airline_delays_table,
     "route_analytics_table": route_analytics_table,

@@ -118,3 +118,56 @@ def delay_alerts_once(delayed: DataFrame) -> DataFrame:
     return delayed.groupBy("flight_id").applyInPandasWithState(
         _hold_until_watermark, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
+
+
+# ------------------------------------------- idle reset in event time
+
+EVENT_TIME_STATE_SCHEMA = ("segment_start timestamp, last_event_time timestamp, event_count long, "
+                           "total long, pending_times array<timestamp>, pending_delays array<long>")
+
+
+def _fold_in_event_time(idle_ms: int):
+    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        start = last = None
+        count = total = 0
+        pending: list[tuple] = []
+        if state.exists:
+            start, last, count, total, times, delays = state.get
+            pending = list(zip(times or [], delays or []))
+        for pdf in batches:
+            pending.extend(zip(pdf["event_time"], pdf["delay_minutes"]))
+        watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
+        ready = sorted((pd.Timestamp(t), int(d)) for t, d in pending if pd.Timestamp(t) <= watermark)
+        waiting = [(t, d) for t, d in pending if pd.Timestamp(t) > watermark]
+        changed = False
+        for t, d in ready:
+            if last is None or (t - pd.Timestamp(last)).total_seconds() * 1000 > idle_ms:
+                start, count, total = t, 0, 0
+            count, total, changed = count + 1, total + d, True
+            last = t if last is None or t > pd.Timestamp(last) else last
+        state.update((start, last, count, total, [t for t, _ in waiting], [d for _, d in waiting]))
+        if waiting:
+            earliest = min(pd.Timestamp(t) for t, _ in waiting)
+            state.setTimeoutTimestamp(int(earliest.timestamp() * 1000))
+        if changed:
+            yield pd.DataFrame({"airline_code": [key[0]], "segment_start": [start],
+                                "last_event_time": [last], "event_count": [count],
+                                "total_delay_minutes": [total]})
+    return fold
+
+
+def idle_reset_totals_event_time(events: DataFrame, idle_minutes: int = 60, now=None,
+                                 delay: str = "30 seconds") -> DataFrame:
+    """Streaming per-airline totals of the segment since the last idle gap, in event time.
+
+    Each airline's rows wait in state until the watermark passes them and are
+    then folded in event-time order, so the totals equal the batch operator's
+    over the rows the stream keeps; only rows within the watermark delay are
+    ever buffered.
+    """
+    flagged = (flight_delay_flags(events.withWatermark("event_time", delay)
+                                  .where(F.col("airline_code").isNotNull()), now)
+               .select("airline_code", "event_time", "delay_minutes"))
+    return flagged.groupBy("airline_code").applyInPandasWithState(
+        _fold_in_event_time(idle_minutes * 60 * 1000), TOTALS_SCHEMA, EVENT_TIME_STATE_SCHEMA,
+        "update", GroupStateTimeout.EventTimeTimeout)

@@ -283,3 +283,21 @@ def test_scheduled_compaction(spark, small, root):
     expected = routes.route_analytics_table(jobs._reports(spark, small))
     got = read_upsert_table(spark, f"{root}/out/route_analytics_table", expected.schema)
     same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_event_time_idle_totals_equal_batch_on_kept_rows(spark, small, root):
+    from contrail.operators.activity import airline_totals_idle_reset
+    from contrail.streaming.state import TOTALS_SCHEMA
+    from pyspark.sql.types import _parse_datatype_string
+    chunk_table(small, "flight_events", f"{root}/src", 3)
+    streams.run_to_end("airline_totals_idle_reset_event_time", spark, settings(root))
+    got = read_upsert_table(spark, f"{root}/out/airline_totals_idle_reset_event_time",
+                            _parse_datatype_string(TOTALS_SCHEMA))
+    table = pq.read_table(os.path.join(small, "flight_events.parquet")).to_pandas()
+    table["_pos"] = range(len(table))
+    with_airline = table[table["airline_code"].notna()]
+    kept, watermark = _on_time_rows(with_airline, len(table), 3, 30)
+    kept = kept[kept["event_time"] <= watermark]
+    expected = airline_totals_idle_reset(
+        spark.createDataFrame(kept, schema=jobs._events(spark, small).schema), now=NOW)
+    same_rows(spark_rows(got), spark_rows(expected))
