@@ -257,24 +257,26 @@ def _varint(n: int) -> bytes:
     return bytes(out)
 
 
-def _write_value(value, kind: str) -> bytes:
+def _writer(kind: str):
+    """A function writing one value of ``kind``, chosen once per field rather than per value."""
     if kind.startswith("null|"):
-        if value is None:
-            return b"\x00"
-        return b"\x02" + _write_value(value, kind[len("null|"):])
+        inner = _writer(kind[len("null|"):])
+        return lambda v: b"\x00" if v is None else b"\x02" + inner(v)
     if kind == "string":
-        data = value.encode("utf-8")
-        return _varint(len(data)) + data
+        def write_string(v):
+            data = v.encode("utf-8")
+            return _varint(len(data)) + data
+        return write_string
     if kind in ("long", "int"):
-        return _varint(int(value))
+        return lambda v: _varint(int(v))
     if kind == "double":
-        return struct.pack("<d", float(value))
+        return lambda v: struct.pack("<d", float(v))
     raise ValueError(f"unsupported Avro type {kind}")
 
 
 def encode_record(values, fields: list[tuple[str, str]]) -> bytes:
     """The Avro binary body of one record with the given field list."""
-    return b"".join(_write_value(v, kind) for v, (_, kind) in zip(values, fields))
+    return b"".join(_writer(kind)(v) for v, (_, kind) in zip(values, fields))
 
 
 def encode_flight_body(number: str, airline: str, origin: str, destination: str,
@@ -304,10 +306,13 @@ def framed_encoder(fields: list[tuple[str, str]], schema_id: int):
     header = _frame_header(schema_id)
     names = [n for n, _ in fields]
 
+    writers = [_writer(kind) for _, kind in fields]
+
     @F.pandas_udf(T.BinaryType())
     def encode(rows: pd.DataFrame) -> pd.Series:
         columns = [[_from_pandas(v, kind) for v in rows[n].tolist()] for n, kind in fields]
-        return pd.Series([header + encode_record(r, fields) for r in zip(*columns)], dtype=object)
+        return pd.Series([header + b"".join(w(v) for w, v in zip(writers, r)) for r in zip(*columns)],
+                         dtype=object)
 
     return lambda *cols: encode(F.struct(*[c.alias(n) for c, n in zip(cols, names)]))
 
