@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from contrail.llm import packing, quality, secret_scan, source_mix, token_counts, toxicity
+from contrail.llm import ngram_join, packing, quality, secret_scan, source_mix, token_counts, toxicity
 from contrail.llm.text import read_corpus
 
 
@@ -49,3 +49,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
               for i, (kind, *_) in enumerate(secret_scan.BASE)]
     return scanned.select("doc_id", *counts, F.sha2(secret_scan.write_spans(base), 256).alias("base_sha256"),
                           secret_scan.write_spans(F.col("spans")).alias("spans"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.near_copy_groups(read_corpus(spark, folder), n=3, percent=90)
