@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from contrail.llm import ngram_join, packing, quality, secret_scan, source_mix, token_counts, toxicity
+from contrail.llm import (licenses, neighbours, ngram_join, packing, quality, secret_scan, source_mix,
+                          substring_dedup, token_counts, toxicity)
 from contrail.llm.text import read_corpus
 
 
@@ -54,3 +55,21 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return ngram_join.near_copy_groups(read_corpus(spark, folder), n=3, percent=90)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, to judge how well an embedding groups its input."""
+    vectors = read_corpus(spark, folder, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    docs = read_corpus(spark, folder)
+    model = licenses.train_licences(licenses.ordinary_paragraphs(docs))
+    return licenses.find_licences(docs, model)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur more than once."""
+    return substring_dedup.remove_repeats(read_corpus(spark, folder)).drop("kept")

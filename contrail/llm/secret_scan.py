@@ -145,7 +145,9 @@ def write_spans(spans: Column) -> Column:
 
 
 def mask_secrets(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with every span replaced; overlapping spans share one mask."""
+    """The text with the value of every span replaced; overlapping values share one mask."""
+    spans = F.array_sort(F.transform(spans, lambda span: F.struct(
+        (span["end"] - F.length(span["value"])).alias("start"), span["end"].alias("end"))))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def step(state: Column, span: Column) -> Column:
