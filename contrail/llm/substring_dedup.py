@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from contrail.llm.text import saved
@@ -105,8 +106,20 @@ def anchor_runs(docs: DataFrame, width: int) -> DataFrame:
         find, "anchor long, content long, key long, start long, n long, inner boolean")
 
 
+def compressed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` as a zstandard frame, to halve what the joins move."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            texts = [packer.compress(as_bytes(text)) for text in batch.column("text")]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
+
+    return docs.mapInArrow(compress, docs.schema)
+
+
 def run_bytes(docs: DataFrame, runs: DataFrame, width: int) -> DataFrame:
-    """Add to ``key, anchor, start, n`` the run's bytes, taken from its text."""
+    """Add to ``key, anchor, start, n`` the run's bytes, taken from its compressed text."""
     wanted = runs.groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("runs"))
     texts = docs.select("key", "text").dropDuplicates(["key"])
 
@@ -114,9 +127,9 @@ def run_bytes(docs: DataFrame, runs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             rows = []
             for key, text, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                data = text.as_buffer()
-                rows += [(run["anchor"], key, run["start"], data[run["start"]:run["start"] + run["n"] + width - 1]
-                          .to_pybytes()) for run in found]
+                data = zstandard.decompress(text.as_buffer())
+                rows += [(run["anchor"], key, run["start"], data[run["start"]:run["start"] + run["n"] + width - 1])
+                         for run in found]
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, kind) for c, kind in zip(columns, [pa.int64()] * 3 + [pa.binary()])],
@@ -186,14 +199,15 @@ def remove_repeats(docs: DataFrame, width: int = 400, id_col: str = "doc_id", te
     whole = (runs.join(contents.filter("copies > 1").select("anchor", "content"), ["anchor", "content"])
              .select("key", "start", "n"))
     open_runs = contents.filter("contents > 1 or inner").select("anchor", "first.*")
-    partly = shared_parts(run_bytes(docs, open_runs, width), width)
+    packed = compressed(docs)
+    partly = shared_parts(run_bytes(packed, open_runs, width), width)
     spans = whole.unionByName(partly).groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, found in zip(batch.column(1), batch.column(2).to_pylist()):
-                data = as_bytes(text)
+                data = np.frombuffer(zstandard.decompress(text.as_buffer()), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
                 for span in found or []:
                     edges[span["start"]] += 1
@@ -209,5 +223,5 @@ def remove_repeats(docs: DataFrame, width: int = 400, id_col: str = "doc_id", te
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
+    return packed.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
