@@ -150,12 +150,10 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
     ``least_repeated`` a prediction is not confirmed and left out.  Null and
     empty texts have no notices; repeated rows give repeated results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the notices' wording
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
         notices = [[word_grams(notice) - {""} for notice in NOTICES[family]] for family in FAMILIES[1:]]
-        first_words = {gram.split(" ")[0] for gram in fitted.grams} - {"^"}
+        first_words = {gram.split(" ")[0] for gram in model.grams} - {"^"}
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -164,9 +162,9 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
                     if len(first_words.intersection(PUNCTUATION.sub(" ", line.lower()).split())) < 3:
                         continue
                     found = word_grams(line)
-                    counts = np.zeros((1, len(fitted.grams) + 1))
-                    counts[0, [0, *(fitted.grams[gram] for gram in found if gram in fitted.grams)]] = 1
-                    chance = chances(counts, fitted.weights, fitted.temperature)[0]
+                    counts = np.zeros((1, len(model.grams) + 1))
+                    counts[0, [0, *(model.grams[gram] for gram in found if gram in model.grams)]] = 1
+                    chance = chances(counts, model.weights, model.temperature)[0]
                     best = int(chance.argmax())
                     if best and chance[best] >= least_chance:
                         repeated = max(len(notice & found) / len(notice) for notice in notices[best - 1])

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +27,32 @@ BATCH = 8_000_000  # bytes of runs that are compared at once, unless one anchor
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-@lru_cache(maxsize=1)
-def byte_values() -> np.ndarray:
-    return np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
+class Hasher:
+    """Hashes parts of texts; a task keeps one, for its tables of powers."""
 
+    def __init__(self):
+        self.values = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
+        self.up = self.down = np.ones(1, np.uint64)
 
-@lru_cache(maxsize=8)
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of an odd number and of its inverse, modulo 2**64."""
-    base = 0xD1342543DE82EF95
-    return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(n - 1, x, np.uint64)]), dtype=np.uint64)
-                 for x in (base, pow(base, -1, 2**64)))
+    def __call__(self, data: np.ndarray) -> Hashes:
+        if len(self.up) <= len(data):
+            self.up, self.down = (
+                np.cumprod(np.full(2 * len(data), x, np.uint64), dtype=np.uint64)
+                for x in (0xD1342543DE82EF95, pow(0xD1342543DE82EF95, -1, 2**64)))
+        sums = np.cumsum(self.values[data] * self.up[:len(data)], dtype=np.uint64)
+        return Hashes(np.concatenate([[np.uint64(0)], sums]), self.down)
 
 
+@dataclass
 class Hashes:
-    """Hashes of any part of some bytes, in constant time each."""
+    """Hashes of any part of some bytes, in constant time each.
 
-    def __init__(self, data: np.ndarray):
-        up, self.down = powers(1 << max(12, len(data).bit_length()))
-        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(byte_values()[data] * up[:len(data)], dtype=np.uint64)])
+    ``sums`` adds up all bytes so far, each times a power of an odd number;
+    ``down`` undoes that power, modulo 2**64.
+    """
+
+    sums: np.ndarray
+    down: np.ndarray
 
     def parts(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         raw = (self.sums[ends] - self.sums[starts]) * self.down[starts]
@@ -81,13 +88,14 @@ def anchor_runs(docs: DataFrame, width: int) -> DataFrame:
     inside = width - SHORT + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
         for batch in batches:
             columns: list[list[np.ndarray]] = [[] for _ in range(6)]
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = as_bytes(text)
                 if len(data) < width:
                     continue
-                hashes = Hashes(data)
+                hashes = hasher(data)
                 short = hashes.windows(SHORT)
                 anchors = lowest(short, inside)
                 starts = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1])
@@ -149,7 +157,7 @@ def shared_parts(runs: DataFrame, width: int) -> DataFrame:
         counts = sizes - width + 1
         owners = np.repeat(np.arange(len(rows)), counts)
         offsets = np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)
-        _, where, amounts = np.unique(Hashes(data).windows(width)[first[owners] + offsets],
+        _, where, amounts = np.unique(Hasher()(data).windows(width)[first[owners] + offsets],
                                       return_inverse=True, return_counts=True)
         twice = np.flatnonzero(amounts[where] > 1)
         new = np.ones(len(twice), bool)  # where a stretch of neighbouring strings begins

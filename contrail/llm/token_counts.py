@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import sentencepiece
@@ -21,7 +20,6 @@ SPACE = "▁"  # how the vocabulary writes a blank
 RESULT = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
 
 
-@lru_cache(maxsize=4)
 def load_encoder(model: str) -> tuple[sentencepiece.SentencePieceProcessor, bool]:
     """The encoder, and whether a boundary before a run of blanks is stable.
 

@@ -147,12 +147,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     Null and empty texts have one empty window, which gives the lowest scores.
     Repeated rows are scored each for itself.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)  # two dictionaries of some 40 kB
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
-        comparer, weights = Comparer(fitted.ordinary, fitted.toxic), np.array(fitted.weights)
+        comparer, weights = Comparer(model.ordinary, model.toxic), np.array(model.weights)
         for batch in batches:
             features = [comparer.features(normal_form(text.as_py())) for text in batch.column(1)]
             scores = 1 / (1 + np.exp(-np.clip(np.array(features).reshape(-1, len(weights)) @ weights, -30, 30)))
