@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,11 +37,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Lineage cuts, saved models and streaming state go below it, because every
     executor can reach it and it outlives a lost executor.  The setting is
-    read from the session; a job never invents a machine-local folder.
+    read from the session.  Only a session that runs in one process on one
+    machine gets a temporary folder where nothing is set.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="contrail-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
