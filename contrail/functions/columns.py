@@ -34,6 +34,11 @@ def div(a: Column, b: Column) -> Column:
     return F.when(b != 0, F.call_function("div", a, b))
 
 
+def whole_minutes(start: Column, end: Column) -> Column:
+    """Minutes from ``start`` to ``end``, truncated toward zero, the same in every session time zone."""
+    return div(F.unix_micros(end) - F.unix_micros(start), F.lit(60_000_000)).cast("long")
+
+
 def exact_sum(c: Column) -> Column:
     """A sum that cannot overflow: accumulate as decimal(38,0)."""
     return F.sum(c.cast("decimal(38,0)"))
@@ -53,18 +58,6 @@ def asc_nulls_last(*names: str) -> list[Column]:
     return [F.col(n).asc_nulls_last() for n in names]
 
 
-def null_last_key(*cols: Column) -> list[Column]:
-    """Sort-key parts ordering each column ascending with nulls last.
-
-    Used inside a struct given to ``min_by``: struct ordering puts nulls
-    first, so each column is preceded by its null flag.
-    """
-    parts: list[Column] = []
-    for c in cols:
-        parts.extend([c.isNull(), c])
-    return parts
-
-
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

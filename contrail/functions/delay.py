@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, SparkSession, functions as F
 
-from contrail.functions.columns import clock, div
+from contrail.functions.columns import clock, div, whole_minutes
 
 LATE_THRESHOLD_MINUTES = 15
 
@@ -49,7 +49,7 @@ def _late_departure(status: Column, scheduled: Column, actual: Column) -> Column
 
 def board_delay_minutes(status: Column, scheduled: Column, actual: Column) -> Column:
     """Truncated whole minutes late of a late ``DEPARTED`` row, else 0; never negative."""
-    minutes = F.timestamp_diff("MINUTE", scheduled, actual)
+    minutes = whole_minutes(scheduled, actual)
     return (F.when(is_cancelled(status) | actual.isNull(), F.lit(0).cast("long"))
             .when(_late_departure(status, scheduled, actual), minutes.cast("long"))
             .otherwise(F.lit(0).cast("long")))
@@ -58,7 +58,7 @@ def board_delay_minutes(status: Column, scheduled: Column, actual: Column) -> Co
 def status_category(status: Column, scheduled: Column, actual: Column,
                     threshold: int = LATE_THRESHOLD_MINUTES) -> Column:
     """First match of CANCELLED, SCHEDULED (no real departure), DELAYED, else ON TIME."""
-    minutes = F.timestamp_diff("MINUTE", scheduled, actual)
+    minutes = whole_minutes(scheduled, actual)
     return (F.when(is_cancelled(status), F.lit(CANCELLED))
             .when(actual.isNull(), F.lit(SCHEDULED))
             .when(_late_departure(status, scheduled, actual) & (minutes > threshold),
@@ -69,7 +69,7 @@ def status_category(status: Column, scheduled: Column, actual: Column,
 def is_board_delayed(status: Column, scheduled: Column, actual: Column,
                      threshold: int = LATE_THRESHOLD_MINUTES) -> Column:
     """True when the board classifies the row DELAYED (null-safe: never null)."""
-    minutes = F.timestamp_diff("MINUTE", scheduled, actual)
+    minutes = whole_minutes(scheduled, actual)
     return F.coalesce(_late_departure(status, scheduled, actual) & (minutes > threshold),
                       F.lit(False))
 
@@ -82,13 +82,13 @@ _SQL_FUNCTIONS = {
         "CASE WHEN status = 'CANCELLED' THEN 'CANCELLED' "
         "WHEN actual IS NULL THEN 'SCHEDULED' "
         "WHEN status = 'DEPARTED' AND actual > scheduled "
-        "AND timestampdiff(MINUTE, scheduled, actual) > 15 THEN 'DELAYED' "
+        "AND (unix_micros(actual) - unix_micros(scheduled)) div 60000000 > 15 THEN 'DELAYED' "
         "ELSE 'ON TIME' END"),
     "board_delay_minutes": (
         "status STRING, scheduled TIMESTAMP, actual TIMESTAMP", "BIGINT",
         "CASE WHEN status = 'CANCELLED' OR actual IS NULL THEN 0 "
         "WHEN status = 'DEPARTED' AND actual > scheduled "
-        "THEN CAST(timestampdiff(MINUTE, scheduled, actual) AS BIGINT) ELSE 0 END"),
+        "THEN CAST((unix_micros(actual) - unix_micros(scheduled)) div 60000000 AS BIGINT) ELSE 0 END"),
     "signed_delay_minutes": (
         "status STRING, scheduled TIMESTAMP, actual TIMESTAMP, now TIMESTAMP", "BIGINT",
         "CASE WHEN status = 'CANCELLED' OR actual IS NULL THEN 0 "

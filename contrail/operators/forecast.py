@@ -17,7 +17,9 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
-from contrail.functions.columns import instant, utc_day
+from contrail.functions.columns import asc_nulls_last, instant, utc_day, whole_minutes
+from contrail.operators.latest import first_per_key
+from contrail.session import enable_checkpoints
 
 CATEGORICAL = ["airline_code", "origin", "destination", "aircraft_type", "dep_hour", "dep_weekday"]
 
@@ -26,11 +28,10 @@ def departures(flights: DataFrame, threshold: int = 15) -> DataFrame:
     """One labelled departure per flight: its earliest DEPARTED event with both times."""
     rows = flights.where((F.col("status") == "DEPARTED") & F.col("scheduled_departure").isNotNull()
                          & F.col("actual_departure").isNotNull())
-    keep = F.struct("airline_code", "origin", "destination", "aircraft_type",
-                    "scheduled_departure", "actual_departure")
-    first = (rows.groupBy("flight_id").agg(F.min_by(keep, F.col("event_time")).alias("d"))
-             .select("flight_id", "d.*"))
-    late = F.timestamp_diff("MINUTE", F.col("scheduled_departure"), F.col("actual_departure")) > threshold
+    first = first_per_key(rows, ["flight_id"], asc_nulls_last(
+        "event_time", "actual_departure", "scheduled_departure", "airline_code", "origin", "destination",
+        "aircraft_type"))
+    late = whole_minutes(F.col("scheduled_departure"), F.col("actual_departure")) > threshold
     return first.withColumn("label", F.when(late, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
@@ -46,19 +47,25 @@ def features(df: DataFrame) -> DataFrame:
 
 
 def delay_pipeline(reg_param: float = 0.01) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                        handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                         outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                             maxIter=50)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def train_delay_model(flights: DataFrame, train_before: datetime | str, model_path: str) -> PipelineModel:
-    """Fit on departures planned before ``train_before`` and save the model at ``model_path``."""
+    """Fit on departures planned before ``train_before`` and save the model at ``model_path``.
+
+    The training rows are written to the shared folder once, as every pass of
+    the fit reads them.
+    """
+    enable_checkpoints(flights.sparkSession)
     train = features(departures(flights).where(F.col("scheduled_departure") < instant(train_before)))
-    model = delay_pipeline().fit(train)
+    model = delay_pipeline().fit(train.checkpoint())
     model.write().overwrite().save(model_path)
     return model
 

@@ -10,9 +10,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, functions as F
 
-from contrail.functions.columns import null_last_key
+from contrail.functions.columns import asc_nulls_last, whole_minutes
 from contrail.functions.delay import (
     board_delay_minutes, is_board_delayed, on_time_flag, signed_delay_minutes, status_category)
+from contrail.operators.latest import first_per_key
 from contrail.sources.schemas import CANONICAL_COLUMNS
 
 
@@ -47,51 +48,40 @@ def status_event_counts(flights: DataFrame) -> DataFrame:
     return flights.groupBy("status").agg(F.count(F.lit(1)).alias("count"))
 
 
-def delay_alerts(flights: DataFrame) -> DataFrame:
-    """One notification per flight the board classifies DELAYED at least once.
-
-    The alert is the flight's earliest DELAYED event; ties on time are broken
-    by airline, origin and destination ascending with nulls last.  ``min_by``
-    is a partial aggregate, so each task reduces its own rows before the
-    shuffle on ``flight_id``.
-    """
+def delayed_events(flights: DataFrame) -> DataFrame:
+    """The events that the board classifies DELAYED, in the shape of an alert."""
     status, sched, actual = F.col("status"), F.col("scheduled_departure"), F.col("actual_departure")
-    delayed = (flights
-               .where(is_board_delayed(status, sched, actual))
-               .withColumn("delay_minutes", F.timestamp_diff("MINUTE", sched, actual).cast("long")))
-    payload = F.struct("flight_number", F.col("airline_code").alias("airline"), "origin",
-                       "destination", "delay_minutes", F.col("event_time").alias("alert_time"))
-    order = F.struct(F.col("event_time"),
-                     *null_last_key(F.col("airline_code"), F.col("origin"), F.col("destination"),
-                                    F.col("flight_number"), F.col("delay_minutes")))
-    return (delayed.groupBy("flight_id")
-            .agg(F.min_by(payload, order).alias("a"))
-            .select("flight_id", "a.flight_number", "a.airline", "a.origin", "a.destination",
-                    "a.delay_minutes", "a.alert_time"))
-
-
-def latest_state_order() -> F.Column:
-    """Sort key under which the smallest row is a flight's latest known state.
-
-    Latest event time first; then the greatest real departure (null lowest);
-    then the smallest status, origin, destination, airline, aircraft, number
-    and schedule, nulls last.
+    return flights.where(is_board_delayed(status, sched, actual)).select(
+        "flight_id", "flight_number", F.col("airline_code").alias("airline"), "origin", "destination",
+        whole_minutes(sched, actual).alias("delay_minutes"), F.col("event_time").alias("alert_time"))
+
+
+def earliest_alerts(delayed: DataFrame) -> DataFrame:
+    """The earliest alert of each flight.
+
+    Ties on time are broken by airline, origin, destination, number and delay,
+    ascending with nulls last.
     """
-    return F.struct(
-        F.unix_micros("event_time") * F.lit(-1),
-        F.col("actual_departure").isNull(),
-        F.unix_micros("actual_departure") * F.lit(-1),
-        *null_last_key(F.col("status"), F.col("origin"), F.col("destination"),
-                       F.col("airline_code"), F.col("aircraft_type"), F.col("flight_number"),
-                       F.col("scheduled_departure")))
+    return first_per_key(delayed, ["flight_id"], asc_nulls_last(
+        "alert_time", "airline", "origin", "destination", "flight_number", "delay_minutes"))
+
+
+def delay_alerts(flights: DataFrame) -> DataFrame:
+    """One notification per flight the board classifies DELAYED at least once: its earliest such event."""
+    return earliest_alerts(delayed_events(flights))
 
 
 def flight_current_state(flights: DataFrame) -> DataFrame:
-    """The latest known state of every flight, one row per ``flight_id``."""
-    row = F.struct(*[c for c in CANONICAL_COLUMNS if c != "flight_id"])
-    return (flights.groupBy("flight_id")
-            .agg(F.min_by(row, latest_state_order()).alias("s"))
-            .select("flight_id", *[f"s.{c}" for c in CANONICAL_COLUMNS if c != "flight_id"]))
+    """The latest known state of every flight, one row per ``flight_id``.
+
+    Latest event time first; then the greatest real departure; then the
+    smallest status, origin, destination, airline, aircraft, number and schedule.
+    Nulls come last throughout.
+    """
+    order = [F.desc("event_time"), F.desc_nulls_last("actual_departure"), *asc_nulls_last(
+        "status", "origin", "destination", "airline_code", "aircraft_type", "flight_number",
+        "scheduled_departure")]
+    return first_per_key(flights.select(*CANONICAL_COLUMNS), ["flight_id"], order)
 
 
 # The same results stated as DuckDB SQL over a view named flight_events;

@@ -70,18 +70,24 @@ def wire_airline_delay_ranking(wire: DataFrame) -> DataFrame:
             .orderBy(F.col("avg_delay_millis").desc(), F.col("airline").asc()))
 
 
+def route_counts(wire: DataFrame) -> DataFrame:
+    return wire.groupBy("origin", "destination").agg(F.count("origin").alias("flight_count"))
+
+
+def airline_route_counts(wire: DataFrame) -> DataFrame:
+    return wire.groupBy("airline", "origin", "destination").agg(F.count("airline").alias("flight_count"))
+
+
 def wire_route_counts(wire: DataFrame) -> DataFrame:
     """Every route on the wire with its record count, busiest first."""
-    return (wire.groupBy("origin", "destination")
-            .agg(F.count("origin").alias("flight_count"))
+    return (route_counts(wire)
             .orderBy(F.col("flight_count").desc(), F.col("origin").asc_nulls_last(),
                      F.col("destination").asc_nulls_last()))
 
 
 def wire_airline_routes(wire: DataFrame) -> DataFrame:
     """Record count per airline and route, by airline then busiest route."""
-    return (wire.groupBy("airline", "origin", "destination")
-            .agg(F.count("airline").alias("flight_count"))
+    return (airline_route_counts(wire)
             .orderBy(F.col("airline").asc_nulls_last(), F.col("flight_count").desc(),
                      F.col("origin").asc_nulls_last(), F.col("destination").asc_nulls_last()))
 

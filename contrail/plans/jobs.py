@@ -243,8 +243,10 @@ def flight_topic_validation_report(spark: SparkSession, folder: str) -> DataFram
     return avro.validation_report(_topic(spark, folder))
 
 
-def flight_topic_tolerant_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return avro.tolerant_ingest(_topic(spark, folder), Observation("flight_topic_rejects"))
+def flight_topic_tolerant_ingest(spark: SparkSession, folder: str,
+                                 rejects: Observation | None = None) -> DataFrame:
+    """Decoded records; ``rejects.get["skipped"]`` is the number left out, once they are computed."""
+    return avro.tolerant_ingest(_topic(spark, folder), rejects or Observation("flight_topic_rejects"))
 
 
 def flights_as_v1(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,9 +346,9 @@ def flight_sql_views(spark: SparkSession, folder: str, names: dict | None = None
     views = publish_views(spark, frames, chosen)
     return spark.sql(
         f"SELECT d.airline, d.totalFlights AS report_records, d.averageDelay, "
-        f"count(e.flight_id) AS canonical_events "
-        f"FROM {views['airline_delays']} d LEFT JOIN {views['flight_events']} e "
-        f"ON e.airline_code = d.airline GROUP BY d.airline, d.totalFlights, d.averageDelay")
+        f"coalesce(e.events, 0) AS canonical_events FROM {views['airline_delays']} d LEFT JOIN "
+        f"(SELECT airline_code, count(*) AS events FROM {views['flight_events']} GROUP BY airline_code) e "
+        f"ON e.airline_code = d.airline")
 
 
 # ------------------------------------------------------------------ streams

@@ -24,6 +24,7 @@ from __future__ import annotations
 import struct
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, functions as F
@@ -73,6 +74,8 @@ def _read_long(buf: bytes, pos: int, max_bytes: int = 10) -> tuple[int, int]:
         pos += 1
         result |= (b & 0x7F) << shift
         if not b & 0x80:
+            if result >= 1 << 64:
+                raise _BadBody("varint over 64 bits")
             return (result >> 1) ^ -(result & 1), pos
         shift += 7
     raise _BadBody("varint too long")
@@ -137,12 +140,12 @@ def _decode_bodies(bodies: pd.Series, schema_ids: pd.Series) -> pd.DataFrame:
             rows.append((True,) + decode_flight_body(bytes(body), int(sid)))
         except ValueError:
             rows.append((False,) + _EMPTY)
-    out = pd.DataFrame(rows, columns=[f.name for f in _DECODED_WITH_FLAG.fields])
-    for name in ("scheduledDeparture", "actualDeparture"):
-        out[name] = out[name].astype("Int64")
-    out["seatCapacity"] = out["seatCapacity"].astype("Int32")
-    out["ok"] = out["ok"].astype("boolean")
-    return out
+    # A column that mixes nulls and numbers would become floating point, which
+    # rounds large ones, so each column gets its own nullable type.
+    kinds = {"scheduledDeparture": "Int64", "actualDeparture": "Int64", "seatCapacity": "Int32", "ok": "boolean"}
+    columns = zip(*rows) if rows else [[]] * len(_DECODED_WITH_FLAG.fields)
+    return pd.DataFrame({field.name: pd.array(np.array(values, dtype=object), dtype=kinds.get(field.name, object))
+                         for field, values in zip(_DECODED_WITH_FLAG.fields, columns)})
 
 
 def framed_schema_id(value: Column) -> Column:

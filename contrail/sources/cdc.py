@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
+from contrail.operators.latest import first_per_key
 from contrail.sources.topics import json_key_field
 
 PRODUCT = T.StructType([
@@ -71,18 +72,12 @@ def changelog_rows(records: DataFrame, row: T.StructType = PRODUCT, key_field: s
 
 def current_rows(records: DataFrame, row: T.StructType = PRODUCT, key_field: str = "id") -> DataFrame:
     """Apply the feed: per key the last change in offset order decides; a delete removes the key.
-
-    ``max_by`` reduces each task's changes before the shuffle on the key.
     """
     changes = parse_changes(records, row, key_field)
-    last = (changes.groupBy("_key")
-            .agg(F.max_by(F.struct("op", "after", "event_time", "origin_table", "partition_id"),
-                          F.struct("record_offset", "partition_id")).alias("l")))
-    return (last.where(F.col("l.op").isin("c", "r", "u"))
-            .select(*[F.col(f"l.after.{f.name}").alias(f.name) for f in row.fields],
-                    F.col("l.event_time").alias("event_time"),
-                    F.col("l.origin_table").alias("origin_table"),
-                    F.col("l.partition_id").cast("long").alias("partition_id")))
+    last = first_per_key(changes, ["_key"], [F.desc("record_offset"), F.desc("partition_id")])
+    return (last.where(F.col("op").isin("c", "r", "u"))
+            .select(*[F.col(f"after.{f.name}").alias(f.name) for f in row.fields],
+                    "event_time", "origin_table", F.col("partition_id").cast("long").alias("partition_id")))
 
 
 def product_changelog(product_cdc: DataFrame) -> DataFrame:

@@ -9,15 +9,14 @@ repeats rows.  ``start`` picks a job by its use-case name.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.functions.delay import is_board_delayed
 from contrail.operators import activity, behavior, dashboard, delays, routes, status, wire
 from contrail.sources import avro, cdc
 from contrail.sources.schemas import TABLE_SCHEMAS
@@ -26,8 +25,6 @@ from contrail.sources.topics import (
     airline_dimension, airport_dimension, json_key_field, latest_per_key)
 from contrail.streaming.sinks import (
     ChangelogSink, KeyedUpsertSink, LatestPerKeySink, SnapshotSink, read_upsert_table, write_batch)
-from contrail.streaming.state import (
-    delay_alerts_once, idle_reset_totals, idle_reset_totals_event_time)
 
 CANONICAL_WATERMARK = "30 seconds"
 WIRE_WATERMARK = "5 seconds"
@@ -38,14 +35,19 @@ class StreamSettings:
 
     def __init__(self, source: str, output: str, checkpoint: str, available_now: bool = False,
                  processing_time: str | None = "5 seconds", max_files_per_trigger: int | None = None,
-                 now: datetime | str | None = None, compact_every: int | None = 100):
+                 now: datetime | str | None = None, compact_every: int | None = 100,
+                 reader: Callable[[SparkSession, str], DataFrame] | None = None):
         self.source, self.output, self.checkpoint = source, output.rstrip("/"), checkpoint.rstrip("/")
         self.available_now, self.processing_time = available_now, processing_time
         self.max_files_per_trigger, self.now = max_files_per_trigger, now
         # Keyed outputs are folded into a snapshot after every this many micro-batches.
         self.compact_every = compact_every
+        # Gives the stream of a table by its name, such as a live topic; else files in ``source``.
+        self.reader = reader
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        if self.reader:
+            return self.reader(spark, table)
         return stream_table(spark, self.source, table, self.max_files_per_trigger)
 
     def writer(self, df: DataFrame, name: str, mode: str):
@@ -107,22 +109,35 @@ def flight_current_state(spark: SparkSession, s: StreamSettings) -> list[Streami
 
 
 def delay_alerts(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
-    """Alert once per flight with its earliest DELAYED event, once no earlier one can arrive.
+    """Notify once per flight as soon as it is DELAYED, and keep each flight's earliest alert.
 
-    Only DELAYED events reach the stateful step (Catalyst pushes the filter
-    below the watermark), so the watermark follows the latest DELAYED event:
-    an alert is written when a DELAYED event more than the watermark delay
-    later has been seen.  Only DELAYED events are shuffled and kept in state.
+    The notifications remember alerted flights and never drop a late row.
+    ``delay_alert_table`` reads the alerts: an event that arrives late but happened
+    earlier replaces the one that was notified.
     """
-    events = s.read(spark, "flight_events").withWatermark("event_time", CANONICAL_WATERMARK)
-    delayed = (events.where(is_board_delayed(F.col("status"), F.col("scheduled_departure"),
-                                             F.col("actual_departure")))
-               .select("flight_id", "flight_number", F.col("airline_code").alias("airline"),
-                       "origin", "destination",
-                       F.timestamp_diff("MINUTE", F.col("scheduled_departure"),
-                                        F.col("actual_departure")).cast("long").alias("delay_minutes"),
-                       F.col("event_time").alias("alert_time")))
-    return [_append_files(s, delay_alerts_once(delayed), "delay_alerts")]
+    delayed = status.delayed_events(s.read(spark, "flight_events"))
+    return [_append_files(s, delayed.dropDuplicates(["flight_id"]), "delay_notifications"),
+            _latest(s, delayed, "delay_alerts", status.earliest_alerts)]
+
+
+def delay_alert_table(spark: SparkSession, output: str) -> DataFrame:
+    """The earliest alert of every flight so far."""
+    return LatestPerKeySink(f"{output.rstrip('/')}/delay_alerts", status.earliest_alerts).read(spark)
+
+
+def delay_streak_alerts(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
+    """Keep each flight's departure; ``delay_streak_table`` finds the runs of late ones."""
+    return [_latest(s, s.read(spark, "flight_events"), "delay_streak_alerts", activity.first_departures)]
+
+
+def delay_streak_table(spark: SparkSession, output: str, ended: bool = True) -> DataFrame:
+    """Runs of late departures per origin; with ``ended``, only those that a later departure closed."""
+    departures = LatestPerKeySink(f"{output.rstrip('/')}/delay_streak_alerts", activity.first_departures).read(spark)
+    streaks = activity.departure_streaks(departures)
+    if not ended:
+        return streaks
+    last = departures.groupBy("origin").agg(F.max("actual_departure").alias("_last"))
+    return streaks.join(last, "origin").where("streak_end < _last").drop("_last")
 
 
 def late_row_hourly_counts(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
@@ -133,16 +148,19 @@ def late_row_hourly_counts(spark: SparkSession, s: StreamSettings) -> list[Strea
 
 def airline_totals_idle_reset(spark: SparkSession, s: StreamSettings,
                               idle_minutes: int = 60) -> list[StreamingQuery]:
-    events = s.read(spark, "flight_events")
-    return [_upsert(s, idle_reset_totals(events, idle_minutes, s.now), "airline_totals_idle_reset",
-                    ["airline_code"])]
+    """Keep totals per airline and hour; ``idle_totals_table`` adds up those since the last idle gap.
 
+    Late rows still reach their bucket, and no task holds all rows of an airline.
+    """
+    buckets = activity.airline_idle_buckets(s.read(spark, "flight_events"), idle_minutes, s.now)
+    return [_upsert(s, buckets, "airline_totals_idle_reset", ["airline_code", "bucket"])]
 
-def airline_totals_idle_reset_event_time(spark: SparkSession, s: StreamSettings,
-                                         idle_minutes: int = 60) -> list[StreamingQuery]:
-    events = s.read(spark, "flight_events")
-    return [_upsert(s, idle_reset_totals_event_time(events, idle_minutes, s.now, CANONICAL_WATERMARK),
-                    "airline_totals_idle_reset_event_time", ["airline_code"])]
+
+def idle_totals_table(spark: SparkSession, output: str, idle_minutes: int = 60) -> DataFrame:
+    """Each airline's totals since it was last idle for over ``idle_minutes``."""
+    schema = "airline_code string, bucket long, first long, last long, count long, delay_minutes decimal(38,0)"
+    buckets = read_upsert_table(spark, f"{output.rstrip('/')}/airline_totals_idle_reset", schema)
+    return activity.totals_since_idle(buckets, idle_minutes)
 
 
 def flights_to_avro(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
@@ -157,6 +175,11 @@ def flights_to_avro(spark: SparkSession, s: StreamSettings) -> list[StreamingQue
 
 # --------------------------------------------------------- report records
 
+def reported_flights_with_status(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
+    return [_append_files(s, dashboard.flights_with_status(s.read(spark, "flight_reports")),
+                          "reported_flights_with_status")]
+
+
 def airline_delays_table(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
     reports = s.read(spark, "flight_reports")
     return [_upsert(s, delays.airline_delays_table(reports), "airline_delays_table", ["airline"])]
@@ -176,9 +199,7 @@ def airline_delay_changelog(spark: SparkSession, s: StreamSettings) -> list[Stre
 
 
 def _latest_record_per_key(field: str) -> Callable[[DataFrame], DataFrame]:
-    def reduce(records: DataFrame) -> DataFrame:
-        return latest_per_key(records, json_key_field(field), "_code").drop("_code")
-    return reduce
+    return lambda records: latest_per_key(records, json_key_field(field), "_code").drop("_code")
 
 
 class DashboardPublisher:
@@ -189,7 +210,9 @@ class DashboardPublisher:
     the latest report per flight and the latest record per dimension code,
     then republishes every flight whose row may have changed: flights in the
     batch, and flights whose airline or airport record changed, so a
-    dimension record that arrives later corrects flights already written.
+    dimension record that arrives later corrects flights already written.  Only
+    then are stored flights read: a flight's reports come from one partition in
+    offset order, so the latest in a batch is its latest so far.
     Every write of micro-batch *b* replaces an earlier attempt at *b*.
     """
 
@@ -215,19 +238,9 @@ class DashboardPublisher:
             self.flights(reports, batch_id)
             self.airlines(airline_log, batch_id)
             self.airports(airport_log, batch_id)
-            flights = self.flights.read(spark)
-            airline_codes = airline_log.select(json_key_field("airlineCode").alias("code"))
-            airport_codes = airport_log.select(json_key_field("airportCode").alias("code"))
-            touched = (reports.select("flightId")
-                       .unionByName(flights.join(airline_codes, flights.airline == airline_codes.code,
-                                                 "left_semi").select("flightId"))
-                       .unionByName(flights.join(airport_codes, flights.origin == airport_codes.code,
-                                                 "left_semi").select("flightId"))
-                       .unionByName(flights.join(airport_codes,
-                                                 flights.destination == airport_codes.code,
-                                                 "left_semi").select("flightId"))
-                       .distinct())
-            changed = flights.join(touched, "flightId", "left_semi")
+            changed = dashboard.latest_reports(reports)
+            if not airline_log.isEmpty() or not airport_log.isEmpty():
+                changed = self._touched(spark, reports, airline_log, airport_log)
             rows = dashboard.flight_enrichment(
                 changed, airline_dimension(self.airlines.read(spark)),
                 airport_dimension(self.airports.read(spark)), self.now)
@@ -235,6 +248,17 @@ class DashboardPublisher:
         finally:
             batch.unpersist()
 
+    def _touched(self, spark: SparkSession, reports: DataFrame, airline_log: DataFrame,
+                 airport_log: DataFrame) -> DataFrame:
+        """Stored flights that are in the batch or whose airline or airport is."""
+        flights = self.flights.read(spark)
+        airlines = airline_log.select(json_key_field("airlineCode").alias("code"))
+        airports = airport_log.select(json_key_field("airportCode").alias("code"))
+        ids = [reports.select("flightId")] + [
+            flights.join(codes, flights[column] == codes.code, "left_semi").select("flightId")
+            for column, codes in (("airline", airlines), ("origin", airports), ("destination", airports))]
+        return flights.join(reduce(DataFrame.unionByName, ids).distinct(), "flightId", "left_semi")
+
 
 REPORT_FIELDS = [f.name for f in TABLE_SCHEMAS["flight_reports"].fields]
 LOG_FIELDS = [f.name for f in TABLE_SCHEMAS["airline_log"].fields]
@@ -325,6 +349,16 @@ def wire_airline_delay(spark: SparkSession, s: StreamSettings) -> list[Streaming
                     ["airline"])]
 
 
+def wire_route_counts(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
+    return [_upsert(s, wire.route_counts(_wire_stream(spark, s)), "wire_route_counts",
+                    ["origin", "destination"])]
+
+
+def wire_airline_routes(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
+    return [_upsert(s, wire.airline_route_counts(_wire_stream(spark, s)), "wire_airline_routes",
+                    ["airline", "origin", "destination"])]
+
+
 def wire_hourly_airline_delay(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
     return [_append_files(s, wire.windowed_airline_delay(_wire_stream(spark, s), "1 hour"),
                           "wire_hourly_airline_delay")]
@@ -349,7 +383,7 @@ USE_CASES: dict[str, Callable[[SparkSession, StreamSettings], list[StreamingQuer
     "delay_alerts": delay_alerts,
     "late_row_hourly_counts": late_row_hourly_counts,
     "airline_totals_idle_reset": airline_totals_idle_reset,
-    "airline_totals_idle_reset_event_time": airline_totals_idle_reset_event_time,
+    "delay_streak_alerts": delay_streak_alerts,
     "flights_to_avro": flights_to_avro,
     "airline_delays_table": airline_delays_table,
     "route_analytics_table": route_analytics_table,
@@ -359,6 +393,9 @@ USE_CASES: dict[str, Callable[[SparkSession, StreamSettings], list[StreamingQuer
     "purchase_counts_by_item": purchase_counts_by_item,
     "flight_topic_ingest": flight_topic_ingest,
     "wire_airline_delay": wire_airline_delay,
+    "wire_route_counts": wire_route_counts,
+    "wire_airline_routes": wire_airline_routes,
+    "reported_flights_with_status": reported_flights_with_status,
     "wire_hourly_airline_delay": wire_hourly_airline_delay,
     "sliding_airline_delay": sliding_airline_delay,
     "origin_congestion_hourly": origin_congestion_hourly,
@@ -372,34 +409,8 @@ def start(use_case: str, spark: SparkSession, settings: StreamSettings) -> list[
     return USE_CASES[use_case](spark, settings)
 
 
-# Jobs whose state expires on processing time: Spark keeps running empty
-# micro-batches for them because a timeout may fire at any moment, so an
-# available-now run would never finish on its own.
-PROCESSING_TIME_EXPIRY = {"airline_totals_idle_reset"}
-
-
-def _drain(query: StreamingQuery, poll_seconds: float = 0.5) -> None:
-    """Wait until a micro-batch with no input follows the last one with input, then stop."""
-    while query.isActive:
-        progress = query.recentProgress
-        inputs = [p["numInputRows"] for p in progress]
-        if (inputs and inputs[-1] == 0 and not query.status["isDataAvailable"]
-                and (any(n > 0 for n in inputs) or len(inputs) >= 2)):
-            break
-        if query.exception() is not None:
-            raise query.exception()
-        time.sleep(poll_seconds)
-    query.stop()
-
-
 def run_to_end(use_case: str, spark: SparkSession, settings: StreamSettings) -> None:
     """Process everything available now and stop (a catch-up or scheduled run)."""
-    if use_case in PROCESSING_TIME_EXPIRY:
-        settings.available_now = False
-        settings.processing_time = settings.processing_time or "1 second"
-        for q in start(use_case, spark, settings):
-            _drain(q)
-        return
     settings.available_now = True
     for q in start(use_case, spark, settings):
         q.awaitTermination()

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from contrail.operators.changelog import result_changelog, upsert_records
@@ -96,7 +97,7 @@ def compact_upserts(spark: SparkSession, path: str) -> int:
     return upto
 
 
-def read_upsert_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_upsert_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The keyed table: last value per key, tombstoned keys removed, JSON parsed."""
     last = read_upsert_records(spark, path).where(F.col("record_value").isNotNull())
     return last.select(F.from_json("record_value", schema).alias("v")).select("v.*")
@@ -190,8 +191,9 @@ class ChangelogSink:
         batch = batch.persist()
         try:
             previous = self._table_before(spark, table_path, batch_id, batch.schema)
-            changed_keys = batch.select(*self.keys)
-            before = previous.join(changed_keys, self.keys, "left_semi") if previous else None
+            changed = batch.select(*[F.col(k).alias(f"_{k}") for k in self.keys])
+            same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys])
+            before = previous.join(changed, same, "left_semi") if previous else None
             if before is None:
                 before = spark.createDataFrame([], batch.schema)
             changes = result_changelog(before, batch, self.keys)

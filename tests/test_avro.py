@@ -11,11 +11,9 @@ from contrail.sources import avro
 from contrail.sources.schemas import BINARY_TOPIC, FLIGHT_EVENTS
 from contrail.plans import jobs
 
-# A v1 body: AA123, American Airlines, JFK, LAX, 1614556800000, 1614558600000, ON_TIME.
-SAMPLE_BODY = bytes.fromhex(
-    "0a414131323322416d65726963616e204169726c696e6573064a464b064c41588090adb1fd5d0280ed88b3fd5d"
-    "0e4f4e5f54494d45")
-SAMPLE_FIELDS = ("AA123", "American Airlines", "JFK", "LAX", 1614556800000, 1614558600000, "ON_TIME")
+# A v1 record, made up for the test, and its body written out by hand.
+SAMPLE_FIELDS = ("ZQ7", "Zephyr", "QAB", "QCD", 64, None, "LANDED")
+SAMPLE_BODY = b"\x06ZQ7" + b"\x0cZephyr" + b"\x06QAB" + b"\x06QCD" + b"\x80\x01" + b"\x00" + b"\x0cLANDED"
 
 
 def _frame(schema_id: int, body: bytes) -> bytes:
@@ -164,3 +162,27 @@ def test_dimension_records_decode_back(spark, odd, job, dimension, fields, schem
         decoded.add(row)
     assert decoded == complete
     assert current.count() >= len(complete)
+
+
+def test_oversized_numbers_are_bad_bodies_and_large_ones_survive(spark):
+    from datetime import datetime
+    large = 2 ** 60 + 1
+    strings = b"\x02a" * 4
+    bodies = [avro.encode_flight_body("a", "a", "a", "a", large, None, "a"),
+              avro.encode_flight_body("a", "a", "a", "a", 1, large, "a"),
+              strings + b"\xff" * 9 + b"\x7f" + b"\x00" + b"\x02a"]  # a number over 64 bits
+    rows = [(0, i, datetime(2025, 3, 1), bytearray(_frame(avro.SCHEMA_V1, body))) for i, body in enumerate(bodies)]
+    records = spark.createDataFrame(
+        rows, "partition_id int, record_offset long, record_time timestamp, record_value binary").coalesce(1)
+    got = avro.decode_flight_topic(records).orderBy("record_offset").collect()
+    assert [r.outcome for r in got] == ["valid_v1", "valid_v1", "bad_body"]
+    assert (got[0].scheduledDeparture, got[1].actualDeparture) == (large, large)
+
+
+def test_tolerant_ingest_tells_how_many_records_it_skipped(spark, small):
+    from pyspark.sql import Observation
+    rejects = Observation("rejects")
+    kept = jobs.flight_topic_tolerant_ingest(spark, small, rejects).drop("event_time").collect()
+    assert rejects.get["skipped"] == jobs.flight_topic_quarantine(spark, small).count()
+    wanted = jobs.flights_as_v1(spark, small).drop("partition_id", "record_offset").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, wanted))

@@ -86,6 +86,7 @@ def test_changelog_stream_replays_to_table(spark, small, root):
         if op in ("-U", "-D"):
             assert state.pop(d["airline"]) == d
         else:
+            assert d["airline"] not in state
             state[d["airline"]] = d
     expected = {r.airline: r.asDict() for r in jobs.airline_delays_table(spark, small).collect()}
     assert state == expected
@@ -156,60 +157,68 @@ def test_topic_ingest_stream_sets_aside_invalid_records(spark, small, root):
     assert bad.where(F.col("reason").isNull()).count() == 0
 
 
-def _delayed_rows(df):
-    late = (df["status"] == "DEPARTED") & (df["actual_departure"] > df["scheduled_departure"])
-    minutes = (df["actual_departure"] - df["scheduled_departure"]).dt.total_seconds() // 60
-    return df[late & (minutes > 15)]
-
-
-def _on_time_rows(rows, table_size: int, parts: int, delay_seconds: int):
-    """Rows a stream keeps when chunk i of the table is micro-batch i: a row at or
-    before the watermark set by earlier batches (latest event time seen, minus the
-    delay) is dropped.  ``rows`` are the table's rows that reach the watermark."""
-    import pandas as pd
-    size = -(-table_size // parts)
-    kept, watermark = [], None
-    for i in range(parts):
-        chunk = rows[(rows["_pos"] >= i * size) & (rows["_pos"] < (i + 1) * size)]
-        if watermark is not None:
-            chunk = chunk[chunk["event_time"] > watermark]
-        kept.append(chunk)
-        if len(chunk):
-            latest = chunk["event_time"].max() - pd.Timedelta(seconds=delay_seconds)
-            watermark = latest if watermark is None else max(watermark, latest)
-    return pd.concat(kept).drop(columns="_pos"), watermark
-
-
-def test_delay_alerts_stream_alerts_each_flight_once(spark, small, root):
-    chunk_table(small, "flight_events", f"{root}/src", 3, range(0, 2))
+def test_delay_alerts_stream_keeps_late_rows(spark, small, root):
+    chunk_table(small, "flight_events", f"{root}/src", 12, range(0, 7))
     streams.run_to_end("delay_alerts", spark, settings(root))
-    chunk_table(small, "flight_events", f"{root}/src", 3, range(2, 3))
+    chunk_table(small, "flight_events", f"{root}/src", 12, range(7, 12))
     streams.run_to_end("delay_alerts", spark, settings(root))
-    got = spark.read.parquet(f"{root}/out/delay_alerts")
-    assert got.count() == got.select("flight_id").distinct().count()
-    table = pq.read_table(os.path.join(small, "flight_events.parquet")).to_pandas()
-    table["_pos"] = range(len(table))
-    kept, watermark = _on_time_rows(_delayed_rows(table), len(table), 3, 30)
-    kept_df = spark.createDataFrame(kept, schema=jobs._events(spark, small).schema)
-    expected = status.delay_alerts(kept_df)
-    # The watermark follows DELAYED events only; an alert is written once it passes
-    # the alert's time, later ones are still held.
-    due = expected.where(F.col("alert_time") < F.lit(watermark.to_pydatetime()))
-    same_rows(spark_rows(got), spark_rows(due))
-
-
-def test_idle_totals_stream_counts_every_event(spark, small, root):
-    chunk_table(small, "flight_events", f"{root}/src", 2)
+    expected = jobs.delay_alerts(spark, small)
+    same_rows(spark_rows(streams.delay_alert_table(spark, f"{root}/out")), spark_rows(expected))
+    notified = spark.read.parquet(f"{root}/out/delay_notifications").select("flight_id")
+    same_rows(spark_rows(notified), spark_rows(expected.select("flight_id")))
+
+
+def test_idle_totals_stream_equals_batch_on_all_rows(spark, small, root):
+    chunk_table(small, "flight_events", f"{root}/src", 6, range(0, 4))
     streams.run_to_end("airline_totals_idle_reset", spark, settings(root))
-    from contrail.streaming.state import TOTALS_SCHEMA
-    from pyspark.sql.types import _parse_datatype_string
-    got = read_upsert_table(spark, f"{root}/out/airline_totals_idle_reset",
-                            _parse_datatype_string(TOTALS_SCHEMA))
-    flagged = jobs.flight_delay_flags(spark, small).where(F.col("airline_code").isNotNull())
-    expected = flagged.groupBy("airline_code").agg(F.count(F.lit(1)).alias("n"),
-                                                   F.sum("delay_minutes").alias("d"))
-    same_rows(spark_rows(got.select("airline_code", "event_count", "total_delay_minutes")),
-              spark_rows(expected))
+    chunk_table(small, "flight_events", f"{root}/src", 6, range(4, 6))
+    streams.run_to_end("airline_totals_idle_reset", spark, settings(root))
+    same_rows(spark_rows(streams.idle_totals_table(spark, f"{root}/out")),
+              spark_rows(jobs.airline_totals_idle_reset(spark, small)))
+
+
+def test_delay_streak_stream_equals_batch(spark, small, root):
+    chunk_table(small, "flight_events", f"{root}/src", 4)
+    streams.run_to_end("delay_streak_alerts", spark, settings(root))
+    expected = spark_rows(jobs.delay_streak_alerts(spark, small))
+    same_rows(spark_rows(streams.delay_streak_table(spark, f"{root}/out", ended=False)), expected)
+    ended = spark_rows(streams.delay_streak_table(spark, f"{root}/out"))
+    assert set(ended) <= set(expected)
+
+
+def test_changelog_updates_a_null_key(spark, root):
+    from contrail.streaming.sinks import ChangelogSink
+    sink = ChangelogSink(f"{root}/out/changes", ["airline"])
+    for batch_id, total in enumerate((1, 2, 3)):
+        sink(spark.createDataFrame([(None, total)], "airline string, total int"), batch_id)
+    rows = sink.read_changelog(spark).orderBy("batch_id", "op").collect()
+    assert [(r.batch_id, r.op, r.total) for r in rows] == [
+        (0, "+I", 1), (1, "+U", 2), (1, "-U", 1), (2, "+U", 3), (2, "-U", 2)]
+
+
+def test_hourly_counts_drop_rows_of_closed_hours(spark, root):
+    def place(name, times):
+        rows = ", ".join(f"('F', TIMESTAMP'2025-03-05 {t}Z')" for t in times)
+        spark.sql(f"SELECT * FROM VALUES {rows} AS t(flight_id, event_time)").coalesce(1).toPandas().to_parquet(
+            f"{root}/src/flight_events-{name}.parquet", coerce_timestamps="us")
+        streams.run_to_end("late_row_hourly_counts", spark, settings(root))
+
+    place("0", ["10:10:00", "10:20:00"])
+    place("1", ["11:30:00"])
+    place("2", ["10:59:00", "11:40:00"])  # the first comes after its hour was closed
+    place("3", ["12:30:00"])
+    got = spark.read.parquet(f"{root}/out/late_row_hourly_counts").orderBy("window_start").collect()
+    assert [r.events for r in got] == [2, 2]
+
+
+def test_reader_replaces_the_source_folder(spark, small, root):
+    chunk_table(small, "flight_topic", f"{root}/src", 2)
+    folder = streams.StreamSettings(f"{root}/src", "", "")
+    given = streams.StreamSettings("nowhere", f"{root}/out", f"{root}/ckpt", reader=folder.read)
+    streams.run_to_end("wire_airline_routes", spark, given)
+    expected = jobs.wire_airline_routes(spark, small)
+    got = read_upsert_table(spark, f"{root}/out/wire_airline_routes", expected.schema)
+    same_rows(spark_rows(got), spark_rows(expected))
 
 
 def test_compaction_keeps_the_latest_rows(spark, small, root):
@@ -227,6 +236,7 @@ def test_compaction_keeps_the_latest_rows(spark, small, root):
     ("hourly_delay_report", "flight_events", jobs.hourly_delay_report),
     ("purchase_counts_by_item", "user_behavior", jobs.purchase_counts_by_item),
     ("wire_airline_delay", "flight_topic", jobs.wire_airline_delay),
+    ("wire_route_counts", "flight_topic", jobs.wire_route_counts),
 ])
 def test_keyed_streams_equal_batch(spark, small, root, name, table, batch_job):
     chunk_table(small, table, f"{root}/src", 3)
@@ -283,21 +293,3 @@ def test_scheduled_compaction(spark, small, root):
     expected = routes.route_analytics_table(jobs._reports(spark, small))
     got = read_upsert_table(spark, f"{root}/out/route_analytics_table", expected.schema)
     same_rows(spark_rows(got), spark_rows(expected))
-
-
-def test_event_time_idle_totals_equal_batch_on_kept_rows(spark, small, root):
-    from contrail.operators.activity import airline_totals_idle_reset
-    from contrail.streaming.state import TOTALS_SCHEMA
-    from pyspark.sql.types import _parse_datatype_string
-    chunk_table(small, "flight_events", f"{root}/src", 3)
-    streams.run_to_end("airline_totals_idle_reset_event_time", spark, settings(root))
-    got = read_upsert_table(spark, f"{root}/out/airline_totals_idle_reset_event_time",
-                            _parse_datatype_string(TOTALS_SCHEMA))
-    table = pq.read_table(os.path.join(small, "flight_events.parquet")).to_pandas()
-    table["_pos"] = range(len(table))
-    with_airline = table[table["airline_code"].notna()]
-    kept, watermark = _on_time_rows(with_airline, len(table), 3, 30)
-    kept = kept[kept["event_time"] <= watermark]
-    expected = airline_totals_idle_reset(
-        spark.createDataFrame(kept, schema=jobs._events(spark, small).schema), now=NOW)
-    same_rows(spark_rows(got), spark_rows(expected))
