@@ -22,6 +22,7 @@ BASE = (("assign", ASSIGN, 2, 6), ("access", ACCESS, 0, 20), ("hex", HEX, 0, 24)
 # What the models judge: unbroken strings of the characters that keys are written with.
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
 ALPHABET = 128
+PRIOR = 5  # observations that the frequency of a character alone counts for
 
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 KINDS = [kind for kind, *_ in BASE] + ["random"]
@@ -63,8 +64,8 @@ def train_randomness(samples: DataFrame, value_col: str = "value", random_col: s
 
     Returns, for each pair of characters at ``128 * first + second``, the
     logarithm of how much likelier the second follows the first in a random
-    string.  Every count starts at a half, so pairs never seen stay finite.  Only
-    the counts reach the driver, at most two for each pair.
+    string.  Pairs that were rarely seen lean on how frequent the second character
+    is by itself.  Only the counts reach the driver, at most two for each pair.
     """
     codes = characters(F.col(value_col))
     pairs = (samples.filter(F.length(value_col) > 1)
@@ -75,15 +76,17 @@ def train_randomness(samples: DataFrame, value_col: str = "value", random_col: s
              .groupBy(random_col, "pair").count().collect())
     used = sorted({ord(c) for c in "+/_-"} | {*range(48, 58), *range(65, 91), *range(97, 123)})
     counts = {(bool(row[0]), row.pair): row["count"] for row in pairs}
-    ratios = [0.0] * ALPHABET ** 2
-    for first in used:
-        totals = {label: sum(counts.get((label, first * ALPHABET + b), 0) + 0.5 for b in used)
-                  for label in (True, False)}
-        for second in used:
-            pair = first * ALPHABET + second
-            ratios[pair] = (math.log((counts.get((True, pair), 0) + 0.5) / totals[True])
-                            - math.log((counts.get((False, pair), 0) + 0.5) / totals[False]))
-    return ratios
+
+    def logarithms(label: bool) -> dict[int, float]:
+        seen = {(a, b): counts.get((label, a * ALPHABET + b), 0) for a in used for b in used}
+        total = sum(seen.values())
+        share = {b: (sum(seen[a, b] for a in used) + 0.5) / (total + 0.5 * len(used)) for b in used}
+        firsts = {a: sum(seen[a, b] for b in used) for a in used}
+        return {a * ALPHABET + b: math.log((n + PRIOR * share[b]) / (firsts[a] + PRIOR))
+                for (a, b), n in seen.items()}
+
+    random, ordinary = logarithms(True), logarithms(False)
+    return [random[pair] - ordinary[pair] if pair in random else 0.0 for pair in range(ALPHABET ** 2)]
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:
