@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from tokenizers import Tokenizer
@@ -25,6 +26,7 @@ MIN_CUT = 64
 SLICE_ROWS = 20_000
 # Words whose ids a worker remembers.
 REMEMBERED = 400_000
+SEPARATOR = "\x01"  # a control character that is one token by itself
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -34,27 +36,52 @@ class WordIds:
 
     The tokenizer drops white space and never joins what stands on either side
     of it, so a text's ids are those of its words in order, and each word needs
-    encoding once.
+    encoding once.  It also ignores case and keeps letters and marks apart, so words that
+    differ only by case or by a mark at the end share their encoding.
     """
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))
+        self.separator_id, = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
-        new = [word for word in set(words) if word not in self.known]
+        new = {word for word in set(words) if word not in self.known}
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = list(set(words))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            encoded = self.tokenizer.encode_batch([word.decode() for word in part], add_special_tokens=False)
-            self.known.update((word, b"".join(i.to_bytes(4, "little") for i in e.ids))
-                              for word, e in zip(part, encoded))
+            new = set(words)
+        if new:
+            self.learn({word: self.parts(word) for word in new})
         return b"".join(map(self.known.__getitem__, words))
 
+    @staticmethod
+    def parts(word: bytes) -> tuple[bytes, bytes]:
+        """A word without marks at its end, in lower case where that is safe, and the marks."""
+        stem = word.rstrip(b".,!?;:")
+        if not stem[-1:].isalnum():
+            stem = word
+        plain = stem.lower() if stem.isascii() and b"<" not in stem else stem
+        return plain, word[len(stem):]
+
+    def learn(self, words: dict[bytes, tuple[bytes, bytes]]) -> None:
+        """Encode what is new in one string, cut at a character that other words never hold."""
+        missing = {part for parts in words.values() for part in parts if part and part not in self.known}
+        mark = SEPARATOR.encode()
+        alone = [part for part in missing if mark in part]
+        together = [part for part in missing if mark not in part]
+        ids = [self.tokenizer.encode(part.decode(), add_special_tokens=False).ids for part in alone]
+        joined = f" {SEPARATOR} ".join(part.decode() for part in together)
+        numbers = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        cuts = np.flatnonzero(numbers == self.separator_id)
+        packed = numbers.tobytes()
+        self.known.update((part, np.array(found, "<u4").tobytes()) for part, found in zip(alone, ids))
+        self.known.update((part, packed[4 * low:4 * high]) for part, low, high in zip(
+            together, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(numbers)]))
+        self.known.update((word, self.known[plain] + self.known.get(marks, b""))
+                          for word, (plain, marks) in words.items())
+
 
 def cut_lengths(n_tokens: int, capacity: int) -> list[int]:
     """Lengths of a document's pieces: full sequences, halves of the capacity, then the rest."""
