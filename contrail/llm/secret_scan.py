@@ -12,7 +12,6 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-
 ASSIGN = (r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]+"
