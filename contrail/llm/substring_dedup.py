@@ -5,8 +5,9 @@ the short strings inside it.  Equal strings have equal anchors, wherever they
 stand, while neighbouring strings mostly share one.  So a text splits into runs
 of strings with one anchor, and only runs that meet another run under the same
 anchor can repeat anything.  Runs of equal bytes repeat as a whole.  What other runs
-share, as at the edges of a copied passage, shows when the strings in them are
-hashed one by one.
+share, as at the edges of a copied passage, shows in their sorted suffixes: all
+runs under some anchors form a shard, and a string stands more than once in it
+when neighbouring suffixes share that many bytes.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
+from contrail.llm.suffix_sort import sort_suffixes
 from contrail.llm.text import saved
 
 SHORT = 32         # bytes of the strings that anchors are chosen from
-BATCH = 8_000_000  # bytes of runs that are compared at once, unless one anchor has more
+SHARD = 8_000_000  # bytes of runs that are sorted at once, unless one anchor has more
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -151,15 +153,18 @@ def shared_parts(runs: DataFrame, width: int) -> DataFrame:
     """``key, start, n``: the strings in ``runs`` that stand more than once in them."""
 
     def compare(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-        data = np.frombuffer(b"".join(row[3] for row in rows), np.uint8)
         sizes = np.array([len(row[3]) for row in rows])
-        first = np.cumsum(sizes) - sizes
+        first = np.cumsum(sizes + 1) - sizes - 1
+        text = np.frombuffer(b"\0".join(row[3] for row in rows) + b"\0\0", np.uint8).astype(np.uint16) + 2
+        text[first + sizes], text[-1] = 1, 0  # the ends of runs, and of all, differ from any byte
+        suffixes, common = sort_suffixes(text, 258, width)
+        repeated = np.zeros(len(text), bool)
+        same = np.flatnonzero(common >= width)
+        repeated[suffixes[same]] = repeated[suffixes[same - 1]] = True
         counts = sizes - width + 1
         owners = np.repeat(np.arange(len(rows)), counts)
         offsets = np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)
-        _, where, amounts = np.unique(Hasher()(data).windows(width)[first[owners] + offsets],
-                                      return_inverse=True, return_counts=True)
-        twice = np.flatnonzero(amounts[where] > 1)
+        twice = np.flatnonzero(repeated[first[owners] + offsets])
         new = np.ones(len(twice), bool)  # where a stretch of neighbouring strings begins
         new[1:] = (np.diff(twice) > 1) | (np.diff(owners[twice]) > 0)
         begins = np.flatnonzero(new)
@@ -173,7 +178,7 @@ def shared_parts(runs: DataFrame, width: int) -> DataFrame:
         held, size = [], 0
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if size > BATCH and row[0] != held[-1][0]:
+                if size > SHARD and row[0] != held[-1][0]:
                     yield compare(held)
                     held, size = [], 0
                 held.append(row)
@@ -191,7 +196,7 @@ def remove_repeats(docs: DataFrame, width: int = 400, id_col: str = "doc_id", te
     Texts are UTF-8 bytes, and strings never reach into the next text.  Returns
     ``doc_id, n_bytes, n_removed, n_spans, kept, kept_sha256`` for each row;
     ``kept`` is binary, since a cut may split a character.  Null texts count as
-    empty, and repeated rows repeat each other.  Strings are equal when their
+    empty, and repeated rows repeat each other.  Runs are equal when their
     64-bit hashes are.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from contrail.llm import (licenses, neighbours, ngram_join, packing, quality, secret_scan, source_mix,
-                          substring_dedup, token_counts, toxicity)
+                          substring_dedup, suffix_sort, token_counts, toxicity)
 from contrail.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, grams string, key int"
@@ -117,6 +117,20 @@ def test_repeated_passages_match_a_count_of_all_strings(spark, texts):
                 len(b), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_suffixes_sorted_in_memory_and_on_disk(monkeypatch):
+    rng = random.Random(3)
+    for in_memory in (suffix_sort.IN_MEMORY, 30):  # few entries in memory force recursion and files
+        monkeypatch.setattr(suffix_sort, "IN_MEMORY", in_memory)
+        for case in range(40):
+            n_symbols = rng.choice([1, 2, 3, 40])
+            unit = [rng.randint(1, n_symbols) for _ in range(rng.choice([1, 5, 300]))]
+            text = bytes([*(unit * 300)[:rng.randint(0, 250)], rng.randint(1, n_symbols), *unit[:20], 0])
+            order = sorted(range(len(text)), key=lambda i: text[i:])
+            shared = [len(os.path.commonprefix([text[a:a + 50], text[b:b + 50]])) for a, b in zip(order, order[1:])]
+            suffixes, common = suffix_sort.sort_suffixes(np.frombuffer(text, np.uint8), n_symbols + 1, 50)
+            assert (suffixes.tolist(), common.tolist()) == (order, [0, *shared]), case
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((1500, 24)).astype(np.float32)
