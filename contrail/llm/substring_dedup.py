@@ -25,7 +25,7 @@ from contrail.llm.suffix_sort import sort_suffixes
 from contrail.llm.text import saved
 
 SHORT = 32         # bytes of the strings that anchors are chosen from
-SHARD = 8_000_000  # bytes of runs that are sorted at once, unless one anchor has more
+SHARD = 3_000_000  # bytes of runs that are sorted at once, unless one anchor has more
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

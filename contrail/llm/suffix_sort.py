@@ -255,12 +255,12 @@ def sort_suffixes(symbols: np.ndarray, n_symbols: int, width: int, starts: np.nd
         order, common = sort_suffixes(names, n_names, width, first if starts is None else starts[first],
                                       lambda a, b: compare(first[a], first[b]))
 
-    large, large_common, done = column(n_large), column(n_large), 0
+    large, large_common, done = column(n_large), column(n_large, np.int32), 0
     for at, shared, is_seed in scan(symbols, starts, first[order], common, n_symbols, compare, width):
         size = len(at) - np.count_nonzero(is_seed)
         large[done:done + size], large_common[done:done + size] = at[~is_seed], shared[~is_seed]
         done += size
-    suffixes, common, end = column(len(symbols)), column(len(symbols) + 1), len(symbols)
+    suffixes, common, end = column(len(symbols)), column(len(symbols) + 1, np.int32), len(symbols)
     suffixes[0] = len(symbols) - 1
     mirrored = column(len(symbols), np.int32)
     np.subtract(n_symbols - 1, symbols, out=mirrored, casting="unsafe")
