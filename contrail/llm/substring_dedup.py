@@ -81,18 +81,20 @@ def as_bytes(value: pa.Scalar) -> np.ndarray:
 
 
 def anchor_runs(docs: DataFrame, width: int) -> DataFrame:
-    """``anchor, content, key, start, n, inner`` for every run of strings with one anchor.
+    """``anchor, content, key, start, n, inner, sides`` for every run of strings with one anchor.
 
     ``n`` strings start from byte ``start`` on; ``content`` is the hash of all
     their bytes.  ``inner`` marks runs that hold their anchor twice, which may
-    repeat a string by themselves.
+    repeat a string by themselves.  A string reaches at least ``beside`` bytes
+    past one end of its anchor; ``sides`` holds hashes of the run's bytes there.
     """
     inside = width - SHORT + 1
+    beside = (width - SHORT) // 2
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[] for _ in range(6)]
+            columns: list[list[np.ndarray]] = [[] for _ in range(8)]
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = as_bytes(text)
                 if len(data) < width:
@@ -102,18 +104,38 @@ def anchor_runs(docs: DataFrame, width: int) -> DataFrame:
                 anchors = lowest(short, inside)
                 starts = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1])
                 ends = np.append(starts[1:], len(anchors))
-                inner = [np.count_nonzero(short[a:b + inside - 1] == anchors[a]) > 1 for a, b in zip(starts, ends)]
+                found = [a + np.flatnonzero(short[a:b + inside - 1] == anchors[a]) for a, b in zip(starts, ends)]
+                amounts = np.array([len(places) for places in found])
+                places = np.concatenate(found)
+                before = places - beside >= np.repeat(starts, amounts)
+                after = places + SHORT + beside <= np.repeat(ends + width - 1, amounts)
+                sides = np.stack([hashes.parts(np.where(before, places - beside, places), places),
+                                  hashes.parts(places + SHORT, np.where(after, places + beside, places) + SHORT)], 1)
+                n_sides = np.add.reduceat(before.astype(np.int32) + after, np.cumsum(amounts) - amounts)
                 for column, values in zip(columns, (
                         anchors[starts].view(np.int64), hashes.parts(starts, ends + width - 1).view(np.int64),
-                        np.full(len(starts), key), starts, ends - starts, np.array(inner))):
+                        np.full(len(starts), key), starts, ends - starts, amounts > 1,
+                        sides[np.stack([before, after], 1)].view(np.int64), n_sides)):
                     column.append(values)
+            *plain, sides, n_sides = (np.concatenate(c) if c else np.empty(0, np.int64) for c in columns)
             kinds = [pa.int64()] * 5 + [pa.bool_()]
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_sides)), pa.int32()), pa.array(sides))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c) if c else [], kind) for c, kind in zip(columns, kinds)],
-                ["anchor", "content", "key", "start", "n", "inner"])
+                [*(pa.array(c.astype(bool) if kind == pa.bool_() else c, kind) for c, kind in zip(plain, kinds)), lists],
+                ["anchor", "content", "key", "start", "n", "inner", "sides"])
 
     return docs.select("key", "text").mapInArrow(
-        find, "anchor long, content long, key long, start long, n long, inner boolean")
+        find, "anchor long, content long, key long, start long, n long, inner boolean, sides array<long>")
+
+
+def meeting(runs: DataFrame) -> DataFrame:
+    """The runs that equal another one beside their common anchor, or may repeat a string by themselves."""
+    sides = runs.select("anchor", "content", F.explode("sides").alias("side"))
+    shared = (sides.groupBy("anchor", "side").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+              .filter("low < high").select("anchor", "side"))
+    met = sides.join(shared, ["anchor", "side"]).select("anchor", "content").distinct().withColumn("met", F.lit(True))
+    return (runs.join(met, ["anchor", "content"], "left").filter("inner or met")
+            .select("anchor", "key", "start", "n"))
 
 
 def compressed(docs: DataFrame) -> DataFrame:
@@ -204,14 +226,14 @@ def remove_repeats(docs: DataFrame, width: int = 400, id_col: str = "doc_id", te
     runs = saved(anchor_runs(docs, width))
     contents = runs.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.max("inner").alias("inner"),
-        F.min(F.struct("key", "start", "n")).alias("first"))
+        F.min(F.struct("key", "start", "n", "sides")).alias("first"))
     anchors = (contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), F.max("copies").alias("most"),
                                               F.max("inner").alias("any_inner"))
                .filter("contents > 1 or most > 1 or any_inner").select("anchor", "contents"))
     contents = saved(contents.join(anchors, "anchor"))
     whole = (runs.join(contents.filter("copies > 1").select("anchor", "content"), ["anchor", "content"])
              .select("key", "start", "n"))
-    open_runs = contents.filter("contents > 1 or inner").select("anchor", "first.*")
+    open_runs = meeting(contents.filter("contents > 1 or inner").select("anchor", "content", "inner", "first.*"))
     packed = compressed(docs)
     partly = shared_parts(run_bytes(packed, open_runs, width), width)
     spans = whole.unionByName(partly).groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
