@@ -26,6 +26,7 @@ from contrail.llm.text import saved
 
 SHORT = 32         # bytes of the strings that anchors are chosen from
 SHARD = 3_000_000  # bytes of runs that are sorted at once, unless one anchor has more
+PARTITION = 128_000_000  # bytes of runs for each task, about
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -130,7 +131,7 @@ def anchor_runs(docs: DataFrame, width: int) -> DataFrame:
 
 def meeting(runs: DataFrame) -> DataFrame:
     """The runs that equal another one beside their common anchor, or may repeat a string by themselves."""
-    sides = runs.select("anchor", "content", F.explode("sides").alias("side"))
+    sides = runs.select("anchor", "content", F.explode(F.array_distinct("sides")).alias("side"))
     shared = (sides.groupBy("anchor", "side").agg(F.min("content").alias("low"), F.max("content").alias("high"))
               .filter("low < high").select("anchor", "side"))
     met = sides.join(shared, ["anchor", "side"]).select("anchor", "content").distinct().withColumn("met", F.lit(True))
@@ -171,8 +172,10 @@ def run_bytes(docs: DataFrame, runs: DataFrame, width: int) -> DataFrame:
         cut, "anchor long, key long, start long, bytes binary")
 
 
-def shared_parts(runs: DataFrame, width: int) -> DataFrame:
-    """``key, start, n``: the strings in ``runs`` that stand more than once in them."""
+def shared_parts(runs: DataFrame, n_bytes: int, width: int) -> DataFrame:
+    """``key, start, n``: the strings in ``runs``, of ``n_bytes`` in all, that stand more than once in them."""
+    # Sorting is slow for the size of its input, so every core gets a part of even a small one.
+    n_parts = max(runs.sparkSession.sparkContext.defaultParallelism, n_bytes // PARTITION)
 
     def compare(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
         sizes = np.array([len(row[3]) for row in rows])
@@ -208,7 +211,7 @@ def shared_parts(runs: DataFrame, width: int) -> DataFrame:
         if held:
             yield compare(held)
 
-    return (runs.repartition("anchor").sortWithinPartitions("anchor")
+    return (runs.repartition(n_parts, "anchor").sortWithinPartitions("anchor")
             .mapInArrow(stream, "key long, start long, n long"))
 
 
@@ -233,9 +236,11 @@ def remove_repeats(docs: DataFrame, width: int = 400, id_col: str = "doc_id", te
     contents = saved(contents.join(anchors, "anchor"))
     whole = (runs.join(contents.filter("copies > 1").select("anchor", "content"), ["anchor", "content"])
              .select("key", "start", "n"))
-    open_runs = meeting(contents.filter("contents > 1 or inner").select("anchor", "content", "inner", "first.*"))
+    open_runs = saved(meeting(contents.filter("contents > 1 or inner")
+                              .select("anchor", "content", "inner", "first.*")))
+    n_bytes = open_runs.agg(F.coalesce(F.sum(F.col("n") + width - 1), F.lit(0))).first()[0]
     packed = compressed(docs)
-    partly = shared_parts(run_bytes(packed, open_runs, width), width)
+    partly = shared_parts(run_bytes(packed, open_runs, width), n_bytes, width)
     spans = whole.unionByName(partly).groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
