@@ -3,14 +3,15 @@
 Keys and passwords are drawn at random, while identifiers and words follow the
 habits of a language.  Two Markov models hold how often one character follows
 another, in random strings and in ordinary ones.  A string is a secret when the
-first model explains it far better than the second.
+first model explains it far better than the second.  The first learns from keys
+drawn in every alphabet that keys are written with, the second from the corpus.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 ASSIGN = (r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]+"
@@ -19,6 +20,12 @@ HEX = r"[0-9a-f]+"
 BASE = (("assign", ASSIGN, 2, 6), ("access", ACCESS, 0, 20), ("hex", HEX, 0, 24))
 # What the models judge: unbroken strings of the characters that keys are written with.
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
+DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+UPPER = LOWER.upper()
+# The encodings of keys; base36 stands for lower-case letters with digits.
+KEY_ALPHABETS = {"hex": DIGITS + "abcdef", "upper hex": DIGITS + "ABCDEF", "base32": UPPER + "234567",
+                 "base36": LOWER + DIGITS, "base62": UPPER + LOWER + DIGITS,
+                 "base64": UPPER + LOWER + DIGITS + "+/", "base64url": UPPER + LOWER + DIGITS + "-_"}
 ALPHABET = 128
 PRIOR = 5  # observations that the frequency of a character alone counts for
 
@@ -103,15 +110,29 @@ def base_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
                              for i, (kind, pattern, group, least) in enumerate(BASE)})
 
 
+def random_keys(spark: SparkSession, n_keys: int = 2000, length: int = 40) -> DataFrame:
+    """``value``: ``n_keys`` keys in each of ``KEY_ALPHABETS``, drawn by hash, so reruns agree."""
+    alphabets = F.array(*[F.lit(letters) for letters in KEY_ALPHABETS.values()])
+
+    def draw(letters: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(F.lit(1), F.lit(length)), lambda i: F.substr(
+            letters, (F.pmod(F.xxhash64("id", letters, i), F.length(letters)) + 1).cast("int"), F.lit(1))), "")
+
+    return spark.range(n_keys).select(F.explode(F.transform(alphabets, draw)).alias("value"))
+
+
 def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``value, is_random``: what the fixed patterns caught, against all other long strings."""
-    caught = F.transform(F.concat(*[f"{kind}_spans" for kind, *_ in BASE]), lambda span: span["value"])
+    """``value, is_random``: drawn keys, against the long strings of texts without a fixed pattern.
+
+    What the fixed patterns catch is no sample of keys: nearly all of it may be
+    written in one alphabet, and keys in the others would look ordinary.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    others = F.when(F.size(caught) == 0, F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
-    return base_spans(docs.select(text_col), text_col).select(F.explode(F.concat(
-        F.transform(caught, lambda v: F.struct(v.alias("value"), F.lit(True).alias("is_random"))),
-        F.transform(F.coalesce(others, F.array().cast("array<string>")),
-                    lambda v: F.struct(v.alias("value"), F.lit(False).alias("is_random"))))).alias("s")).select("s.*")
+    ordinary = (base_spans(docs.select(text_col), text_col)
+                .filter(F.size(F.concat(*[f"{kind}_spans" for kind, *_ in BASE])) == 0)
+                .select(F.explode(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).alias("value")))
+    return (ordinary.withColumn("is_random", F.lit(False))
+            .unionByName(random_keys(docs.sparkSession).withColumn("is_random", F.lit(True))))
 
 
 def scan_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text",

@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from contrail.llm import (licenses, neighbours, ngram_join, packing, quality, secret_scan, source_mix,
                           substring_dedup, suffix_sort, token_counts, toxicity)
 from contrail.llm.components import connected_components
+from contrail.llm.text import read_corpus
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, grams string, key int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -205,6 +206,21 @@ def test_secrets(spark):
     assert masked[7] == "see [secret] here" and masked[6] == "passwd=[secret]" and masked[0] is None
 
 
+@pytest.mark.parametrize("folder", ["small", "medium", "odd"])
+def test_keys_of_every_alphabet_look_random(spark, request, folder):
+    docs = read_corpus(spark, request.getfixturevalue(folder))
+    ratios = secret_scan.train_randomness(secret_scan.labelled_strings(docs))
+    rng = random.Random(21)  # the keys are made up for this test
+    keys = [(kind, "".join(rng.choice(letters) for _ in range(length)))
+            for kind, letters in secret_scan.KEY_ALPHABETS.items() for length in (32, 40) for _ in range(200)]
+    found = (spark.createDataFrame(keys, "kind string, value string")
+             .groupBy("kind", F.length("value")).agg(F.avg((secret_scan.randomness(F.col("value"), ratios) >= 12)
+                                                           .cast("int")).alias("share")).collect())
+    assert len(found) == 14 and min(r.share for r in found) >= 0.95
+    ordinary = docs.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z]{16,}"), F.lit(0))).alias("value"))
+    assert ordinary.filter(secret_scan.randomness(F.col("value"), ratios) >= 12).count() == 0
+
+
 def test_licences(spark, texts):
     odd = ["Intro\nReleased under the MIT License.", "He licensed the song under his own name.", None, "",
            "Licensed under CC BY-NC 4.0.\n\nLicensed under the Apache License, Version 2.0."]
