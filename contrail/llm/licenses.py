@@ -44,6 +44,7 @@ NOTICES = {
         "Public License as published by the Free Software Foundation",
     ),
     "MPL-2.0": (
+        "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
     "CC-BY": (
@@ -59,6 +60,7 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
     "all-rights-reserved": (
+        "All rights reserved.",
         "All rights reserved. No part of this publication may be reproduced without prior written permission.",
     ),
 }
@@ -119,7 +121,8 @@ def train_licences(ordinary: list[str], copies: int = 20, steps: int = 300, pena
             counts[row, [columns[gram] for gram in found if gram in columns]] = 1
         return counts, np.array([family for _, family in part])
 
-    made = examples([p for p in ordinary if not re.search("licen[sc]e", p.lower())], copies, random.Random(3))
+    made = examples([p for p in ordinary if not re.search("licen[sc]e|rights reserved", p.lower())],
+                    copies, random.Random(3))
     train, labels = matrix([x for i, x in enumerate(made) if i % 4])
     held, held_labels = matrix(made[::4])
     wanted = np.eye(len(FAMILIES))[labels]

@@ -230,6 +230,22 @@ def test_licences(spark, texts):
         (0, 1, "MIT"), (4, 0, "CC-BY-NC"), (4, 2, "Apache-2.0")}
 
 
+def test_short_licence_notices(spark, texts):
+    short = {"MIT": "Released under the MIT License.", "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+             "BSD": "Released under the BSD 3-Clause License.",
+             "GPL": "Licensed under the GNU General Public License, version 3.",
+             "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.", "CC-BY": "Licensed under CC BY 4.0.",
+             "CC-BY-SA": "Licensed under CC BY-SA 4.0.", "CC-BY-NC": "Licensed under CC BY-NC 4.0.",
+             "all-rights-reserved": "All rights reserved."}
+    assert [*short] == licenses.FAMILIES[1:]
+    ordinary = [t for t in texts if t and len(t) < 400] + ["All rights reserved."] * 20
+    odd = [f"Some words\n{notice}" for notice in short.values()] + ["Copyright 2020 A. Person. All rights reserved.",
+                                                                    "All seats were reserved by rights."]
+    got = licenses.find_licences(table(spark, odd), licenses.train_licences(ordinary)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [
+        *((i, 1, family) for i, family in enumerate(short)), (9, 0, "all-rights-reserved")]
+
+
 def test_source_mix_reaches_its_targets(spark, texts):
     docs = table(spark, texts * 3, sources=("a", "b", None, "a", "a"))
     schedule, placed = source_mix.mix_sources(docs, block_words=16)
