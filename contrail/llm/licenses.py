@@ -1,7 +1,7 @@
 """Find licence notices in texts with a classifier trained on their wording.
 
-Each paragraph is described by the word pairs and triples that it shares with
-known notices.  A multinomial logistic regression gives the chance of each
+Each line, and each paragraph of several lines, is described by the word pairs and
+triples that it shares with known notices.  A multinomial logistic regression gives the chance of each
 licence family and of an unknown paragraph.  A temperature, fitted on examples that
 training did not see, makes those chances honest.  A prediction only counts
 when the paragraph also repeats enough of one of the family's notices.
@@ -66,6 +66,7 @@ NOTICES = {
 }
 FAMILIES = [UNKNOWN, *NOTICES]
 PUNCTUATION = re.compile(r"[^\w.]+|\.(?!\d)")
+SENTENCE_END = re.compile(r"\.(?=\s)")
 
 
 @dataclass(frozen=True)
@@ -76,10 +77,28 @@ class LicenceModel:
 
 
 def word_grams(paragraph: str) -> set[str]:
-    """Word pairs and triples; the paragraph's start and end count as words."""
-    words = ["^", *PUNCTUATION.sub(" ", paragraph.lower()).split(), "$"]
-    pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
-    return {*pairs, *(f"{a} {b}" for a, b in zip(pairs, words[2:]))}
+    """Word pairs and triples of each sentence, whose start and end count as words."""
+    found = set()
+    for sentence in SENTENCE_END.split(paragraph.lower()):
+        words = ["^", *PUNCTUATION.sub(" ", sentence).split(), "$"]
+        if len(words) > 2:
+            pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+            found.update(pairs, (f"{a} {b}" for a, b in zip(pairs, words[2:])))
+    return found
+
+
+def paragraphs(text: str) -> Iterator[tuple[int, list[str]]]:
+    """Runs of neighbouring lines that hold words, each with the number of its first line.
+
+    A line with nothing but comment marks parts paragraphs as a blank one does.
+    """
+    held: list[str] = []
+    for number, line in enumerate([*text.split("\n"), ""]):
+        if re.search(r"\w", line):
+            held.append(line)
+        elif held:
+            yield number - len(held), held
+            held = []
 
 
 def examples(ordinary: list[str], copies: int, chance: random.Random) -> list[tuple[set[str], int]]:
@@ -148,31 +167,47 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
                   least_chance: float = 0.5, least_repeated: float = 0.6) -> DataFrame:
     """``doc_id, paragraph, family, chance, repeated`` for each licence notice in ``docs``.
 
-    ``paragraph`` counts the text's lines from 0.  ``repeated`` is the share of
-    the nearest notice's word pairs and triples that the line repeats; below
-    ``least_repeated`` a prediction is not confirmed and left out.  Null and
-    empty texts have no notices; repeated rows give repeated results.
+    ``paragraph`` is the line, counted from 0, that holds the notice.  For a
+    notice wrapped over several lines it is the first line of their paragraph, which
+    tells only of families that none of its lines names alone.  ``repeated`` is
+    the share of the nearest notice's word pairs and triples that the text
+    repeats; below ``least_repeated`` a prediction is not confirmed and left out.
+    Null and empty texts have no notices; repeated rows give repeated results.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        notices = [[word_grams(notice) - {""} for notice in NOTICES[family]] for family in FAMILIES[1:]]
-        first_words = {gram.split(" ")[0] for gram in model.grams} - {"^"}
+        notices = [[word_grams(notice) for notice in NOTICES[family]] for family in FAMILIES[1:]]
+        fewest = least_repeated * min(len(notice) for family in notices for notice in family)
+
+        def families(found: set[str]) -> Iterator[tuple[str, float, float]]:
+            """The most likely family, then that of what its notices leave over, while they are confirmed."""
+            left = found = found & model.grams.keys()
+            while left and len(found) >= fewest:
+                counts = np.zeros((1, len(model.grams) + 1))
+                counts[0, [0, *(model.grams[gram] for gram in left)]] = 1
+                chance = chances(counts, model.weights, model.temperature)[0]
+                best = int(chance.argmax())
+                if not best or chance[best] < least_chance:
+                    return
+                repeated = max(len(notice & found) / len(notice) for notice in notices[best - 1])
+                rest = left.difference(*notices[best - 1])
+                if repeated < least_repeated or rest == left:
+                    return
+                yield FAMILIES[best], float(chance[best]), repeated
+                left = rest
+
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for number, line in enumerate((text.as_py() or "").split("\n")):
-                    # Without three words of the notices there is no pair or triple to judge.
-                    if len(first_words.intersection(PUNCTUATION.sub(" ", line.lower()).split())) < 3:
-                        continue
-                    found = word_grams(line)
-                    counts = np.zeros((1, len(model.grams) + 1))
-                    counts[0, [0, *(model.grams[gram] for gram in found if gram in model.grams)]] = 1
-                    chance = chances(counts, model.weights, model.temperature)[0]
-                    best = int(chance.argmax())
-                    if best and chance[best] >= least_chance:
-                        repeated = max(len(notice & found) / len(notice) for notice in notices[best - 1])
-                        if repeated >= least_repeated:
-                            rows.append((doc_id, number, FAMILIES[best], float(chance[best]), repeated))
+                for first, lines in paragraphs(text.as_py() or ""):
+                    named = set()
+                    for number, line in enumerate(lines, first):
+                        for found in families(word_grams(line)):
+                            rows.append((doc_id, number, *found))
+                            named.add(found[0])
+                    if len(lines) > 1:
+                        rows += [(doc_id, first, *found) for found in families(word_grams(" ".join(lines)))
+                                 if found[0] not in named]
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(columns, (

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -246,6 +247,25 @@ def test_short_licence_notices(spark, texts):
         *((i, 1, family) for i, family in enumerate(short)), (9, 0, "all-rights-reserved")]
 
 
+def test_wrapped_licence_notices(spark, texts):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+           "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+           "that the following conditions are met:")
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+           "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+           "option) any later version.")
+    mit, bsd, gpl = (textwrap.wrap(notice, 60) for notice in (mit, bsd, gpl))
+    odd = ["\n".join(["Some words", "", *mit]), "\n".join(bsd), "\n".join(f"# {line}" for line in ["A tool.", "", *gpl]),
+           "\n".join([*bsd, *gpl]), "\n".join(["Intro", "Released under the MIT License.", "Copyright A. Person. All rights",
+                                              "reserved. Ask first."])]
+    got = licenses.find_licences(table(spark, odd), licenses.train_licences([t for t in texts if t and len(t) < 400]))
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in got.collect()) == [
+        (0, 2, "MIT"), (1, 0, "BSD"), (2, 2, "GPL"), (3, 0, "BSD"), (3, 0, "GPL"), (4, 0, "all-rights-reserved"),
+        (4, 1, "MIT")]
+
+
 def test_source_mix_reaches_its_targets(spark, texts):
     docs = table(spark, texts * 3, sources=("a", "b", None, "a", "a"))
     schedule, placed = source_mix.mix_sources(docs, block_words=16)
