@@ -17,6 +17,7 @@ PROJECTIONS = 80
 THRESHOLD = 0.6      # share of the windows that a vector must fall into
 WIDENING = 1.25      # factor from one window width to the next
 VERIFIED = 0.08      # share of a block that is verified before a query stops
+LEAST_VERIFIED = 400  # and the fewest vectors: a share of a small block misses too many of the nearest
 BLOCK = 20_000       # vectors that one task indexes
 QUERY_BLOCK = 2_000  # queries that it answers
 START_WIDTH = 0.7    # of the first windows to either side; projections have variance 1
@@ -73,7 +74,7 @@ def search_block(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.Dat
             projected = (index / lengths[:, None] @ axes).T
             order = np.argsort(projected, axis=1, kind="stable")
             ranked = np.take_along_axis(projected, order, axis=1)
-            enough = k + 1 + int(VERIFIED * len(ids))
+            enough = k + 1 + max(LEAST_VERIFIED, int(VERIFIED * len(ids)))
             for at in range(0, len(asked), 100):  # bounds the counters in memory
                 wanted = np.stack(asked["vector"][at:at + 100]).astype(np.float64)
                 sizes = np.sqrt((wanted * wanted).sum(axis=1))

@@ -153,6 +153,21 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert len(got) == 31 and hits >= 0.9 * 5 * len(got) and got[3][1][0] == 7
 
 
+@pytest.mark.parametrize("folder", ["small", "medium", "odd"])
+def test_neighbours_recall_on_small_tables(spark, request, folder):
+    df = read_corpus(spark, request.getfixturevalue(folder), "embeddings").filter(neighbours.usable(F.col("embedding")))
+    df = df.dropDuplicates(["vec_id"]).select("vec_id", "embedding").localCheckpoint()
+    rows = df.collect()
+    ids = np.array([r.vec_id for r in rows])
+    unit = np.array([r.embedding for r in rows], float)
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    scores = unit @ unit.T
+    np.fill_diagonal(scores, -2)
+    fifth = dict(zip(ids.tolist(), np.sort(scores, axis=1)[:, -5]))
+    found = neighbours.nearest_vectors(df, df).collect()
+    assert sum(r.score >= fifth[r.query_id] - 1e-9 for r in found) >= 0.9 * 5 * len(rows)
+
+
 def test_token_counts_of_whole_and_chunked_texts(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoder = sentencepiece.SentencePieceProcessor(model_file=path)
