@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from contrail.llm import (licenses, neighbours, ngram_join, packing, quality, secret_scan, source_mix,
+from contrail.llm import (licenses, neighbours, ngram_join, packing, quality, secret_scan, sharding, source_mix,
                           substring_dedup, token_counts, toxicity)
 from contrail.llm.text import read_corpus
 
@@ -46,8 +46,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     ratios = secret_scan.train_randomness(secret_scan.labelled_strings(docs))
     scanned = secret_scan.scan_secrets(docs, ratios)
     base = F.filter("spans", lambda span: span["kind"] < len(secret_scan.BASE))
-    counts = [F.size(F.filter("spans", lambda span, i=i: span["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, (kind, *_) in enumerate(secret_scan.BASE)]
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == number)).cast("long")
+
+    counts = [count(i).alias(f"n_{kind}") for i, (kind, *_) in enumerate(secret_scan.BASE)]
     return scanned.select("doc_id", *counts, F.sha2(secret_scan.write_spans(base), 256).alias("base_sha256"),
                           secret_scan.write_spans(F.col("spans")).alias("spans"))
 
@@ -73,3 +76,13 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur more than once."""
     return substring_dedup.remove_repeats(read_corpus(spark, folder)).drop("kept")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards with equal numbers of documents, most of which stay where they are when a shard is added."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_corpus(spark, folder).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return sharding.assign_shards(docs, 8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
