@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from contrail.functions.delay import register_delay_functions
 from contrail.operators import (
-    activity, behavior, changelog, dashboard, delays, forecast, routes, status, wire)
+    activity, behavior, causes, changelog, dashboard, delays, forecast, history, journeys, routes, status, wire)
 from contrail.plans.views import drop_views, publish_views
 from contrail.session import fresh_subdir
 from contrail.sources import avro, cdc, topics
@@ -97,6 +97,10 @@ def most_reliable_airlines(spark: SparkSession, folder: str) -> DataFrame:
     return delays.most_reliable_airlines(_reports(spark, folder))
 
 
+def delay_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.delay_causes(_events(spark, folder))
+
+
 # ------------------------------------------------------------------ routes
 
 def route_popularity(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,6 +119,14 @@ def hub_min_legs(spark: SparkSession, folder: str) -> DataFrame:
     return routes.hub_min_legs(_events(spark, folder))
 
 
+def quickest_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.quickest_journeys(_reports(spark, folder), PINNED_NOW)
+
+
+def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.missed_connections(_reports(spark, folder))
+
+
 # --------------------------------------------------------------- dashboard
 
 def _dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,6 +164,11 @@ def flight_geography(spark: SparkSession, folder: str) -> DataFrame:
                                       read_table(spark, folder, "airport_log"))
 
 
+def flight_reports_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return history.flight_reports_as_of(_reports(spark, folder), read_table(spark, folder, "airline_log"),
+                                        read_table(spark, folder, "airport_log"))
+
+
 # ------------------------------------------------------------ keyed topics
 
 def airline_dimension(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from contrail.operators import activity, behavior, changelog, dashboard, delays, routes, status, wire
+from contrail.operators import (
+    activity, behavior, causes, changelog, dashboard, delays, history, routes, status, wire)
 from contrail.plans import jobs
 from contrail.sources import avro, cdc, topics
 from tests.compare import check_against_sql
@@ -58,6 +59,8 @@ CASES = {
     "product_current": (jobs.product_current, cdc.PRODUCT_CURRENT_SQL, False, ()),
     "airline_delay_changelog": (jobs.airline_delay_changelog, changelog.AIRLINE_DELAY_CHANGELOG_SQL,
                                 False, ()),
+    "flight_reports_as_of": (jobs.flight_reports_as_of, history.FLIGHT_REPORTS_AS_OF_SQL, False, ()),
+    "delay_causes": (jobs.delay_causes, causes.DELAY_CAUSES_SQL, False, ()),
 }
 
 # Jobs over the framed wire topic; their SQL decodes the records in DuckDB.

@@ -6,6 +6,9 @@ import json
 from datetime import datetime, timezone
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from contrail.operators.history import join_as_of, validity_periods
 from contrail.sources import cdc, topics
 from contrail.sources.schemas import JSON_TOPIC
 
@@ -84,3 +87,22 @@ def test_change_feed_applies_in_offset_order(spark):
     kinds = sorted((r.partition_id, r.record_offset, r.kind) for r in cdc.product_changelog(feed).collect())
     assert kinds == [(0, 0, "+I"), (0, 1, "+U"), (0, 1, "-U"), (0, 3, "+U"), (0, 3, "-U"),
                      (1, 0, "+I"), (1, 1, "-D"), (2, 0, "+I"), (2, 1, "-D"), (2, 2, "+I")]
+
+
+def test_reference_data_as_of_a_time(spark):
+    """A made-up airline log with a rename, a delete and two entries of one moment."""
+    log = spark.createDataFrame(
+        [("a", "first", 0, 1, 10), ("a", "second", 0, 2, 20), ("a", "corrected", 0, 3, 20), ("a", None, 1, 1, 30),
+         ("b", "b", 0, 4, 15), (None, "nobody", 0, 5, 0)],
+        "record_key string, record_value string, partition_id int, record_offset long, seconds long").withColumn(
+        "record_time", F.timestamp_seconds("seconds"))
+    periods = validity_periods(log, F.col("record_key"), {"value": F.col("record_value")})
+    rows = spark.createDataFrame([(c, t) for c in ("a", "b", "A", None) for t in (9, 10, 19, 20, 29, 30, 99)],
+                                 "code string, seconds long").withColumn("at", F.timestamp_seconds("seconds"))
+    got = {(r.code, r.seconds): r.name for r in join_as_of(
+        rows.withColumnRenamed("code", "key"), periods, "key", "at", {"value": "name"})
+        .withColumnRenamed("key", "code").collect()}
+    assert len(got) == 28
+    assert {k[1]: v for k, v in got.items() if k[0] == "a"} == {
+        9: None, 10: "first", 19: "first", 20: "corrected", 29: "corrected", 30: None, 99: None}
+    assert got["b", 10] is None and got["b", 99] == "b" and got["A", 99] is None and got[None, 99] is None
