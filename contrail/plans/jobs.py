@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from contrail.functions.delay import register_delay_functions
 from contrail.operators import (
-    activity, behavior, causes, changelog, dashboard, delays, forecast, history, journeys, routes, status, wire)
+    activity, behavior, causes, changelog, congestion, dashboard, delays, forecast,
+    history, journeys, routes, status, wire)
 from contrail.plans.views import drop_views, publish_views
 from contrail.session import fresh_subdir
 from contrail.sources import avro, cdc, topics
@@ -328,6 +329,10 @@ def origin_congestion_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return wire.origin_congestion(_wire(spark, folder), "1 hour", 5)
 
 
+def congestion_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return congestion.congestion_corrections(_wire(spark, folder))
+
+
 def session_airline_activity(spark: SparkSession, folder: str) -> DataFrame:
     return wire.session_airline_activity(_wire(spark, folder), 30)
 
@@ -370,6 +375,14 @@ def flight_sql_views(spark: SparkSession, folder: str, names: dict | None = None
 
 # ------------------------------------------------------------------ streams
 
+def _run_stream(spark: SparkSession, folder: str, use_case: str) -> str:
+    """Run a stream to the end of the tables in ``folder``; returns the folder of its output."""
+    from contrail.streaming.jobs import StreamSettings, run_to_end
+    run_dir = fresh_subdir(spark, use_case)
+    run_to_end(use_case, spark, StreamSettings(folder, f"{run_dir}/out", f"{run_dir}/checkpoint"))
+    return f"{run_dir}/out/{use_case}"
+
+
 def late_row_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the events table through the 30-second-watermark hourly count and return its output.
 
@@ -378,8 +391,10 @@ def late_row_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     are those closed by the data seen, and rows for already-closed windows
     were dropped.
     """
-    from contrail.streaming.jobs import StreamSettings, run_to_end
-    run_dir = fresh_subdir(spark, "late_row_hourly_counts")
-    settings = StreamSettings(folder, f"{run_dir}/out", f"{run_dir}/checkpoint")
-    run_to_end("late_row_hourly_counts", spark, settings)
-    return spark.read.parquet(f"{run_dir}/out/late_row_hourly_counts")
+    return spark.read.parquet(_run_stream(spark, folder, "late_row_hourly_counts"))
+
+
+def live_flight_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the flight topic into five reports and return them after its last record."""
+    from contrail.streaming.live import LiveReports
+    return LiveReports(_run_stream(spark, folder, "live_flight_analytics")).read(spark)

@@ -23,8 +23,10 @@ from contrail.sources.schemas import TABLE_SCHEMAS
 from contrail.sources.tables import stream_table
 from contrail.sources.topics import (
     airline_dimension, airport_dimension, json_key_field, latest_per_key)
+from contrail.streaming import keyed_state
+from contrail.streaming.live import CongestionPublisher, LiveReports
 from contrail.streaming.sinks import (
-    ChangelogSink, KeyedUpsertSink, LatestPerKeySink, SnapshotSink, read_upsert_table, write_batch)
+    ChangelogSink, KeyedTableSink, KeyedUpsertSink, LatestPerKeySink, SnapshotSink, read_upsert_table, write_batch)
 
 CANONICAL_WATERMARK = "30 seconds"
 WIRE_WATERMARK = "5 seconds"
@@ -126,8 +128,14 @@ def delay_alert_table(spark: SparkSession, output: str) -> DataFrame:
 
 
 def delay_streak_alerts(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
-    """Keep each flight's departure; ``delay_streak_table`` finds the runs of late ones."""
-    return [_latest(s, s.read(spark, "flight_events"), "delay_streak_alerts", activity.first_departures)]
+    """Write each run of late departures once it ends, and keep each flight's departure.
+
+    ``ended_delay_streaks`` holds the runs.  From the departures, ``delay_streak_table`` finds all runs anew, those
+    still open and those that a very late event changed included.
+    """
+    events = s.read(spark, "flight_events")
+    return [_append_files(s, keyed_state.ended_streaks(events), "ended_delay_streaks"),
+            _latest(s, events, "delay_streak_alerts", activity.first_departures)]
 
 
 def delay_streak_table(spark: SparkSession, output: str, ended: bool = True) -> DataFrame:
@@ -163,6 +171,15 @@ def idle_totals_table(spark: SparkSession, output: str, idle_minutes: int = 60)
     return activity.totals_since_idle(buckets, idle_minutes)
 
 
+def airline_totals_idle_by_clock(spark: SparkSession, s: StreamSettings,
+                                 idle_seconds: int = 3600) -> list[StreamingQuery]:
+    """Keep totals per airline that are deleted after an hour by the clock without events, then start from zero."""
+    flagged = status.flight_delay_flags(s.read(spark, "flight_events"), s.now)
+    sink = KeyedUpsertSink(f"{s.output}/airline_totals_idle_by_clock", ["airline_code"], s.compact_every, gone="idle")
+    return [s.writer(keyed_state.totals_until_idle(flagged, idle_seconds), "airline_totals_idle_by_clock", "update")
+            .foreachBatch(sink).start()]
+
+
 def flights_to_avro(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
     events = s.read(spark, "flight_events")
 
@@ -185,6 +202,13 @@ def airline_delays_table(spark: SparkSession, s: StreamSettings) -> list[Streami
     return [_upsert(s, delays.airline_delays_table(reports), "airline_delays_table", ["airline"])]
 
 
+def airline_delays_upsert_records(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
+    """Publish the airline delay table as keyed records: changed keys only, and a null value for keys that left."""
+    table = delays.airline_delays_table(s.read(spark, "flight_reports"))
+    sink = KeyedTableSink(f"{s.output}/airline_delays_upsert_records", ["airline"], s.compact_every)
+    return [s.writer(table, "airline_delays_upsert_records", "complete").foreachBatch(sink).start()]
+
+
 def route_analytics_table(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
     reports = s.read(spark, "flight_reports")
     return [_upsert(s, routes.route_analytics_table(reports), "route_analytics_table",
@@ -344,6 +368,18 @@ def flight_topic_ingest(spark: SparkSession, s: StreamSettings) -> list[Streamin
     return [s.writer(records, "flight_topic_ingest", "append").foreachBatch(split).start()]
 
 
+def live_flight_analytics(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
+    """Decode the flight topic once and keep five reports and the rejected records in step."""
+    return [s.writer(s.read(spark, "flight_topic"), "live_flight_analytics", "append")
+            .foreachBatch(LiveReports(f"{s.output}/live_flight_analytics", s.compact_every)).start()]
+
+
+def live_congestion(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
+    """Hourly departures per origin as they were published, and as late records corrected them."""
+    return [s.writer(s.read(spark, "flight_topic"), "live_congestion", "append")
+            .foreachBatch(CongestionPublisher(f"{s.output}/live_congestion", s.compact_every)).start()]
+
+
 def wire_airline_delay(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
     return [_upsert(s, wire.wire_airline_delay(_wire_stream(spark, s)), "wire_airline_delay",
                     ["airline"])]
@@ -383,15 +419,19 @@ USE_CASES: dict[str, Callable[[SparkSession, StreamSettings], list[StreamingQuer
     "delay_alerts": delay_alerts,
     "late_row_hourly_counts": late_row_hourly_counts,
     "airline_totals_idle_reset": airline_totals_idle_reset,
+    "airline_totals_idle_by_clock": airline_totals_idle_by_clock,
     "delay_streak_alerts": delay_streak_alerts,
     "flights_to_avro": flights_to_avro,
     "airline_delays_table": airline_delays_table,
+    "airline_delays_upsert_records": airline_delays_upsert_records,
     "route_analytics_table": route_analytics_table,
     "airline_delay_changelog": airline_delay_changelog,
     "flight_status_dashboard": flight_status_dashboard,
     "product_current": product_current,
     "purchase_counts_by_item": purchase_counts_by_item,
     "flight_topic_ingest": flight_topic_ingest,
+    "live_flight_analytics": live_flight_analytics,
+    "live_congestion": live_congestion,
     "wire_airline_delay": wire_airline_delay,
     "wire_route_counts": wire_route_counts,
     "wire_airline_routes": wire_airline_routes,

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from contrail.operators.changelog import result_changelog, upsert_records
+from contrail.operators.changelog import changed_records, result_changelog, upsert_records
 
 
 def committed_values(spark: SparkSession, path: str, column: str) -> list[int]:
@@ -51,16 +51,34 @@ class KeyedUpsertSink:
     Use with ``outputMode("update")``: each micro-batch holds only the keys
     whose result changed, and only those are written.  With
     ``compact_every=n`` the folders are folded into a snapshot after every
-    n-th micro-batch.
+    n-th micro-batch.  Rows where the boolean column ``gone`` is true delete their key.
     """
 
-    def __init__(self, path: str, keys: list[str], compact_every: int | None = None):
-        self.path, self.keys, self.compact_every = path, keys, compact_every
+    def __init__(self, path: str, keys: list[str], compact_every: int | None = None, gone: str | None = None):
+        self.path, self.keys, self.compact_every, self.gone = path, keys, compact_every, gone
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(upsert_records(batch, self.keys), f"{self.path.rstrip('/')}/batches", batch_id)
+        self.write(upsert_records(batch, self.keys, self.gone), batch_id)
+
+    def write(self, records: DataFrame, batch_id: int) -> None:
+        write_batch(records, f"{self.path.rstrip('/')}/batches", batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            compact_upserts(batch.sparkSession, self.path)
+            compact_upserts(records.sparkSession, self.path)
+
+
+class KeyedTableSink(KeyedUpsertSink):
+    """``foreachBatch`` sink for results that come whole each time, such as those of ``outputMode("complete")``.
+
+    Each table is compared with the one before it.  Only keys whose values changed are
+    written, and a key that left the table is written with a null value.
+    """
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        records = upsert_records(batch, self.keys, self.gone)
+        if committed_values(batch.sparkSession, f"{self.path.rstrip('/')}/batches", "batch_id"):
+            before = _last_value_per_key(_upsert_rows(batch.sparkSession, self.path, batch_id - 1))
+            records = changed_records(before, records)
+        self.write(records, batch_id)
 
 
 def _last_value_per_key(records: DataFrame) -> DataFrame:
@@ -71,7 +89,8 @@ def _last_value_per_key(records: DataFrame) -> DataFrame:
 
 def _upsert_rows(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
     path = path.rstrip("/")
-    snapshots = committed_values(spark, f"{path}/snapshots", "upto")
+    snapshots = [covered for covered in committed_values(spark, f"{path}/snapshots", "upto")
+                 if upto is None or covered <= upto]
     rows = spark.read.parquet(f"{path}/batches")
     if snapshots:
         rows = rows.where(F.col("batch_id") > snapshots[-1])
@@ -109,7 +128,8 @@ class LatestPerKeySink:
     ``reduce`` turns any set of rows into one row per key (for instance a
     ``max_by`` over offsets).  It is applied to each micro-batch before the
     write and again over all batches on read; because "latest" is
-    associative, the result equals ``reduce`` over every row ever seen.
+    associative, the result equals ``reduce`` over every row ever seen.  Any other
+    associative reduction will do too, such as adding up counts and totals.
 
     Micro-batches land under ``<path>/batches``.  ``compact`` folds them into
     a snapshot under ``<path>/snapshots/upto=<b>``, and later reads start
@@ -126,12 +146,13 @@ class LatestPerKeySink:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch.sparkSession)
 
-    def _latest_snapshot(self, spark: SparkSession) -> int | None:
-        covered = committed_values(spark, f"{self.path}/snapshots", "upto")
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+        covered = [last for last in committed_values(spark, f"{self.path}/snapshots", "upto")
+                   if upto is None or last <= upto]
         return covered[-1] if covered else None
 
     def _rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        snapshot = self._latest_snapshot(spark)
+        snapshot = self._latest_snapshot(spark, upto)
         batches = spark.read.parquet(f"{self.path}/batches")
         if snapshot is not None:
             batches = batches.where(F.col("batch_id") > snapshot)
@@ -143,8 +164,13 @@ class LatestPerKeySink:
             rows = base.unionByName(rows)
         return rows
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.reduce(self._rows(spark))
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The table after all micro-batches, or after those up to ``upto``."""
+        return self.reduce(self._rows(spark, upto))
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """The last micro-batch that is written whole, -1 before the first."""
+        return max(committed_values(spark, f"{self.path}/batches", "batch_id"), default=-1)
 
     def compact(self, spark: SparkSession) -> int:
         """Write a snapshot covering every batch written so far; returns its last batch id."""

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from contrail.operators import (
-    activity, behavior, causes, changelog, dashboard, delays, history, routes, status, wire)
+    activity, behavior, causes, changelog, congestion, dashboard, delays, history, routes, status, wire)
 from contrail.plans import jobs
 from contrail.sources import avro, cdc, topics
+from contrail.streaming import live
 from tests.compare import check_against_sql
 
 # job, DuckDB SQL, whether row order is part of the result, columns with no fixed value
@@ -81,6 +82,8 @@ WIRE_CASES = {
     "sliding_airline_delay": (jobs.sliding_airline_delay, wire.SLIDING_AIRLINE_DELAY_SQL, False),
     "origin_congestion_hourly": (jobs.origin_congestion_hourly,
                                  wire.ORIGIN_CONGESTION_HOURLY_SQL, False),
+    "congestion_corrections": (jobs.congestion_corrections, congestion.CONGESTION_CORRECTIONS_SQL, False),
+    "live_flight_analytics": (jobs.live_flight_analytics, live.LIVE_FLIGHT_ANALYTICS_SQL, False),
     "session_airline_activity": (jobs.session_airline_activity,
                                  wire.SESSION_AIRLINE_ACTIVITY_SQL, False),
     "wire_to_canonical": (jobs.wire_to_canonical, wire.WIRE_TO_CANONICAL_SQL, False),
