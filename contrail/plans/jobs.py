@@ -29,6 +29,17 @@ FORECAST_SPLIT = "2025-03-22 00:00:00"
 AIRLINE_SCHEMA_ID = 100021
 AIRPORT_SCHEMA_ID = 100022
 
+# What a gate-planning system reads from the flight topic: fields renamed, widened and
+# not written yet.
+GATE_PLANNING_FLIGHT = {"type": "record", "name": "GatePlanningFlight", "fields": [
+    {"name": "flightNumber", "type": "string"},
+    {"name": "carrier", "type": "string", "aliases": ["airline"]},
+    {"name": "scheduledDeparture", "type": "long"},
+    {"name": "actualDeparture", "type": ["null", "long"], "default": None},
+    {"name": "aircraft", "type": "string", "default": "Unknown"},
+    {"name": "seatCapacity", "type": "long", "default": 0},
+    {"name": "terminal", "type": "string", "default": "Unknown"}]}
+
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "flight_events")
@@ -275,6 +286,11 @@ def flights_as_v2(spark: SparkSession, folder: str) -> DataFrame:
     return avro.flights_as_v2(_topic(spark, folder))
 
 
+def flights_as_given_schema(spark: SparkSession, folder: str, reader: str | dict = GATE_PLANNING_FLIGHT) -> DataFrame:
+    """The flight topic under a reader schema of the caller's, here that of a gate-planning system."""
+    return avro.read_with_schema(_topic(spark, folder), reader)
+
+
 def flights_to_avro(spark: SparkSession, folder: str) -> DataFrame:
     return avro.flights_to_avro(_events(spark, folder))
 
@@ -282,15 +298,15 @@ def flights_to_avro(spark: SparkSession, folder: str) -> DataFrame:
 def airlines_to_avro(spark: SparkSession, folder: str) -> DataFrame:
     """Current airlines as framed Avro records keyed by airline code."""
     airlines = topics.airline_dimension(read_table(spark, folder, "airline_log"))
-    return avro.publish_keyed(airlines, "airlineCode", avro.AIRLINE_FIELDS,
-                              [n for n, _ in avro.AIRLINE_FIELDS], AIRLINE_SCHEMA_ID)
+    return avro.publish_keyed(airlines, "airlineCode", avro.AIRLINE_RECORD,
+                              [field["name"] for field in avro.AIRLINE_RECORD["fields"]], AIRLINE_SCHEMA_ID)
 
 
 def airports_to_avro(spark: SparkSession, folder: str) -> DataFrame:
     """Current airports as framed Avro records keyed by airport code."""
     airports = topics.airport_dimension(read_table(spark, folder, "airport_log"))
-    return avro.publish_keyed(airports, "airportCode", avro.AIRPORT_FIELDS,
-                              [n for n, _ in avro.AIRPORT_FIELDS], AIRPORT_SCHEMA_ID)
+    return avro.publish_keyed(airports, "airportCode", avro.AIRPORT_RECORD,
+                              [field["name"] for field in avro.AIRPORT_RECORD["fields"]], AIRPORT_SCHEMA_ID)
 
 
 def wire_to_canonical(spark: SparkSession, folder: str) -> DataFrame:

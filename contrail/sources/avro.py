@@ -9,34 +9,20 @@ Avro binary record.  Two writer schemas are known:
 * ``100018`` (v2): v1 followed by aircraft (string), gate (union
   null/string) and seatCapacity (int).
 
-Framing checks are Spark expressions.  The record body itself goes through
-an Arrow-batched pandas UDF in each direction, because the Avro module is
-not always on the classpath: decoding is a small loop over varints and
-strings that also rejects trailing bytes (which a lenient reader lets
-through), and encoding is its mirror image.  A pure-expression encoder was
-measured about ten times slower: the varint of each field needs a few dozen
-shift, mask and branch expressions, and the resulting projection is too
-large for the JIT.
+Framing checks are Spark expressions.  Record bodies are read and written by
+``avro_columns``, because the Avro module is not always on the classpath and reads
+records with trailing bytes as valid.
 """
 
 from __future__ import annotations
 
-import struct
-import sys
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql import types as T
 
+from contrail.sources.avro_columns import body_reader, body_writer, record_fields
 from contrail.sources.schemas import WIRE_DECODED, WIRE_V1_FIELDS
 
-# The functions below run in Python workers on executors.  Pickling this
-# module by value ships its code with each task, so executors need no
-# installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Schema ids of the two writer schemas of the flight topic.
 SCHEMA_V1 = 100017
 SCHEMA_V2 = 100018
@@ -45,107 +31,28 @@ SCHEMA_V2 = 100018
 NULL_VALUE, NOT_FRAMED, UNKNOWN_SCHEMA, BAD_BODY = "null_value", "not_framed", "unknown_schema", "bad_body"
 VALID_V1, VALID_V2 = "valid_v1", "valid_v2"
 
-_DECODED_WITH_FLAG = T.StructType(
-    [T.StructField("ok", T.BooleanType(), True)] + list(WIRE_DECODED.fields))
-
-
-class _BadBody(ValueError):
-    pass
-
-
-# Field lists of the record schemas, in writer order.  Types: string, long,
-# int, double, and the unions null|long and null|string (branch 0 is null).
-FLIGHT_V1_FIELDS = [("flightNumber", "string"), ("airline", "string"), ("origin", "string"),
-                    ("destination", "string"), ("scheduledDeparture", "long"),
-                    ("actualDeparture", "null|long"), ("status", "string")]
-FLIGHT_V2_FIELDS = FLIGHT_V1_FIELDS + [("aircraft", "string"), ("gate", "null|string"),
-                                       ("seatCapacity", "int")]
-AIRLINE_FIELDS = [("airlineCode", "string"), ("airlineName", "string"), ("country", "string")]
-AIRPORT_FIELDS = [("airportCode", "string"), ("airportName", "string"), ("city", "string"),
-                  ("country", "string"), ("latitude", "double"), ("longitude", "double")]
-
-
-def _read_long(buf: bytes, pos: int, max_bytes: int = 10) -> tuple[int, int]:
-    result = shift = 0
-    for _ in range(max_bytes):
-        if pos >= len(buf):
-            raise _BadBody("truncated varint")
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if not b & 0x80:
-            if result >= 1 << 64:
-                raise _BadBody("varint over 64 bits")
-            return (result >> 1) ^ -(result & 1), pos
-        shift += 7
-    raise _BadBody("varint too long")
-
-
-def _read_value(buf: bytes, pos: int, kind: str):
-    if kind.startswith("null|"):
-        branch, pos = _read_long(buf, pos)
-        if branch == 0:
-            return None, pos
-        if branch != 1:
-            raise _BadBody("bad union branch")
-        kind = kind[len("null|"):]
-    if kind == "string":
-        size, pos = _read_long(buf, pos)
-        if size < 0 or pos + size > len(buf):
-            raise _BadBody("bad string length")
-        return buf[pos:pos + size].decode("utf-8", errors="replace"), pos + size
-    if kind == "long":
-        return _read_long(buf, pos)
-    if kind == "int":
-        value, pos = _read_long(buf, pos, max_bytes=5)
-        if not -(2 ** 31) <= value < 2 ** 31:
-            raise _BadBody("int out of range")
-        return value, pos
-    if kind == "double":
-        if pos + 8 > len(buf):
-            raise _BadBody("truncated double")
-        return struct.unpack_from("<d", buf, pos)[0], pos + 8
-    raise ValueError(f"unsupported Avro type {kind}")
-
-
-def decode_record(body: bytes, fields: list[tuple[str, str]]) -> tuple:
-    """Decode one record body; raises ``ValueError`` unless it is exactly one record."""
-    pos, values = 0, []
-    for _, kind in fields:
-        value, pos = _read_value(body, pos, kind)
-        values.append(value)
-    if pos != len(body):
-        raise _BadBody("bytes left over")
-    return tuple(values)
-
-
-def decode_flight_body(body: bytes, schema_id: int) -> tuple:
-    """Decode a flight body of either writer schema into the ten v2 fields (v1 extras null)."""
-    if schema_id == SCHEMA_V2:
-        return decode_record(body, FLIGHT_V2_FIELDS)
-    return decode_record(body, FLIGHT_V1_FIELDS) + (None, None, None)
-
-
-_EMPTY = (None,) * len(WIRE_DECODED.fields)
-
-
-@F.pandas_udf(_DECODED_WITH_FLAG)
-def _decode_bodies(bodies: pd.Series, schema_ids: pd.Series) -> pd.DataFrame:
-    rows = []
-    for body, sid in zip(bodies, schema_ids):
-        if body is None or pd.isna(sid):
-            rows.append((None,) + _EMPTY)
-            continue
-        try:
-            rows.append((True,) + decode_flight_body(bytes(body), int(sid)))
-        except ValueError:
-            rows.append((False,) + _EMPTY)
-    # A column that mixes nulls and numbers would become floating point, which
-    # rounds large ones, so each column gets its own nullable type.
-    kinds = {"scheduledDeparture": "Int64", "actualDeparture": "Int64", "seatCapacity": "Int32", "ok": "boolean"}
-    columns = zip(*rows) if rows else [[]] * len(_DECODED_WITH_FLAG.fields)
-    return pd.DataFrame({field.name: pd.array(np.array(values, dtype=object), dtype=kinds.get(field.name, object))
-                         for field, values in zip(_DECODED_WITH_FLAG.fields, columns)})
+
+def record_schema(name: str, *fields: tuple[str, str]) -> dict:
+    """An Avro record schema from field names and types; ``null|long`` stands for a long or null."""
+    return {"type": "record", "name": name, "fields": [
+        {"name": field, "type": kind.split("|")} if "|" in kind else {"name": field, "type": kind}
+        for field, kind in fields]}
+
+
+V1_FIELDS = (("flightNumber", "string"), ("airline", "string"), ("origin", "string"), ("destination", "string"),
+             ("scheduledDeparture", "long"), ("actualDeparture", "null|long"), ("status", "string"))
+FLIGHT_V1 = record_schema("Flight", *V1_FIELDS)
+FLIGHT_V2 = record_schema("Flight", *V1_FIELDS, ("aircraft", "string"), ("gate", "null|string"), ("seatCapacity", "int"))
+FLIGHT_WRITERS = {SCHEMA_V1: FLIGHT_V1, SCHEMA_V2: FLIGHT_V2}
+AIRLINE_RECORD = record_schema("Airline", ("airlineCode", "string"), ("airlineName", "string"), ("country", "string"))
+AIRPORT_RECORD = record_schema("Airport", ("airportCode", "string"), ("airportName", "string"), ("city", "string"),
+                               ("country", "string"), ("latitude", "double"), ("longitude", "double"))
+
+# Reads both versions; what v1 lacks stays null.
+FLIGHT_AS_WRITTEN = {**FLIGHT_V2, "fields": [
+    *FLIGHT_V1["fields"], {"name": "aircraft", "type": ["null", "string"], "default": None},
+    {"name": "gate", "type": ["null", "string"], "default": None},
+    {"name": "seatCapacity", "type": ["null", "int"], "default": None}]}
 
 
 def framed_schema_id(value: Column) -> Column:
@@ -153,6 +60,14 @@ def framed_schema_id(value: Column) -> Column:
     return F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long")
 
 
+def frame_parts(value: Column, writers: dict[int, dict]) -> tuple[Column, Column, Column, Column]:
+    """Whether a value is framed, its schema id, whether that is among ``writers``, and the body if it is."""
+    framed = (F.octet_length(value) >= 5) & (F.substring(value, 1, 1) == F.unhex(F.lit("00")))
+    number = F.when(framed, framed_schema_id(value))
+    known = number.isin(*writers)
+    return framed, number, known, F.when(framed & known, value.substr(F.lit(6), F.octet_length(value) - F.lit(5)))
+
+
 def decode_flight_topic(records: DataFrame) -> DataFrame:
     """Attach ``outcome`` and the decoded fields to every record of the topic.
 
@@ -161,17 +76,10 @@ def decode_flight_topic(records: DataFrame) -> DataFrame:
     ``schema_id`` and the ten decoded fields (null unless valid).
     """
     value = F.col("record_value")
-    framed = (F.octet_length(value) >= 5) & (F.substring(value, 1, 1) == F.unhex(F.lit("00")))
-    sid = F.when(framed, framed_schema_id(value))
-    known = sid.isin(SCHEMA_V1, SCHEMA_V2)
-    body = F.when(framed & known, value.substr(F.lit(6), F.octet_length(value) - F.lit(5)))
-    # Marked nondeterministic so that Catalyst neither pushes a filter on the
-    # outcome below this projection nor inlines the call into several
-    # expressions: either would run the decoder twice per record.
-    decode = _decode_bodies.asNondeterministic()
+    framed, number, known, body = frame_parts(value, FLIGHT_WRITERS)
     staged = records.select("partition_id", "record_offset", "record_time", "record_value",
-                            sid.cast("int").alias("schema_id"),
-                            decode(body, sid.cast("int")).alias("d"))
+                            number.cast("int").alias("schema_id"),
+                            body_reader(FLIGHT_WRITERS, FLIGHT_AS_WRITTEN)(body, number).alias("d"))
     outcome = (F.when(value.isNull(), F.lit(NULL_VALUE))
                .when(~framed, F.lit(NOT_FRAMED))
                .when(~known, F.lit(UNKNOWN_SCHEMA))
@@ -245,110 +153,45 @@ def flights_as_v2(records: DataFrame) -> DataFrame:
         "partition_id", "record_offset")
 
 
-# ------------------------------------------------------------------ encoding
-
-
-
-def _varint(n: int) -> bytes:
-    """Zig-zag varint encoding of a signed 64-bit integer."""
-    z = ((n << 1) ^ (n >> 63)) & 0xFFFFFFFFFFFFFFFF
-    out = bytearray()
-    while z > 0x7F:
-        out.append((z & 0x7F) | 0x80)
-        z >>= 7
-    out.append(z)
-    return bytes(out)
-
-
-def _writer(kind: str):
-    """A function writing one value of ``kind``, chosen once per field rather than per value."""
-    if kind.startswith("null|"):
-        inner = _writer(kind[len("null|"):])
-        return lambda v: b"\x00" if v is None else b"\x02" + inner(v)
-    if kind == "string":
-        def write_string(v):
-            data = v.encode("utf-8")
-            return _varint(len(data)) + data
-        return write_string
-    if kind in ("long", "int"):
-        return lambda v: _varint(int(v))
-    if kind == "double":
-        return lambda v: struct.pack("<d", float(v))
-    raise ValueError(f"unsupported Avro type {kind}")
-
-
-def encode_record(values, fields: list[tuple[str, str]]) -> bytes:
-    """The Avro binary body of one record with the given field list."""
-    return b"".join(_writer(kind)(v) for v, (_, kind) in zip(values, fields))
-
+def read_with_schema(records: DataFrame, reader: str | dict, writers: dict[int, str | dict] | None = None) -> DataFrame:
+    """Every valid record with the fields of ``reader``, an Avro record schema, and its position.
 
-def encode_flight_body(number: str, airline: str, origin: str, destination: str,
-                       scheduled_ms: int, actual_ms: int | None, status: str) -> bytes:
-    """The Avro binary body of one v1 flight record."""
-    return encode_record((number, airline, origin, destination, scheduled_ms, actual_ms, status),
-                         FLIGHT_V1_FIELDS)
-
-
-def _frame_header(schema_id: int) -> bytes:
-    return b"\x00" + schema_id.to_bytes(4, "big")
-
-
-def _from_pandas(value, kind: str):
-    """Undo pandas' null handling: a null in a numeric column arrives as NaN."""
-    if isinstance(value, float) and value != value and kind != "double":
-        return None
-    return value
-
-
-def framed_encoder(fields: list[tuple[str, str]], schema_id: int):
-    """A column function: struct of the fields -> registry-framed Avro value.
-
-    Runs as an Arrow-batched pandas UDF; a row with a null in a field whose
-    type has no null branch must be filtered out first.
+    ``writers`` are the schemas in use by id, those of the flight topic if not given.  So a new version of either
+    side needs its schema, but no new code.  A reader that cannot read one of the writers is
+    refused with a ``ValueError`` naming the field.
     """
-    header = _frame_header(schema_id)
-    names = [n for n, _ in fields]
+    writers = writers or FLIGHT_WRITERS
+    _, number, _, body = frame_parts(F.col("record_value"), writers)
+    decoded = records.select(body_reader(writers, reader)(body, number).alias("d"), "partition_id", "record_offset")
+    return decoded.where("d.ok").select(*[F.col(f"d.`{field.name}`").alias(field.name) for field in record_fields(reader)],
+                                        "partition_id", "record_offset")
 
-    writers = [_writer(kind) for _, kind in fields]
 
-    @F.pandas_udf(T.BinaryType())
-    def encode(rows: pd.DataFrame) -> pd.Series:
-        columns = [[_from_pandas(v, kind) for v in rows[n].tolist()] for n, kind in fields]
-        return pd.Series([header + b"".join(w(v) for w, v in zip(writers, r)) for r in zip(*columns)],
-                         dtype=object)
+# ------------------------------------------------------------------ encoding
 
-    return lambda *cols: encode(F.struct(*[c.alias(n) for c, n in zip(cols, names)]))
+def frame_header(schema_id: int) -> bytes:
+    return b"\x00" + schema_id.to_bytes(4, "big")
 
 
 def encode_flight_v1(flight_number: Column, airline: Column, origin: Column, destination: Column,
                      scheduled_ms: Column, actual_ms: Column, status: Column) -> Column:
-    """A framed v1 record value from its seven fields (all but ``actual_ms`` non-null)."""
-    return framed_encoder(FLIGHT_V1_FIELDS, SCHEMA_V1)(
-        flight_number, airline, origin, destination, scheduled_ms.cast("long"),
-        actual_ms.cast("long"), status)
-
-
-def required_present(fields: list[tuple[str, str]], columns: list[str]) -> Column:
-    """True when every column whose Avro type has no null branch is non-null."""
-    ok = F.lit(True)
-    for (_, kind), c in zip(fields, columns):
-        if not kind.startswith("null|"):
-            ok = ok & F.col(c).isNotNull()
-    return ok
+    """A framed v1 record value from its seven fields; null if one is null that must not be."""
+    return body_writer(FLIGHT_V1, frame_header(SCHEMA_V1))(
+        flight_number, airline, origin, destination, scheduled_ms, actual_ms, status)
 
 
-def publish_keyed(rows: DataFrame, key_column: str, fields: list[tuple[str, str]],
-                  columns: list[str], schema_id: int, time_column: str | None = None) -> DataFrame:
+def publish_keyed(rows: DataFrame, key_column: str, schema: dict, columns: list[str], schema_id: int,
+                  time_column: str | None = None) -> DataFrame:
     """Rows as keyed, framed Avro records; rows missing a required field are left out.
 
-    The key is ``key_column`` as UTF-8; the record time is ``time_column``,
-    else the time of publishing.
+    ``columns`` give the fields of ``schema`` in order.  The key is ``key_column`` as UTF-8; the
+    record time is ``time_column``, else the time of publishing.
     """
-    encode = framed_encoder(fields, schema_id)
+    required = [F.col(c).isNotNull() for c, field in zip(columns, record_fields(schema)) if field.null_branch is None]
     record_time = F.col(time_column) if time_column else F.current_timestamp()
-    return rows.where(required_present(fields, columns)).select(
+    return rows.where(reduce(Column.__and__, required, F.lit(True))).select(
         F.encode(F.col(key_column), "UTF-8").alias("record_key"),
-        encode(*[F.col(c) for c in columns]).alias("record_value"),
+        body_writer(schema, frame_header(schema_id))(*[F.col(c) for c in columns]).alias("record_value"),
         record_time.alias("record_time"))
 
 
@@ -501,3 +344,12 @@ SELECT flightNumber, airline, origin, destination, scheduledDeparture, actualDep
   partition_id, record_offset
 FROM wire_flights
 """
+
+# The flight topic as a gate-planning system reads it (see ``plans.jobs``).
+GATE_PLANNING_FLIGHTS_SQL = FLIGHT_TOPIC_DECODED_CTES + """
+SELECT flightNumber, airline AS carrier, scheduledDeparture, actualDeparture,
+  CASE WHEN schema_id = 100017 THEN 'Unknown' ELSE aircraft END AS aircraft,
+  (CASE WHEN schema_id = 100017 THEN 0 ELSE seatCapacity END)::BIGINT AS seatCapacity,
+  'Unknown' AS terminal, partition_id, record_offset
+FROM wire_flights
+"""

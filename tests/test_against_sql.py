@@ -71,6 +71,7 @@ WIRE_CASES = {
                                        avro.FLIGHT_TOPIC_VALIDATION_REPORT_SQL, False),
     "flight_topic_quarantine": (jobs.flight_topic_quarantine, avro.FLIGHT_TOPIC_QUARANTINE_SQL, False),
     "flights_as_v1": (jobs.flights_as_v1, avro.FLIGHTS_AS_V1_SQL, False),
+    "flights_as_given_schema": (jobs.flights_as_given_schema, avro.GATE_PLANNING_FLIGHTS_SQL, False),
     "flights_as_v2": (jobs.flights_as_v2, avro.FLIGHTS_AS_V2_SQL, False),
     "wire_airline_delay": (jobs.wire_airline_delay, wire.WIRE_AIRLINE_DELAY_SQL, False),
     "wire_airline_delay_ranking": (jobs.wire_airline_delay_ranking,

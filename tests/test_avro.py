@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
+import random
 from datetime import datetime, timezone
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.sources import avro
+from contrail.sources import avro, avro_columns
 from contrail.sources.schemas import BINARY_TOPIC, FLIGHT_EVENTS
 from contrail.plans import jobs
+from tests import plain_avro as plain
 
 # A v1 record, made up for the test, and its body written out by hand.
 SAMPLE_FIELDS = ("ZQ7", "Zephyr", "QAB", "QCD", 64, None, "LANDED")
@@ -20,13 +24,91 @@ def _frame(schema_id: int, body: bytes) -> bytes:
     return b"\x00" + schema_id.to_bytes(4, "big") + body
 
 
-def test_decode_fixed_body():
-    assert avro.decode_flight_body(SAMPLE_BODY, avro.SCHEMA_V1)[:7] == SAMPLE_FIELDS
+def decode_bodies(bodies, schema=avro.FLIGHT_V1):
+    """Each body's fields as the library reads them, None for a bad body."""
+    fields = avro_columns.record_fields(schema)
+    sound, columns = avro_columns.decode(pa.array(bodies, pa.binary()), fields)
+    rows = zip(*[columns[field.name].to_pylist() for field in fields])
+    return [row if fine else None for fine, row in zip(sound, rows)]
 
 
-def test_trailing_byte_is_rejected():
-    with pytest.raises(ValueError):
-        avro.decode_flight_body(SAMPLE_BODY + b"\x00", avro.SCHEMA_V1)
+def test_decode_fixed_body():
+    assert decode_bodies([SAMPLE_BODY, SAMPLE_BODY + b"\x00", None, b""]) == [SAMPLE_FIELDS, None, None, None]
+
+
+ALL_KINDS = avro.record_schema("Everything", ("s", "string"), ("i", "int"), ("l", "long"), ("d", "double"),
+                               ("b", "boolean"), ("f", "float"), ("ns", "null|string"), ("ni", "null|int"),
+                               ("nd", "null|double"), ("nb", "null|boolean"))
+KINDS = [(field["name"], "|".join(field["type"]) if isinstance(field["type"], list) else field["type"])
+         for field in ALL_KINDS["fields"] if "f" != field["name"] and "b" not in field["name"]]
+PLAIN = {**ALL_KINDS, "fields": [field for field in ALL_KINDS["fields"] if field["name"] in dict(KINDS)]}
+
+
+def made_up_records(n: int) -> list[tuple]:
+    rng = random.Random(6)
+
+    def value(kind):
+        if kind.startswith("null|"):
+            return None if rng.random() < 0.3 else value(kind[5:])
+        if kind == "string":
+            return "".join(rng.choice("aé中\U0001f6eb ") for _ in range(rng.choice((0, 1, 5, 70))))
+        if kind == "double":
+            return rng.uniform(-1e9, 1e9)
+        bits = rng.randint(0, 31 if kind == "int" else 63)
+        return rng.choice((2 ** bits - 1, -(2 ** bits)))
+
+    return [tuple(value(kind) for _, kind in KINDS) for _ in range(n)]
+
+
+def test_columns_agree_with_single_records():
+    """Encoding and decoding whole batches, cut and altered bodies included, equals doing it record by record."""
+    rows, rng = made_up_records(400), random.Random(7)
+    fields = avro_columns.record_fields(PLAIN)
+    columns = [pa.array(column, avro_columns.ARROW[field.kind]) for column, field in zip(zip(*rows), fields)]
+    bodies = [plain.encode_record(row, KINDS) for row in rows]
+    assert avro_columns.encode(columns, fields).to_pylist() == bodies
+    assert decode_bodies(bodies, PLAIN) == rows
+    for body in list(bodies):
+        cut = rng.randrange(len(body))
+        bodies += [body[:cut], body[:cut] + bytes([rng.randrange(256)]) + body[cut + 1:]]
+    want = []
+    for body in bodies:
+        try:
+            want.append(plain.decode_record(body, KINDS))
+        except ValueError:
+            want.append(None)
+    assert 400 < sum(row is not None for row in want) < len(want) - 400
+    assert repr(decode_bodies(bodies, PLAIN)) == repr(want)  # as text, since an altered double may be no number
+
+
+def test_booleans_and_floats():
+    row = ("x", 1, 2, 0.5, True, 1.25, None, None, None, False)
+    fields = avro_columns.record_fields(ALL_KINDS)
+    columns = [pa.array([value, value], avro_columns.ARROW[field.kind]) for value, field in zip(row, fields)]
+    body, _ = avro_columns.encode(columns, fields).to_pylist()
+    assert decode_bodies([body, body[:-1] + b"\x02"], ALL_KINDS) == [row, None]
+
+
+def test_reader_schemas(spark, odd):
+    """With the v2 schema and its defaults as reader the rows are those of v2, in any order of fields."""
+    defaults = {"aircraft": "Unknown", "gate": None, "seatCapacity": 0}
+    fields = [{**field, "default": defaults[field["name"]]} if field["name"] in defaults else field
+              for field in avro.FLIGHT_V2["fields"]]
+    expected = jobs.flights_as_v2(spark, odd)
+    for order in (fields, fields[::-1]):
+        got = jobs.flights_as_given_schema(spark, odd, json.dumps({**avro.FLIGHT_V2, "fields": order}))
+        got = got.select(*expected.columns)
+        assert got.schema.simpleString() == expected.schema.simpleString()
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("field, message", [
+    (("gateClosed", "long"), "'gateClosed' is not written"), (("status", "long"), "'status' cannot be read as long"),
+    (("scheduledDeparture", "int"), "'scheduledDeparture' cannot"), (("actualDeparture", "long"), "'actualDeparture' is written with nulls"),
+])
+def test_readers_that_do_not_fit_are_refused(field, message):
+    with pytest.raises(ValueError, match=message):
+        avro_columns.body_reader(avro.FLIGHT_WRITERS, avro.record_schema("Reader", ("airline", "string"), field))
 
 
 def test_encode_fixed_body(spark):
@@ -35,25 +117,6 @@ def test_encode_fixed_body(spark):
     assert bytes(value) == _frame(avro.SCHEMA_V1, SAMPLE_BODY)
 
 
-def _plain_varint(n: int) -> bytes:
-    z = ((n << 1) ^ (n >> 63)) & ((1 << 64) - 1)
-    out = bytearray()
-    while True:
-        b, z = z & 0x7F, z >> 7
-        out.append(b | 0x80 if z else b)
-        if not z:
-            return bytes(out)
-
-
-def test_varints_of_every_size():
-    values = [0, -1, 1, 63, 64, -65, 8191, 8192, 2 ** 55, -(2 ** 55) - 1, 2 ** 62, -(2 ** 63),
-              2 ** 63 - 1, 1614556800000]
-    for v in values:
-        encoded = avro._varint(v)
-        assert encoded == _plain_varint(v)
-        assert avro._read_long(encoded, 0) == (v, len(encoded))
-
-
 def test_outcomes_of_crafted_records(spark):
     # aircraft "B738" (length 4), gate branch 1 with "A1" (length 2), seat capacity 0
     v2_body = SAMPLE_BODY + bytes.fromhex("0842373338" "02" "044131" "00")
@@ -144,20 +207,21 @@ def test_quarantine_and_ingest_partition_the_topic(spark, odd):
     assert bad.join(good, ["partition_id", "record_offset"], "left_semi").count() == 0
 
 
-@pytest.mark.parametrize("job, dimension, fields, schema_id", [
-    (jobs.airlines_to_avro, jobs.topics.airline_dimension, avro.AIRLINE_FIELDS, jobs.AIRLINE_SCHEMA_ID),
-    (jobs.airports_to_avro, jobs.topics.airport_dimension, avro.AIRPORT_FIELDS, jobs.AIRPORT_SCHEMA_ID),
+@pytest.mark.parametrize("job, log, schema, schema_id", [
+    (jobs.airlines_to_avro, "airline_log", avro.AIRLINE_RECORD, jobs.AIRLINE_SCHEMA_ID),
+    (jobs.airports_to_avro, "airport_log", avro.AIRPORT_RECORD, jobs.AIRPORT_SCHEMA_ID),
 ])
-def test_dimension_records_decode_back(spark, odd, job, dimension, fields, schema_id):
-    log = "airline_log" if fields is avro.AIRLINE_FIELDS else "airport_log"
+def test_dimension_records_decode_back(spark, odd, job, log, schema, schema_id):
+    dimension = {"airline_log": jobs.topics.airline_dimension, "airport_log": jobs.topics.airport_dimension}[log]
     current = dimension(jobs.read_table(spark, odd, log))
+    fields = [(field["name"], field["type"]) for field in schema["fields"]]
     names = [n for n, _ in fields]
     complete = {tuple(r) for r in current.select(*names).dropna().collect()}
     decoded = set()
     for r in job(spark, odd).collect():
         value = bytes(r.record_value)
         assert value[:5] == b"\x00" + schema_id.to_bytes(4, "big")
-        row = avro.decode_record(value[5:], fields)
+        row = plain.decode_record(value[5:], fields)
         assert bytes(r.record_key).decode("utf-8") == row[0]
         decoded.add(row)
     assert decoded == complete
@@ -168,8 +232,8 @@ def test_oversized_numbers_are_bad_bodies_and_large_ones_survive(spark):
     from datetime import datetime
     large = 2 ** 60 + 1
     strings = b"\x02a" * 4
-    bodies = [avro.encode_flight_body("a", "a", "a", "a", large, None, "a"),
-              avro.encode_flight_body("a", "a", "a", "a", 1, large, "a"),
+    bodies = [plain.encode_record(("a", "a", "a", "a", large, None, "a"), plain.FLIGHT_V1_FIELDS),
+              plain.encode_record(("a", "a", "a", "a", 1, large, "a"), plain.FLIGHT_V1_FIELDS),
               strings + b"\xff" * 9 + b"\x7f" + b"\x00" + b"\x02a"]  # a number over 64 bits
     rows = [(0, i, datetime(2025, 3, 1), bytearray(_frame(avro.SCHEMA_V1, body))) for i, body in enumerate(bodies)]
     records = spark.createDataFrame(
