@@ -70,10 +70,19 @@ def vector() -> dict[str, Column]:
             "copied_lines": F.sqrt(F.col("n_dup_lines") / F.col("n_lines"))}
 
 
+EVERYTHING = "{}"    # the group of all documents
+FEW_GROUPS = 10_000  # up to this number, what is known of each group is sent to every task
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, few: bool) -> DataFrame:
+    """Join on ``group``.  With ``few`` groups the rows stay where they are, so a large group needs no task of its own."""
+    return rows.join(F.broadcast(groups) if few else groups, "group")
+
+
 def like_groups(rows: DataFrame, least: int) -> DataFrame:
     """Add ``group``: language and source, or for sources with few rows, all such of the language.
 
-    Languages with too few of those share one group.
+    Where those are too few as well, the group is ``EVERYTHING``.
     """
     fine = F.to_json(F.struct("lang", "source"))
     coarse = F.to_json(F.struct("lang"))
@@ -83,8 +92,10 @@ def like_groups(rows: DataFrame, least: int) -> DataFrame:
     by_lang = by_source.filter("_group is null").groupBy("_coarse").agg(F.sum("count").alias("_n_rest"))
     groups = (by_source.join(by_lang, "_coarse", "left")
               .select("_fine", F.coalesce("_group", F.when(F.col("_n_rest") >= least, F.col("_coarse")),
-                                          F.lit("{}")).alias("group")))
-    return rows.join(groups, "_fine").drop("_fine", "_coarse")
+                                          F.lit(EVERYTHING)).alias("group")))
+    groups = saved(groups)
+    return (rows.join(F.broadcast(groups) if groups.count() <= FEW_GROUPS else groups, "_fine")
+            .drop("_fine", "_coarse"))
 
 
 def cholesky(fits: DataFrame) -> DataFrame:
@@ -102,9 +113,9 @@ def cholesky(fits: DataFrame) -> DataFrame:
                        *[f"l_{i}_{j}" for i in range(size) for j in range(i + 1)])
 
 
-def with_distance(rows: DataFrame, fits: DataFrame) -> DataFrame:
+def with_distance(rows: DataFrame, fits: DataFrame, few: bool) -> DataFrame:
     """Add ``distance``, the squared Mahalanobis distance from the fit of the row's group."""
-    joined = rows.join(fits, "group", "left")
+    joined = join_groups(rows, fits, few)
     for i, name in enumerate(STATS):
         inner = sum((F.col(f"l_{i}_{j}") * F.col(f"_z{j}") for j in range(i)), F.lit(0.0))
         joined = joined.withColumn(f"_z{i}", (F.col(name) - F.col(f"m_{i}") - inner) / F.col(f"l_{i}_{i}"))
@@ -112,7 +123,7 @@ def with_distance(rows: DataFrame, fits: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, total.alias("distance"))
 
 
-def fit_mcd(rows: DataFrame, central_share: float, steps: int) -> DataFrame:
+def fit_mcd(rows: DataFrame, central_share: float, steps: int, few: bool) -> DataFrame:
     """A centre and Cholesky factor for each ``group`` of ``rows``.
 
     Starts from medians and median deviations.  Each concentration step fits
@@ -124,14 +135,14 @@ def fit_mcd(rows: DataFrame, central_share: float, steps: int) -> DataFrame:
                                           for i, name in enumerate(STATS)])
     spread = [F.percentile_approx(F.abs(F.col(name) - F.col(f"m_{i}")), 0.5).alias(f"s_{i}")
               for i, name in enumerate(STATS)]
-    start = (rows.join(centres, "group").groupBy("group", *[f"m_{i}" for i in range(size)]).agg(*spread)
+    start = (join_groups(rows, centres, few).groupBy("group", *[f"m_{i}" for i in range(size)]).agg(*spread)
              .withColumns({f"c_{i}_{j}": (1.4826 * F.col(f"s_{i}")) ** 2 if i == j else F.lit(0.0)
                            for i in range(size) for j in range(i + 1)}))
     fits = saved(cholesky(start))
     for _ in range(steps):
-        near = with_distance(rows, fits)
+        near = with_distance(rows, fits, few)
         limits = near.groupBy("group").agg(F.percentile_approx("distance", central_share).alias("limit"))
-        moments = (near.join(limits, "group").filter("distance <= limit").groupBy("group")
+        moments = (join_groups(near, limits, few).filter("distance <= limit").groupBy("group")
                    .agg(*[F.avg(name).alias(f"m_{i}") for i, name in enumerate(STATS)],
                         *[F.covar_pop(STATS[i], STATS[j]).alias(f"c_{i}_{j}")
                           for i in range(size) for j in range(i + 1)]))
@@ -149,7 +160,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``most_repeated`` of their words in repeated windows.  The others are kept
     unless their squared distance exceeds ``cutoff``, where the median of a group
     is scaled to that of normally distributed statistics.  Where fewer than
-    ``least_group`` documents are alike, the fit means nothing and they are kept.
+    ``least_group`` documents are alike, they are compared with all documents.
 
     Null texts count as empty and fail.  A null language or source is a value of
     its own.  Repeated rows are judged alike, and an empty table gives no rows.
@@ -161,14 +172,16 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
               | (F.col("n_repeat_words") > most_repeated * F.col("n_words")))
     stats = saved(stats.drop("text").withColumns(vector()).withColumn("base_failed", failed))
     rows = saved(like_groups(stats.filter(~F.col("base_failed")), least_group))
-    near = with_distance(rows, fit_mcd(rows, central_share, steps))
-    scales = near.groupBy("group").agg(F.percentile_approx("distance", 0.5).alias("median"),
-                                       F.count(F.lit(1)).alias("n_alike"))
-    distance = F.col("distance") * CHI2_MEDIAN / F.greatest(F.col("median"), F.lit(1e-9))
-    scaled = F.when(F.col("n_alike") >= least_group, F.least("distance", distance))
+    few = rows.select("group").distinct().count() < FEW_GROUPS
+    # All documents are a group too, for those that have too few like them.
+    fitted = rows.unionByName(rows.filter(F.col("group") != EVERYTHING).withColumn("group", F.lit(EVERYTHING)))
+    fits = fit_mcd(fitted, central_share, steps, few)
+    scales = (with_distance(fitted, fits, few).groupBy("group")
+              .agg(F.percentile_approx("distance", 0.5).alias("median")))
+    scaled = F.least("distance", F.col("distance") * CHI2_MEDIAN / F.greatest(F.col("median"), F.lit(1e-9)))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    judged = (near.join(scales, "group").withColumn("scaled", scaled)
+    judged = (join_groups(with_distance(rows, fits, few), scales, few).withColumn("scaled", scaled)
               .select(*counts, F.col("scaled").alias("distance"),
-                      (F.coalesce("scaled", F.lit(0.0)) <= cutoff).alias("kept")))
+                      (F.col("scaled") <= cutoff).alias("kept")))
     return judged.unionByName(stats.filter("base_failed").select(
         *counts, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))

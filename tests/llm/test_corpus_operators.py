@@ -91,7 +91,7 @@ def test_text_statistics_and_quality(spark, texts):
         assert tuple(row)[1:6] == (len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)),
                                    len(lines) - len(set(lines)), len(covered)), row.doc_id
         assert row.base_failed == (len(found) < 50 or 2 * len(covered) > len(found))
-        assert row.kept == (not row.base_failed)  # too few documents are alike to reject any
+        assert (row.distance is None) == row.base_failed and row.kept == (not row.base_failed and row.distance <= 13)
 
 
 def test_quality_rejects_outliers_of_a_group(spark):
@@ -103,6 +103,49 @@ def test_quality_rejects_outliers_of_a_group(spark):
     assert {r.doc_id for r in got.filter("not kept").collect()} == set(range(150, 155))
 
 
+def test_quality_rejects_outliers_where_few_are_alike(spark):
+    """Junk in a source of six documents, and in a table of twenty, is compared with all documents."""
+    rng = random.Random(2)
+    prose = [" ".join("".join(rng.choice("abcde") for _ in range(rng.randint(2, 8))) for _ in range(80))
+             for _ in range(156)]
+    prose[150] = " ".join(f"{word}!!" for word in prose[150].upper().split())
+    docs = table(spark, prose, sources=("a",)).withColumn("source", F.when(F.col("doc_id") < 150, "a").otherwise("b"))
+    for some in (docs, docs.filter("doc_id > 135")):
+        got = quality.judge_quality(some)
+        assert [r.doc_id for r in got.filter("not kept").collect()] == [150]
+        assert got.filter("distance is null").count() == 0
+
+
+def plain_distances(stats: np.ndarray, share: float, steps: int) -> np.ndarray:
+    """Squared robust distances of one group, scaled by their median."""
+    def nearest(values, part):
+        return np.sort(values, axis=0)[max(int(np.ceil(part * len(values))) - 1, 0)]
+
+    floors = np.array(list(quality.FLOORS.values())) ** 2
+    centre = nearest(stats, 0.5)
+    covariance = np.diag((1.4826 * nearest(abs(stats - centre), 0.5)) ** 2)
+    for step in range(steps + 1):
+        root = np.zeros_like(covariance)
+        for j in range(len(root)):
+            root[j, j] = np.sqrt(max(covariance[j, j] - root[j, :j] @ root[j, :j], floors[j]))
+            root[j + 1:, j] = (covariance[j + 1:, j] - root[j + 1:, :j] @ root[j, :j]) / root[j, j]
+        distance = (np.linalg.solve(root, (stats - centre).T) ** 2).sum(axis=0)
+        if step < steps:
+            central = stats[distance <= nearest(distance, share)]
+            centre, covariance = central.mean(axis=0), np.cov(central.T, bias=True)
+    return np.minimum(distance, distance * quality.CHI2_MEDIAN / nearest(distance, 0.5))
+
+
+def test_quality_distances_match_a_plain_fit(spark):
+    rng = random.Random(8)
+    prose = [" ".join("".join(rng.choice("abcdeAB.") for _ in range(rng.randint(2, 8))) for _ in range(60))
+             + "\nsame line\n" * rng.choice((0, 0, 2)) for _ in range(140)]
+    docs = table(spark, prose, sources=("a",))
+    rows = quality.text_statistics(docs).withColumns(quality.vector()).orderBy("doc_id").select(*quality.STATS).collect()
+    got = [r.distance for r in quality.judge_quality(docs).orderBy("doc_id").collect()]
+    assert np.allclose(got, plain_distances(np.array(rows), 0.75, 3), rtol=1e-6)
+
+
 def test_repeated_passages_match_a_count_of_all_strings(spark, texts):
     for width in (40, 400):
         data = [(text or "").encode() for text in texts]
