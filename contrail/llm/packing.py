@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
@@ -24,63 +25,70 @@ from contrail.llm.text import saved
 
 MIN_CUT = 64
 SLICE_ROWS = 20_000
-# Words whose ids a worker remembers.
-REMEMBERED = 400_000
+BYTES_AT_ONCE = 8_000_000  # of texts that a worker encodes together, or one longer text
+ENCODED_AT_ONCE = 20_000    # words that go to the tokenizer in one string
 SEPARATOR = "\x01"  # a control character that is one token by itself
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class WordIds:
-    """Token ids of texts, as bytes of unsigned 32-bit little-endian numbers.
+    """Token ids of many texts at once.
 
     The tokenizer drops white space and never joins what stands on either side
-    of it, so a text's ids are those of its words in order, and each word needs
-    encoding once.  It also ignores case and keeps letters and marks apart, so words that
-    differ only by case or by a mark at the end share their encoding.
+    of it, so a text's ids are those of its words in order, and each different word of
+    the texts needs encoding once.  It also ignores the case of ASCII letters and keeps letters and marks
+    apart, so words that differ only by case or by marks at the end share their encoding.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))
         self.separator_id, = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = {word for word in set(words) if word not in self.known}
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set(words)
-        if new:
-            self.learn({word: self.parts(word) for word in new})
-        return b"".join(map(self.known.__getitem__, words))
-
-    @staticmethod
-    def parts(word: bytes) -> tuple[bytes, bytes]:
-        """A word without marks at its end, in lower case where that is safe, and the marks."""
-        stem = word.rstrip(b".,!?;:")
-        if not stem[-1:].isalnum():
-            stem = word
-        plain = stem.lower() if stem.isascii() and b"<" not in stem else stem
-        return plain, word[len(stem):]
-
-    def learn(self, words: dict[bytes, tuple[bytes, bytes]]) -> None:
-        """Encode what is new in one string, cut at a character that other words never hold."""
-        missing = {part for parts in words.values() for part in parts if part and part not in self.known}
-        mark = SEPARATOR.encode()
-        alone = [part for part in missing if mark in part]
-        together = [part for part in missing if mark not in part]
-        ids = [self.tokenizer.encode(part.decode(), add_special_tokens=False).ids for part in alone]
-        joined = f" {SEPARATOR} ".join(part.decode() for part in together)
-        numbers = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-        cuts = np.flatnonzero(numbers == self.separator_id)
-        packed = numbers.tobytes()
-        self.known.update((part, np.array(found, "<u4").tobytes()) for part, found in zip(alone, ids))
-        self.known.update((part, packed[4 * low:4 * high]) for part, low, high in zip(
-            together, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(numbers)]))
-        self.known.update((word, self.known[plain] + self.known.get(marks, b""))
-                          for word, (plain, marks) in words.items())
+        self.end_id = end_id
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, each followed by the end id, and where each text starts."""
+        # Letters or digits before marks that end a word: the marks become a word of their own.
+        texts = pc.replace_substring_regex(texts.fill_null(""), r"([A-Za-z0-9])([.,!?;:]+[ \n])", r"\1 \2")
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        ids, starts, sizes = self.learn(coded.dictionary)
+        ends = np.asarray(words.offsets)[1:] - words.offsets[0].as_py()
+        order = np.insert(np.asarray(coded.indices), ends, len(sizes) - 1)
+        found, places = gather(ids, starts[order], sizes[order])
+        return found, places[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
+
+    def learn(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of ``words`` and then of the end, one after another, and where each starts and its size."""
+        special = pc.or_(pc.match_substring(words, "<"), pc.invert(pc.string_is_ascii(words)))
+        plain = pc.if_else(special, words, pc.ascii_lower(words)).dictionary_encode()
+        spelled = plain.dictionary.to_pylist()
+        parts, sizes = [], []
+        for at in range(0, len(spelled), ENCODED_AT_ONCE):
+            some = spelled[at:at + ENCODED_AT_ONCE]
+            # One string, cut at a character that other words never hold.
+            joined = f" {SEPARATOR} ".join("" if SEPARATOR in word else word for word in some)
+            numbers = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            cut = numbers == self.separator_id
+            parts.append(numbers[~cut])
+            sizes.append(np.diff(np.concatenate([[-1], np.flatnonzero(cut), [len(numbers)]])) - 1)
+        alone = {i: self.tokenizer.encode(word, add_special_tokens=False).ids
+                 for i, word in enumerate(spelled) if SEPARATOR in word}
+        sizes = np.concatenate([*sizes, [1]]).astype(np.int64)
+        parts.append(np.array([self.end_id], "<u4"))
+        starts = np.cumsum(sizes) - sizes
+        for i, found in alone.items():
+            starts[i], sizes[i] = sum(map(len, parts)), len(found)
+            parts.append(np.array(found, "<u4"))
+        of_word = np.append(np.asarray(plain.indices), len(sizes) - 1)
+        return np.concatenate(parts), starts[of_word], sizes[of_word]
+
+
+def gather(values: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of ``values`` one after another, and where each starts, the end included."""
+    places = np.concatenate([[0], np.cumsum(size)])
+    return values[np.repeat(at - places[:-1], size) + np.arange(places[-1])], places
 
 
 def cut_lengths(n_tokens: int, capacity: int) -> list[int]:
@@ -99,21 +107,26 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
     """One row for each piece: ``doc_id, start, length, ids_crc32, doc_tokens``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(tokenizer)
+        ids = WordIds(tokenizer, end_id)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = ids.encode(text.as_buffer().to_pybytes() if text.is_valid else b"")
-                tokens += end_id.to_bytes(4, "little")
-                start = 0
-                for length in cut_lengths(len(tokens) // 4, capacity):
-                    piece = tokens[4 * start:4 * (start + length)]
-                    rows.append((doc_id, start, length, zlib.crc32(piece), len(tokens) // 4))
-                    start += length
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, pa.int64()) for column in zip(*rows)] if rows
-                else [pa.array([], pa.int64())] * 5,
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+            at = 0
+            while at < batch.num_rows:
+                done = ends[at - 1] if at else 0
+                some = max(int(np.searchsorted(ends, done + BYTES_AT_ONCE, "right")) - at, 1)
+                part = batch.slice(at, some)
+                at += some
+                tokens, starts = ids.encode(part.column(1))
+                view, rows = memoryview(tokens.tobytes()), []
+                for doc_id, first, last in zip(part.column(0).to_pylist(), starts.tolist(), starts[1:].tolist()):
+                    start = first
+                    for length in cut_lengths(last - first, capacity):
+                        rows.append((doc_id, start - first, length, zlib.crc32(view[4 * start:4 * (start + length)]),
+                                     last - first))
+                        start += length
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, pa.int64()) for column in zip(*rows)],
+                    ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     return docs.mapInArrow(cut, PIECE)
 

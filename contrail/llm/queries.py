@@ -75,7 +75,7 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur more than once."""
-    return substring_dedup.remove_repeats(read_corpus(spark, folder)).drop("kept")
+    return substring_dedup.remove_repeats(read_corpus(spark, folder))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
