@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from contrail.functions.delay import register_delay_functions
 from contrail.operators import (
     activity, behavior, causes, changelog, congestion, dashboard, delays, forecast,
-    history, journeys, routes, status, wire)
+    history, journeys, routes, status, timeline, wire)
 from contrail.plans.views import drop_views, publish_views
 from contrail.session import fresh_subdir
 from contrail.sources import avro, cdc, topics
@@ -71,6 +71,14 @@ def flight_current_state(spark: SparkSession, folder: str) -> DataFrame:
     return status.flight_current_state(_events(spark, folder))
 
 
+def flight_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.flight_status_history(_events(spark, folder))
+
+
+def gate_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.gate_demand(_events(spark, folder))
+
+
 # ---------------------------------------------------------- airline delays
 
 def airline_delay_performance(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.operators import activity, behavior, dashboard, delays, routes, status, wire
+from contrail.operators import activity, behavior, dashboard, delays, routes, status, timeline, wire
 from contrail.sources import avro, cdc
 from contrail.sources.schemas import TABLE_SCHEMAS
 from contrail.sources.tables import stream_table
@@ -110,6 +110,20 @@ def flight_current_state(spark: SparkSession, s: StreamSettings) -> list[Streami
     return [_latest(s, events, "flight_current_state", status.flight_current_state)]
 
 
+def flight_status_history(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
+    """Keep each flight's status at every moment; ``status_history_table`` turns them into periods.
+
+    A late event so corrects the periods around it.
+    """
+    return [_latest(s, s.read(spark, "flight_events"), "flight_status_history", timeline.status_moments)]
+
+
+def status_history_table(spark: SparkSession, output: str) -> DataFrame:
+    """The status periods of every flight so far."""
+    sink = LatestPerKeySink(f"{output.rstrip('/')}/flight_status_history", timeline.status_moments)
+    return timeline.status_periods(sink.read(spark))
+
+
 def delay_alerts(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
     """Notify once per flight as soon as it is DELAYED, and keep each flight's earliest alert.
 
@@ -217,7 +231,7 @@ def route_analytics_table(spark: SparkSession, s: StreamSettings) -> list[Stream
 
 def airline_delay_changelog(spark: SparkSession, s: StreamSettings) -> list[StreamingQuery]:
     reports = s.read(spark, "flight_reports")
-    sink = ChangelogSink(f"{s.output}/airline_delay_changelog", ["airline"])
+    sink = ChangelogSink(f"{s.output}/airline_delay_changelog", ["airline"], s.compact_every)
     return [s.writer(delays.airline_delays_table(reports), "airline_delay_changelog", "update")
             .foreachBatch(sink).start()]
 
@@ -416,6 +430,7 @@ USE_CASES: dict[str, Callable[[SparkSession, StreamSettings], list[StreamingQuer
     "flight_status_board": flight_status_board,
     "top_routes_report": top_routes_report,
     "flight_current_state": flight_current_state,
+    "flight_status_history": flight_status_history,
     "delay_alerts": delay_alerts,
     "late_row_hourly_counts": late_row_hourly_counts,
     "airline_totals_idle_reset": airline_totals_idle_reset,

@@ -41,10 +41,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
-def with_batch_id(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-
-
 class KeyedUpsertSink:
     """``foreachBatch`` sink that upserts rows as JSON key/value records.
 
@@ -205,40 +201,32 @@ class ChangelogSink:
 
     With ``outputMode("update")`` each micro-batch holds the new values of
     the changed keys.  Their previous values come from batches before this
-    one, so a replayed batch computes the same changelog.
+    one, so a replayed batch computes the same changelog.  The table is folded into
+    a snapshot now and then, so that a micro-batch need not read all earlier ones.
     """
 
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], compact_every: int | None = None):
         self.path, self.keys = path.rstrip("/"), keys
+        self.table = LatestPerKeySink(f"{self.path}/table", self._newest, compact_every)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in self.keys]
+        return (rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_version").alias("v"))
+                .select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values]))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table_path = f"{self.path}/table"
         batch = batch.persist()
         try:
-            previous = self._table_before(spark, table_path, batch_id, batch.schema)
-            changed = batch.select(*[F.col(k).alias(f"_{k}") for k in self.keys])
-            same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys])
-            before = previous.join(changed, same, "left_semi") if previous else None
-            if before is None:
-                before = spark.createDataFrame([], batch.schema)
-            changes = result_changelog(before, batch, self.keys)
-            write_batch(batch, table_path, batch_id)
-            write_batch(changes, f"{self.path}/changelog", batch_id)
+            before = spark.createDataFrame([], batch.schema)
+            if self.table.last_batch(spark) >= 0:
+                changed = batch.select(*[F.col(k).alias(f"_{k}") for k in self.keys])
+                same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys])
+                before = self.table.read(spark, batch_id - 1).drop("_version").join(changed, same, "left_semi")
+            write_batch(result_changelog(before, batch, self.keys), f"{self.path}/changelog", batch_id)
+            self.table(batch.withColumn("_version", F.lit(batch_id).cast("long")), batch_id)
         finally:
             batch.unpersist()
 
-    def _table_before(self, spark, table_path, batch_id, schema):
-        try:
-            rows = spark.read.schema(with_batch_id(schema)).parquet(table_path)
-        except AnalysisException:
-            return None
-        rows = rows.where(F.col("batch_id") < batch_id)
-        values = [c for c in schema.fieldNames() if c not in self.keys]
-        latest = (rows.groupBy(*self.keys)
-                  .agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-                  .select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values]))
-        return latest
-
     def read_changelog(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.path}/changelog")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from contrail.operators import (
-    activity, behavior, causes, changelog, congestion, dashboard, delays, history, routes, status, wire)
+    activity, behavior, causes, changelog, congestion, dashboard, delays, history, routes, status, timeline, wire)
 from contrail.plans import jobs
 from contrail.sources import avro, cdc, topics
 from contrail.streaming import live
@@ -61,6 +61,8 @@ CASES = {
     "airline_delay_changelog": (jobs.airline_delay_changelog, changelog.AIRLINE_DELAY_CHANGELOG_SQL,
                                 False, ()),
     "flight_reports_as_of": (jobs.flight_reports_as_of, history.FLIGHT_REPORTS_AS_OF_SQL, False, ()),
+    "flight_status_history": (jobs.flight_status_history, timeline.FLIGHT_STATUS_HISTORY_SQL, False, ()),
+    "gate_demand": (jobs.gate_demand, timeline.GATE_DEMAND_SQL, False, ()),
     "delay_causes": (jobs.delay_causes, causes.DELAY_CAUSES_SQL, False, ()),
 }
 

@@ -155,3 +155,11 @@ def test_late_departures_alone_change_published_hours(spark, medium, root):
     corrected = published.where("published_departures < departure_count").count()
     assert corrected > 20
     assert spark.read.parquet(f"{root}/hours/published/batches").where("batch_id = 1").count() == corrected
+
+
+def test_late_events_correct_the_status_history(spark, small, root):
+    for part in (range(0, 2), range(2, 4)):
+        chunk_table(small, "flight_events", f"{root}/src", 4, part)
+        streams.run_to_end("flight_status_history", spark, settings(root, compact_every=2))
+    same_rows(spark_rows(streams.status_history_table(spark, f"{root}/out")),
+              spark_rows(jobs.flight_status_history(spark, small)))

@@ -77,7 +77,7 @@ def test_report_tables_stream(spark, small, root):
 
 def test_changelog_stream_replays_to_table(spark, small, root):
     chunk_table(small, "flight_reports", f"{root}/src", 3)
-    streams.run_to_end("airline_delay_changelog", spark, settings(root))
+    streams.run_to_end("airline_delay_changelog", spark, settings(root, compact_every=2))
     rows = spark.read.parquet(f"{root}/out/airline_delay_changelog/changelog").collect()
     state = {}
     for r in sorted(rows, key=lambda r: (r.batch_id, r.op not in ("-U", "-D"))):
