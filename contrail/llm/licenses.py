@@ -43,6 +43,34 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
     ),
+    "LGPL": (
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation",
+    ),
+    "AGPL": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation",
+    ),
+    "EPL-2.0": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0",
+    ),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "Zlib": (
+        "Released under the zlib License.",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software.",
+    ),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0.",
+    ),
     "MPL-2.0": (
         "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -59,12 +87,29 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "CC-BY-ND": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-NC-SA": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-NC-ND": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+        "License.",
+    ),
     "all-rights-reserved": (
         "All rights reserved.",
         "All rights reserved. No part of this publication may be reproduced without prior written permission.",
     ),
 }
 FAMILIES = [UNKNOWN, *NOTICES]
+# Words that name a licence.  A text that repeats a notice must have those of the notice, as other licences share the rest.
+NAMES = {"mit", "apache", "bsd", "gnu", "lesser", "affero", "eclipse", "isc", "zlib", "boost", "mozilla", "cc", "creative",
+         "by", "attribution", "sa", "sharealike", "nc", "noncommercial", "nd", "noderivatives", "reserved"}
+SHORT = 20  # words of a notice that does little more than name its licence
 PUNCTUATION = re.compile(r"[^\w.]+|\.(?!\d)")
 SENTENCE_END = re.compile(r"\.(?=\s)")
 
@@ -87,6 +132,10 @@ def word_grams(paragraph: str) -> set[str]:
     return found
 
 
+def words_of(grams: set[str]) -> set[str]:
+    return {word for gram in grams for word in gram.split()}
+
+
 def paragraphs(text: str) -> Iterator[tuple[int, list[str]]]:
     """Runs of neighbouring lines that hold words, each with the number of its first line.
 
@@ -112,9 +161,15 @@ def examples(ordinary: list[str], copies: int, chance: random.Random) -> list[tu
                 words = [word for word in notice.split() if chance.random() > 0.08]
                 before, after = chance.choice(prose)[:chance.randrange(6)], chance.choice(prose)[:chance.randrange(6)]
                 found.append((word_grams(" ".join([*before, *words, *after])), family))
-    # Single words and pairs of a notice prove nothing.
+    # Single words and pairs of a notice prove nothing, and another licence's short notice may only differ by its name.
     for notice in (notice for notices in NOTICES.values() for notice in notices):
         words = notice.split()
+        named = [NAMES.isdisjoint(PUNCTUATION.sub(" ", word.lower()).split()) for word in words]
+        if not all(named) and len(words) <= SHORT:
+            for _ in range(copies):
+                other = iter(chance.choice(prose) * 3)
+                found.append((word_grams(" ".join(word if plain else next(other, "other")
+                                                  for word, plain in zip(words, named))), 0))
         for _ in range(copies):
             at = chance.randrange(len(words))
             found.append((word_grams(" ".join([*chance.choice(prose)[:8], *words[at:at + 2],
@@ -158,7 +213,10 @@ def train_licences(ordinary: list[str], copies: int = 20, steps: int = 300, pena
 def ordinary_paragraphs(docs: DataFrame, text_col: str = "text", n_docs: int = 500) -> list[str]:
     """The first short paragraph of ``n_docs`` documents, chosen by the hash of their text."""
     first = F.get(F.filter(F.split(text_col, "\n"), lambda line: F.length(line).between(20, 400)), 0)
-    rows = (docs.select(first.alias("line")).filter("line is not null")
+    # Only lines below a bound can be among the first; it leaves each task a few lines to send, however many it reads.
+    share = min(1.0, 8 * n_docs / max(docs.count(), 1))
+    low = F.xxhash64("line") <= F.lit(int((share - 0.5) * 2.0 ** 64) if share < 1 else 2 ** 63 - 1)
+    rows = (docs.select(first.alias("line")).filter(F.col("line").isNotNull() & low)
             .orderBy(F.xxhash64("line"), "line").limit(n_docs).collect())
     return [row.line for row in rows]
 
@@ -171,25 +229,32 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
     notice wrapped over several lines it is the first line of their paragraph, which
     tells only of families that none of its lines names alone.  ``repeated`` is
     the share of the nearest notice's word pairs and triples that the text
-    repeats; below ``least_repeated`` a prediction is not confirmed and left out.
+    repeats; below ``least_repeated``, or without the words that name the licence, a
+    prediction is not confirmed and left out.
     Null and empty texts have no notices; repeated rows give repeated results.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         notices = [[word_grams(notice) for notice in NOTICES[family]] for family in FAMILIES[1:]]
+        names = {id(notice): words_of(notice) & NAMES for family in notices for notice in family}
         fewest = least_repeated * min(len(notice) for family in notices for notice in family)
 
         def families(found: set[str]) -> Iterator[tuple[str, float, float]]:
             """The most likely family, then that of what its notices leave over, while they are confirmed."""
+            words = words_of(found)
+            # Families that are named by words the text lacks are out of the question.
+            possible = [True, *(any(names[id(notice)] <= words for notice in family) for family in notices)]
             left = found = found & model.grams.keys()
             while left and len(found) >= fewest:
                 counts = np.zeros((1, len(model.grams) + 1))
                 counts[0, [0, *(model.grams[gram] for gram in left)]] = 1
-                chance = chances(counts, model.weights, model.temperature)[0]
+                chance = chances(counts, model.weights, model.temperature)[0] * possible
+                chance /= chance.sum()
                 best = int(chance.argmax())
                 if not best or chance[best] < least_chance:
                     return
-                repeated = max(len(notice & found) / len(notice) for notice in notices[best - 1])
+                repeated = max((len(notice & found) / len(notice) for notice in notices[best - 1]
+                                if names[id(notice)] <= words), default=0)
                 rest = left.difference(*notices[best - 1])
                 if repeated < least_repeated or rest == left:
                     return

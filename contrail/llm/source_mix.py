@@ -22,6 +22,8 @@ from contrail.llm.text import saved, words
 SLICE_ROWS = 20_000
 # Cells of [0, 1) in which slots meet the sources' shares.
 CELLS = 1024
+# Up to this number of sources, what is known of each is sent to every task.
+FEW_SOURCES = 10_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int) -> DataFrame:
@@ -108,7 +110,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     n_docs, n_words = sized.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     slices = n_docs // SLICE_ROWS + 1
     targets = saved(source_targets(sized, weights, max_epochs))
-    placed = (sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
+    few = targets.count() <= FEW_SOURCES
+    placed = (sized.join(F.broadcast(targets) if few else targets, sized["source"].eqNullSafe(targets["source"]))
               .drop("source")
               .withColumn("slice", F.floor((F.col("text_hash") / 2.0**64 + 0.5) * slices)))
     placed = saved(running_total(placed, ["source_no"], "slice", ["text_hash", "doc_id"],
@@ -123,7 +126,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        F.greatest(F.ceil(F.col("target") / F.col("n_slots")), F.lit(1)).alias("block_length")))
 
     start = F.col("position") + F.col("epoch") * F.col("source_size")
-    stretches = (placed.filter("size > 0").join(lengths, "source_no")
+    stretches = (placed.filter("size > 0").join(F.broadcast(lengths) if few else lengths, "source_no")
                  .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
                  .withColumn("start", start)
                  .withColumn("end", F.least(F.col("start") + F.col("size"), F.col("quota")))
@@ -141,26 +144,29 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def words_taken(schedule: DataFrame, documents: DataFrame) -> DataFrame:
-    """``doc_id, size, source_size, target, taken`` for each document, taken or not."""
-    taken = (schedule.groupBy("source_no", "position").agg(F.sum("n_words").alias("taken"))
+    """``doc_id, size, source_size, target, taken, first_slot`` for each document, taken or not.
+
+    ``first_slot`` is where the document comes in the mix, null if it is left out.
+    """
+    taken = (schedule.groupBy("source_no", "position")
+             .agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
              .withColumn("has_words", F.lit(True)))
     return (documents.withColumn("has_words", F.col("size") > 0)
             .join(taken, ["source_no", "position", "has_words"], "left")
             .select("doc_id", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"))
 
 
 def mixed_documents(docs: DataFrame, schedule: DataFrame, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """The mix as rows of ``docs``: one for each time that a document is read.
+    """The mix as rows of ``docs``: one for each time that a document is read, in the order of the slots.
 
-    A document that ends its source's quota keeps only its first words, joined
-    by blanks; every other text is unchanged.
+    So the sources alternate evenly from the first row to the last.  A document that ends its
+    source's quota keeps only its first words, joined by blanks; every other text is unchanged.
     """
     reads = (schedule.groupBy("doc_id", "text_hash", "source_no", "position", "epoch")
-             .agg(F.sum("n_words").alias("n_words"))
-             .groupBy("doc_id", "text_hash").agg(F.collect_list("n_words").alias("reads"))
-             .withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}))
+             .agg(F.sum("n_words").alias("_read"), F.min("slot").alias("_slot"))
+             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_read", "_slot"))
     keyed = docs.withColumn("_key", F.xxhash64(F.col(id_col), F.col(text_col)))
     one_each = keyed.dropDuplicates(["_key", id_col])
     found = words(F.col(text_col))
@@ -168,5 +174,4 @@ def mixed_documents(docs: DataFrame, schedule: DataFrame, id_col: str = "doc_id"
                            & F.col(id_col).eqNullSafe(F.col("_id")))
     text = F.when(F.col("_read") < F.size(found),
                   F.array_join(F.slice(found, 1, F.col("_read").cast("int")), " ")).otherwise(F.col(text_col))
-    return (joined.withColumn("_read", F.explode("reads"))
-            .withColumn(text_col, text).select(*docs.columns))
+    return joined.orderBy("_slot", "_hash").withColumn(text_col, text).select(*docs.columns)

@@ -293,8 +293,14 @@ def test_short_licence_notices(spark, texts):
     short = {"MIT": "Released under the MIT License.", "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
              "BSD": "Released under the BSD 3-Clause License.",
              "GPL": "Licensed under the GNU General Public License, version 3.",
+             "LGPL": "Licensed under the GNU Lesser General Public License, version 3.",
+             "AGPL": "Licensed under the GNU Affero General Public License, version 3.",
+             "EPL-2.0": "Licensed under the Eclipse Public License, version 2.0.", "ISC": "Released under the ISC License.",
+             "Zlib": "Released under the zlib License.", "BSL-1.0": "Licensed under the Boost Software License, Version 1.0.",
              "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.", "CC-BY": "Licensed under CC BY 4.0.",
              "CC-BY-SA": "Licensed under CC BY-SA 4.0.", "CC-BY-NC": "Licensed under CC BY-NC 4.0.",
+             "CC-BY-ND": "Licensed under CC BY-ND 4.0.", "CC-BY-NC-SA": "Licensed under CC BY-NC-SA 4.0.",
+             "CC-BY-NC-ND": "Licensed under CC BY-NC-ND 4.0.",
              "all-rights-reserved": "All rights reserved."}
     assert [*short] == licenses.FAMILIES[1:]
     ordinary = [t for t in texts if t and len(t) < 400] + ["All rights reserved."] * 20
@@ -302,7 +308,30 @@ def test_short_licence_notices(spark, texts):
                                                                     "All seats were reserved by rights."]
     got = licenses.find_licences(table(spark, odd), licenses.train_licences(ordinary)).collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [
-        *((i, 1, family) for i, family in enumerate(short)), (9, 0, "all-rights-reserved")]
+        *((i, 1, family) for i, family in enumerate(short)), (len(short), 0, "all-rights-reserved")]
+
+
+def test_licences_without_a_template_get_no_wrong_name(spark, texts):
+    """Names of real licences in notices made up for the test."""
+    other = ["European Union Public Licence, version 1.2", "Microsoft Public License", "Open Software License, version 3.0",
+             "Academic Free License, version 3.0", "SIL Open Font License, Version 1.1", "Artistic License 2.0",
+             "Common Development and Distribution License, version 1.0", "Python Software Foundation License, Version 2",
+             "PostgreSQL License", "IBM Public License, version 1.0", "Common Public License, version 1.0",
+             "Sleepycat License", "Elastic License, Version 2.0"]
+    known = {"Eclipse Public License, version 2.0": "EPL-2.0", "CC BY-ND 4.0": "CC-BY-ND", "CC BY-NC-SA 4.0": "CC-BY-NC-SA",
+             "CC BY-NC-ND 4.0": "CC-BY-NC-ND", "CC BY 4.0": "CC-BY", "GNU Lesser General Public License, version 3": "LGPL",
+             "GNU Affero General Public License, version 3": "AGPL", "GNU General Public License, version 3": "GPL",
+             "Apache License, Version 2.0": "Apache-2.0", "Mozilla Public License, version 2.0": "MPL-2.0",
+             "ISC License": "ISC", "zlib License": "Zlib", "Boost Software License, Version 1.0": "BSL-1.0"}
+    model = licenses.train_licences([t for t in texts if t and len(t) < 400])
+    notices = [f"{start} {'' if name.startswith('CC') else 'the '}{name}." for name in [*other, *known]
+               for start in ("Licensed under", "This work is licensed under", "Released under", "Distributed under")]
+    got = defaultdict(list)
+    for r in licenses.find_licences(table(spark, notices), model).collect():
+        got[r.doc_id // 4].append(r.family)
+    assert not any(got[i] for i in range(len(other)))
+    for i, (name, family) in enumerate(known.items(), len(other)):
+        assert set(got[i]) == {family} and len(got[i]) >= 2, (name, got[i])
 
 
 def test_wrapped_licence_notices(spark, texts):
@@ -334,11 +363,24 @@ def test_source_mix_reaches_its_targets(spark, texts):
         assert r.size == len(WORD.findall((texts * 3)[r.doc_id] or "")) and r.taken <= 3 * r.size
         by_source[r.source_size, r.target].append(r.taken)
     assert all(abs(sum(taken) - target) <= 1 for (_, target), taken in by_source.items())
+    firsts = schedule.groupBy("doc_id").agg(F.min("slot").alias("slot")).collect()
+    assert {r.doc_id: r.first_slot for r in got if r.first_slot is not None} == {r.doc_id: r.slot for r in firsts}
     mixed = source_mix.mixed_documents(docs, schedule)
     words = mixed.select(F.sum(F.size(F.regexp_extract_all("text", F.lit(WORD.pattern), F.lit(0))))).first()[0]
     assert mixed.columns == docs.columns and words == sum(r.taken for r in got)
 
 
+def test_every_long_stretch_of_the_mix_has_the_target_shares(spark):
+    """The rows of the mix alternate between sources, whatever order the documents came in."""
+    docs = table(spark, [f"{i} " + "word " * 15 for i in range(900)]).withColumn(
+        "source", F.when(F.col("doc_id") < 300, "a").when(F.col("doc_id") < 700, "b").otherwise("c"))
+    schedule, _ = source_mix.mix_sources(docs, block_words=16)
+    order = [r.source for r in source_mix.mixed_documents(docs, schedule).select("source").collect()]
+    for at in range(0, len(order) - 120, 60):
+        stretch = Counter(order[at:at + 120])
+        assert all(abs(stretch[source] / 120 - share / 6) < 0.06 for source, share in (("a", 1), ("b", 2), ("c", 3)))
+
+
 def test_toxicity_on_texts_it_has_not_seen(spark):
     rng = random.Random(8)
     words = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 8))) for _ in range(400)]
