@@ -241,11 +241,13 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
 
         def families(found: set[str]) -> Iterator[tuple[str, float, float]]:
             """The most likely family, then that of what its notices leave over, while they are confirmed."""
-            words = words_of(found)
+            every, found = found, found & model.grams.keys()
+            if len(found) < fewest:
+                return
             # Families that are named by words the text lacks are out of the question.
+            words, left = words_of(every), found
             possible = [True, *(any(names[id(notice)] <= words for notice in family) for family in notices)]
-            left = found = found & model.grams.keys()
-            while left and len(found) >= fewest:
+            while left:
                 counts = np.zeros((1, len(model.grams) + 1))
                 counts[0, [0, *(model.grams[gram] for gram in left)]] = 1
                 chance = chances(counts, model.weights, model.temperature)[0] * possible
