@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, functions as F
 from contrail.functions.columns import truncated_mean
 from contrail.session import enable_checkpoints
 
+STEPS = 4  # flights that the search for important airports follows between two checkpoints
+
 
 def route_popularity(flights: DataFrame) -> DataFrame:
     """Every directed route with its event count and exact number of carriers.
@@ -112,6 +114,53 @@ def hub_min_legs(flights: DataFrame) -> DataFrame:
     return min_legs_from(route_edges(flights), busiest_hub(flights))
 
 
+def airport_importance(flights: DataFrame, follow: float = 0.85, precision: float = 0.001) -> DataFrame:
+    """How much traffic reaches each airport through the whole network: ``airport, importance, arrivals``.
+
+    Travellers take one of the flights from where they are, each equally likely, with
+    probability ``follow``; otherwise, or where nothing departs, they start again at any
+    airport.  ``importance`` is the share of them at each airport in the long run, within
+    ``precision`` of its exact value.  A flight counts once however often it was reported;
+    flights with a missing end, or equal ends, do not count.
+
+    The events are read once and reduced to one row per route; the search works on those.
+    It follows ``STEPS`` flights at a time and then cuts the lineage.
+    """
+    enable_checkpoints(flights.sparkSession)
+    network = (flights.where("origin <> destination").select("flight_id", "origin", "destination").distinct()
+               .groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("flights")).checkpoint())
+    departing = network.groupBy("origin").agg(F.sum("flights").alias("departures"))
+    shares = network.join(departing, "origin").select(
+        "origin", "destination", (follow * F.col("flights") / F.col("departures")).alias("share")).checkpoint()
+    airports = (network.select(F.explode(F.array(
+        F.struct(F.col("destination").alias("airport"), F.col("flights").alias("arrivals")),
+        F.struct(F.col("origin").alias("airport"), F.lit(0).cast("long").alias("arrivals")))).alias("end"))
+        .groupBy("end.airport").agg(F.sum("end.arrivals").alias("arrivals")).checkpoint())
+    n = airports.count()
+    # One traveller starts at every airport; the division by the total accounts for those who start again.
+    starting = airports.select("airport", F.lit(1.0).alias("visits"))
+
+    def one_flight_on(visits: DataFrame) -> DataFrame:
+        arriving = visits.join(shares, F.col("airport") == F.col("origin")).select(
+            F.col("destination").alias("airport"), (F.col("visits") * F.col("share")).alias("visits"))
+        return arriving.unionByName(starting).groupBy("airport").agg(F.sum("visits").alias("visits"))
+
+    visits, total, settled = starting, 1.0, n == 0
+    while not settled:
+        for _ in range(STEPS - 1):
+            visits = one_flight_on(visits)
+        latest = one_flight_on(visits).join(visits.withColumnRenamed("visits", "before"), "airport").checkpoint()
+        total, earlier, change, least = latest.agg(
+            F.sum("visits"), F.sum("before"), F.sum(F.abs(F.col("visits") - F.col("before"))), F.min("visits")).first()
+        # All later changes together are at most the last one times follow / (1 - follow).
+        settled = change * follow / (1 - follow) <= precision / 2 * least
+        # As many travellers must stop as start, which gives the final total before its parts are known.
+        scale = 1.0 if settled else n / (earlier + n - total)
+        visits = latest.select("airport", (1 + scale * (F.col("visits") - 1)).alias("visits"))
+    return (visits.join(airports, "airport")
+            .select("airport", (F.col("visits") / total).alias("importance"), "arrivals"))
+
+
 # The same results stated as DuckDB SQL over a view named flight_events;
 # the tests compare the jobs with it.
 _ROUTES = """

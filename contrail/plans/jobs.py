@@ -139,6 +139,10 @@ def hub_min_legs(spark: SparkSession, folder: str) -> DataFrame:
     return routes.hub_min_legs(_events(spark, folder))
 
 
+def airport_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.airport_importance(_events(spark, folder))
+
+
 def quickest_journeys(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.quickest_journeys(_reports(spark, folder), PINNED_NOW)
 
