@@ -8,6 +8,10 @@ anchor can repeat anything.  Runs of equal bytes repeat as a whole.  What other
 share, as at the edges of a copied passage, shows in their sorted suffixes: all
 runs under some anchors form a shard, and a string stands more than once in it
 when neighbouring suffixes share that many bytes.
+
+A passage in very many texts has other words beside it in each, so the anchors near its
+ends get a run from every text.  Those runs are not sorted in one shard: they are cut into
+pieces that Spark counts like any other key, see ``crowded_repeats``.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from contrail.llm.text import saved
 
 SHORT = 32         # bytes of the strings that anchors are chosen from
 SHARD = 3_000_000  # bytes of runs that are sorted at once, unless one anchor has more
+CROWDED = 4_000    # different runs under one anchor from which on they are counted in pieces, not sorted
+PIECES = (16, 1)   # strings in each piece, first and second time
 PARTITION = 128_000_000  # bytes of runs for each task, about
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -172,6 +178,56 @@ def run_bytes(docs: DataFrame, runs: DataFrame, width: int) -> DataFrame:
         cut, "anchor long, key long, start long, bytes binary")
 
 
+def aligned_pieces(runs: DataFrame, size: int, width: int) -> DataFrame:
+    """Cut runs into pieces of up to ``size`` strings: ``anchor, core, content, key, start, n``.
+
+    Strings are aligned by how far into them their first anchor stands, so equal strings
+    always fall into pieces of the same alignment.  ``core`` is the hash of the bytes
+    that all strings of such a piece have in common, ``content`` that of all its bytes.
+    """
+    names = ["anchor", "core", "content", "key", "start", "n"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            rows: list[np.ndarray] = [np.empty((len(names), 0), np.int64)]
+            anchors, keys, starts = (batch.column(i).to_pylist() for i in range(3))
+            for anchor, key, start, content in zip(anchors, keys, starts, batch.column(3)):
+                data = as_bytes(content)
+                hashes, n = hasher(data), len(data) - width + 1
+                places = np.flatnonzero(hashes.windows(SHORT).view(np.int64) == anchor)
+                at = places[np.searchsorted(places, np.arange(n))]
+                block = (at - np.arange(n)) // size
+                begins = np.flatnonzero(np.append(True, (np.diff(at) != 0) | (np.diff(block) != 0)))
+                ends = np.append(begins[1:], n)
+                last = at[begins] - block[begins] * size  # where the last string of a whole piece starts
+                rows.append(np.stack([
+                    np.full(len(begins), anchor), hashes.parts(last, last - size + 1 + width).view(np.int64),
+                    hashes.parts(begins, ends + width - 1).view(np.int64),
+                    np.full(len(begins), key), start + begins, ends - begins]))
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in np.concatenate(rows, axis=1)], names)
+
+    return runs.mapInArrow(cut, ", ".join(f"{name} long" for name in names))
+
+
+def crowded_repeats(docs: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+    """``key, start, n``: the strings that stand more than once in ``runs``, however many share an anchor.
+
+    Pieces with equal bytes repeat as a whole.  Only pieces that agree in their core but not in
+    all bytes are cut again, into single strings.
+    """
+    found = []
+    for size in PIECES:
+        pieces = saved(aligned_pieces(run_bytes(docs, runs, width), size, width))
+        contents = saved(pieces.groupBy("anchor", "core", "content").agg(
+            F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "n")).alias("first")))
+        equal = contents.filter("copies > 1").select("anchor", "content")
+        found.append(pieces.join(equal, ["anchor", "content"]).select("key", "start", "n"))
+        unlike = contents.groupBy("anchor", "core").agg(F.count(F.lit(1)).alias("contents")).filter("contents > 1")
+        runs = contents.join(unlike, ["anchor", "core"]).select("anchor", "first.*")
+    return found[0].unionByName(found[1])
+
+
 def shared_parts(runs: DataFrame, n_bytes: int, width: int) -> DataFrame:
     """``key, start, n``: the strings in ``runs``, of ``n_bytes`` in all, that stand more than once in them."""
     # Sorting is slow for the size of its input, so every core gets a part of even a small one.
@@ -238,8 +294,13 @@ def remove_repeats(docs: DataFrame, width: int = 400, id_col: str = "doc_id", te
              .select("key", "start", "n"))
     open_runs = saved(meeting(contents.filter("contents > 1 or inner")
                               .select("anchor", "content", "inner", "first.*")))
-    n_bytes = open_runs.agg(F.coalesce(F.sum(F.col("n") + width - 1), F.lit(0))).first()[0]
     packed = compressed(docs)
+    crowded = saved(open_runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"))
+                    .filter(F.col("runs") > CROWDED).select("anchor"))
+    if not crowded.isEmpty():
+        whole = whole.unionByName(crowded_repeats(packed, open_runs.join(crowded, "anchor"), width))
+        open_runs = open_runs.join(crowded, "anchor", "left_anti")
+    n_bytes = open_runs.agg(F.coalesce(F.sum(F.col("n") + width - 1), F.lit(0))).first()[0]
     partly = shared_parts(run_bytes(packed, open_runs, width), n_bytes, width)
     spans = whole.unionByName(partly).groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
 

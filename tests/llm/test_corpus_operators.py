@@ -6,6 +6,7 @@ All texts, credentials and vectors here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -146,8 +147,12 @@ def test_quality_distances_match_a_plain_fit(spark):
     assert np.allclose(got, plain_distances(np.array(rows), 0.75, 3), rtol=1e-6)
 
 
-def test_repeated_passages_match_a_count_of_all_strings(spark, texts):
-    for width in (40, 400):
+def test_repeated_passages_match_a_count_of_all_strings(spark, texts, monkeypatch):
+    rng = random.Random(8)
+    common = texts[0] * 3 + " ".join(str(rng.random()) for _ in range(40))
+    texts = [*texts, *(f"{rng.random()} {rng.random()} {common} {rng.random()}" * (1 + i % 2) for i in range(25)), "a" * 900]
+    for width, crowded in itertools.product((40, 400), (0, 8, substring_dedup.CROWDED)):
+        monkeypatch.setattr(substring_dedup, "CROWDED", crowded)  # from all runs counted in pieces to none
         data = [(text or "").encode() for text in texts]
         counts = Counter(b[i:i + width] for b in data for i in range(len(b) - width + 1))
         got = {r.doc_id: r for r in substring_dedup.remove_repeats(table(spark, texts), width).collect()}
