@@ -211,6 +211,14 @@ def test_hourly_counts_drop_rows_of_closed_hours(spark, root):
     assert [r.events for r in got] == [2, 2]
 
 
+def test_hourly_counts_read_a_table_of_many_files(spark, small, root):
+    os.makedirs(f"{root}/src/flight_events.parquet")
+    chunk_table(small, "flight_events", f"{root}/src/flight_events.parquet", 3)
+    got = spark_rows(jobs.late_row_hourly_counts(spark, f"{root}/src"))
+    assert got
+    same_rows(got, spark_rows(jobs.late_row_hourly_counts(spark, small)))
+
+
 def test_reader_replaces_the_source_folder(spark, small, root):
     chunk_table(small, "flight_topic", f"{root}/src", 2)
     folder = streams.StreamSettings(f"{root}/src", "", "")
