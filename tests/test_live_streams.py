@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from datetime import timedelta
 
@@ -49,6 +50,13 @@ def test_live_reports_survive_restart(spark, small, root):
               spark_rows(jobs.live_flight_analytics(spark, small)))
 
 
+def test_live_reports_cover_a_topic_of_many_files(spark, small, root):
+    os.makedirs(f"{root}/src/flight_topic.parquet")
+    chunk_table(small, "flight_topic", f"{root}/src/flight_topic.parquet", 3)
+    same_rows(spark_rows(jobs.live_flight_analytics(spark, f"{root}/src")),
+              spark_rows(jobs.live_flight_analytics(spark, small)))
+
+
 def test_each_streak_is_written_once_when_it_ends(spark, medium, root):
     for part in (range(0, 3), range(3, 6)):
         chunk_table(medium, "flight_events", f"{root}/src", 6, part)
