@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from contrail.operators import delays, routes, status
@@ -219,6 +220,12 @@ def test_hourly_counts_read_a_table_of_many_files(spark, small, root):
     same_rows(got, spark_rows(jobs.late_row_hourly_counts(spark, small)))
 
 
+def test_missing_source_folder_is_an_error(spark, root):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streams.run_to_end("late_row_hourly_counts", spark, streams.StreamSettings(
+            f"{root}/nowhere", f"{root}/out", f"{root}/ckpt"))
+
+
 def test_reader_replaces_the_source_folder(spark, small, root):
     chunk_table(small, "flight_topic", f"{root}/src", 2)
     folder = streams.StreamSettings(f"{root}/src", "", "")
