@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from contrail.functions.columns import exact_sum, truncated_mean
@@ -26,6 +27,8 @@ REPORTS = {
     "hourly_delay": ["airline", "window_start"],
 }
 DELAY_REPORTS = ("airline_delay", "hourly_delay")  # only of departed flights
+POSITION = ("partition_id", "record_offset", "record_time")
+REPORTED = ("airline", "origin", "destination", "status", "scheduledDeparture", "actualDeparture")
 
 
 def contributions(flights: DataFrame, report: str) -> DataFrame:
@@ -53,11 +56,15 @@ class LiveReports:
         self.tables = {name: LatestPerKeySink(f"{self.path}/{name}", added_up(name)) for name in REPORTS}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = avro.decode_flight_topic(batch).persist()
+        # A first micro-batch can hold the whole topic, so decoded records wait on disk, without what no table needs.
+        valid = avro.is_valid(F.col("outcome"))
+        decoded = (avro.decode_flight_topic(batch).withColumn("record_value", F.when(~valid, F.col("record_value")))
+                   .select(*POSITION, "outcome", "record_value", *REPORTED).persist(StorageLevel.DISK_ONLY))
+        flights = decoded.where(valid).withColumnRenamed("record_time", "event_time")
         try:
             write_batch(avro.quarantined(decoded), f"{self.path}/quarantine", batch_id)
             for name, table in self.tables.items():
-                table(contributions(avro.valid_flights(decoded), name), batch_id)
+                table(contributions(flights, name), batch_id)
         finally:
             decoded.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:

@@ -57,6 +57,20 @@ def test_live_reports_cover_a_topic_of_many_files(spark, small, root):
               spark_rows(jobs.live_flight_analytics(spark, small)))
 
 
+def test_live_reports_take_no_heap_for_decoded_records(spark, small, root, monkeypatch):
+    persisted, levels = spark.sparkContext._jsc.getPersistentRDDs, []
+    before = set(persisted())
+
+    def look(rows, batch_id):
+        found = [rdd.getStorageLevel() for number, rdd in persisted().items() if number not in before]
+        levels.extend((level.useDisk(), level.useMemory()) for level in found)
+
+    reports = LiveReports(f"{root}/live")
+    monkeypatch.setitem(reports.tables, "status", look)
+    reports(jobs._topic(spark, small), 0)
+    assert levels == [(True, False)]
+
+
 def test_each_streak_is_written_once_when_it_ends(spark, medium, root):
     for part in (range(0, 3), range(3, 6)):
         chunk_table(medium, "flight_events", f"{root}/src", 6, part)
